@@ -168,14 +168,17 @@ def shard_export_rows(
 def export_sharded_csv(rows: DataFrame, root: str) -> DataFrame:
     """Write one CSV file with header per non-empty shard under its batch folder.
 
+    Files of batch ``b`` get a modification time ``b`` seconds after the
+    export time, so a file stream over the folder takes the batches in order.
     Returns one row per written file with its line count.
     """
     line = F.to_csv(
         F.struct(*[F.col(c).cast("string") for c in ORDER_COLUMNS], F.col("batch_id").cast("string"), "source_file", landing_text(F.col("created_at"))),
         {"nullValue": ""},
     )
-    lines = rows.select("file_name", line.alias("line"), *ORDER_COLUMNS)
-    return write_named_text_files(lines, root, "file_name", "line", ORDER_COLUMNS, header=EXPORT_HEADER)
+    arrival = (F.unix_seconds(F.col("created_at")) + F.col("batch_id")).alias("_arrival")
+    lines = rows.select("file_name", line.alias("line"), arrival, *ORDER_COLUMNS)
+    return write_named_text_files(lines, root, "file_name", "line", ORDER_COLUMNS, header=EXPORT_HEADER, mtime_col="_arrival")
 
 
 def order_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -98,27 +99,33 @@ def write_named_text_files(
     order_cols: Sequence[str],
     header: str | None = None,
     header_col: str | None = None,
+    mtime_col: str | None = None,
 ) -> DataFrame:
     """Write each group of rows to the file ``root/<path_col>``, lines in order.
 
     Rows are hash-partitioned by file and sorted within each task, so a file is
     written by exactly one task, batch by batch, without holding it in memory.
-    The first line is ``header`` or the row's ``header_col`` value. A retried
-    task rewrites its files whole. Returns one row per file with its line count;
-    the write happens when that result is evaluated.
+    The first line is ``header`` or the row's ``header_col`` value; a row with a
+    NULL line only creates the file. A retried task rewrites its files whole.
+    On a local file system ``mtime_col`` (epoch seconds) sets each file's
+    modification time, which file streams use to take files in arrival order.
+    Returns one row per file with its line count; the write happens when that
+    result is evaluated.
     """
-    fields = [path_col, line_col] + ([header_col] if header_col else [])
+    fields = [path_col, line_col] + ([header_col] if header_col else []) + ([mtime_col] if mtime_col else [])
     prepared = df.select(*fields, *[c for c in order_cols if c not in fields]).repartition(F.col(path_col)).sortWithinPartitions(path_col, *order_cols)
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)
-        current, stream, count = None, None, 0
+        current, stream, count, mtime = None, None, 0, None
         written: list[tuple[str, int]] = []
 
         def close() -> None:
             if stream is not None:
                 stream.close()
                 written.append((current, count))
+                if mtime is not None and isinstance(fs, pafs.LocalFileSystem):
+                    os.utime(f"{base}/{current}", (mtime, mtime))
 
         for pdf in batches:
             if pdf.empty:
@@ -126,6 +133,7 @@ def write_named_text_files(
             paths = pdf[path_col].to_numpy()
             lines = pdf[line_col].to_numpy()
             heads = pdf[header_col].to_numpy() if header_col else None
+            times = pdf[mtime_col].to_numpy() if mtime_col else None
             start = 0
             n = len(pdf)
             while start < n:
@@ -139,6 +147,7 @@ def write_named_text_files(
                     fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     stream = fs.open_output_stream(target)
                     current, count = p, 0
+                    mtime = float(times[start]) if times is not None else None
                     first = header if header is not None else (heads[start] if heads is not None else None)
                     if first is not None:
                         stream.write((first + "\n").encode("utf-8"))

@@ -36,7 +36,11 @@ class Lakehouse:
         return f"{self.table_dir(name)}/v-{uuid.uuid4().hex[:12]}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def refresh(self, name: str) -> None:
+        """Drop cached file listings of a table whose folder was written outside the catalog."""
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return table_scan(self.spark, self.qualified(name))
