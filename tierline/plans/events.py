@@ -72,3 +72,19 @@ ORDER_EVENTS_RAW_INGEST_SQL = """
 SELECT decode(value) AS raw_json, topic, "partition", "offset", "timestamp"
 FROM order_events WHERE topic = 'orders-keyed'
 """
+
+# Typed parse of the enriched topic: a field of the wrong JSON type is NULL, a
+# value that is not a JSON object gives a row of NULLs.
+ORDER_EVENTS_TYPED_INGEST_SQL = """
+WITH v AS (
+  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'
+              THEN decode(value)::JSON END AS j
+  FROM order_events WHERE topic = 'orders-enriched')
+SELECT
+  CASE WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'order_id' AS BIGINT) END AS order_id,
+  CASE WHEN json_type(j, '$.item_id') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'item_id' AS BIGINT) END AS item_id,
+  CASE WHEN json_type(j, '$.item_name') = 'NULL' THEN NULL ELSE j->>'item_name' END AS item_name,
+  CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j->>'price' AS DOUBLE) END AS price,
+  CASE WHEN json_type(j, '$.event_timestamp') = 'NULL' THEN NULL ELSE j->>'event_timestamp' END AS event_timestamp
+FROM v
+"""
