@@ -19,14 +19,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The side is checkpointed first, so the count and the join read the same
-    materialised rows and the small side is computed once.
+    The side is persisted while it is counted, so the join reuses the counted
+    rows instead of computing the small side again.
     """
-    materialised = df.checkpoint(eager=True)
+    materialised = df.persist()
     n = materialised.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(materialised), True
-    return materialised, False
+    materialised.unpersist()
+    return df, False
 
 
 def enrich_left(

@@ -1,10 +1,11 @@
 """Sorting, top-k and positions.
 
 Positions over a whole sorted frame are assigned without funnelling rows into
-one task: the frame is range-partitioned and sorted, written once to the
-checkpoint folder, and each partition adds the row count of the partitions
-before it to a local row index. Only one small count per partition is
-aggregated.
+one task: the frame is range-partitioned and sorted once and kept (persisted),
+and each partition adds the row count of the partitions before it to a local
+row index. Only one small count per partition is aggregated. A lost cached
+block is rebuilt from the same range partitioning, so it holds the same rows
+and the counts stay valid.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def with_positions(df: DataFrame, order_by: Sequence[Column], name: str = "posit
     ordered = (
         df.orderBy(*order_by)
         .select(*[F.col(f"`{c}`") for c in cols], F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint(eager=True)
+        .persist()
     )
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

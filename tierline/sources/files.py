@@ -84,13 +84,18 @@ def file_lineage(df: DataFrame, name_col: str | None = "_source_file", path_col:
 
 def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     if root.startswith("file:"):
-        local = root[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
+        return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
     return pafs.FileSystem.from_uri(root)
 
 
+def write_small_file(path: str, text: str) -> None:
+    """Write (or replace) one small text file from the driver, e.g. a job's audit record."""
+    fs, local = _filesystem(path)
+    fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(local) as out:
+        out.write(text.encode("utf-8"))
+
+
 def write_named_text_files(
     df: DataFrame,
     root: str,
@@ -115,8 +120,13 @@ def write_named_text_files(
     fields = [path_col, line_col] + ([header_col] if header_col else []) + ([mtime_col] if mtime_col else [])
     prepared = df.select(*fields, *[c for c in order_cols if c not in fields]).repartition(F.col(path_col)).sortWithinPartitions(path_col, *order_cols)
 
+    # The task function only uses the standard library, pandas and pyarrow, so
+    # executors need nothing of this package installed.
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(root)
+        if root.startswith("file:"):
+            fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+        else:
+            fs, base = pafs.FileSystem.from_uri(root)
         current, stream, count, mtime = None, None, 0, None
         written: list[tuple[str, int]] = []
 

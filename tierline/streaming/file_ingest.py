@@ -22,7 +22,8 @@ batch job (``foreachBatch``):
    folder, so a micro-batch replayed after a failure replaces its own output
    instead of adding to it.
 
-Every micro-batch also appends one audit row (files, start and end time).
+Every micro-batch also writes one audit record (files, start and end time)
+as a small file named by its batch id, so a replay replaces it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from tierline.sources.files import write_small_file
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
 
 BATCH_COLUMN = "_ingest_batch"
@@ -142,8 +144,9 @@ class CsvFileIngest:
         wide = ", ".join(f"_f{i} string" for i in range(width))
         data = lines.join(F.broadcast(heads.select("_source_path", "_header_seq", "_names")), "_source_path")
         data = data.filter((F.col("_seq") != F.col("_header_seq")) & (F.length("line") > 0))
-        fields = F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE"})
-        data = data.withColumn("_fields", F.array(*[fields.getField(f"_f{i}") for i in range(width)]))
+        # parse each line once, then lay the fields out as an array
+        data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE"}))
+        data = data.withColumn("_fields", F.array(*[F.col(f"_parsed._f{i}") for i in range(width)])).drop("_parsed")
 
         def raw(name: str) -> Column:
             pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
@@ -183,8 +186,8 @@ class CsvFileIngest:
         )
         heads.unpersist()
         finished = datetime.now(timezone.utc)
-        audit = [(batch_id, int(summary["files"]), started, finished)]
-        self.spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        record = {"batch_id": batch_id, "files": int(summary["files"]), "started_at": started.isoformat(), "finished_at": finished.isoformat()}
+        write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
 
     # ------------------------------------------------------------ running
 
@@ -216,12 +219,11 @@ class CsvFileIngest:
             return self.spark.createDataFrame([], self.bronze_schema())
 
     def read_audit(self) -> DataFrame:
-        """One row per micro-batch; a replayed batch keeps its latest record."""
+        """One row per micro-batch; a replayed batch has overwritten its own record."""
         try:
-            log = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+            return self.spark.read.schema(AUDIT_SCHEMA).json(self.audit_path)
         except AnalysisException:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return log.groupBy("batch_id").agg(F.max_by(F.struct("files", "started_at", "finished_at"), "finished_at").alias("a")).select("batch_id", "a.*")
 
 
 def micro_batch_audit(ingest: CsvFileIngest) -> DataFrame:
