@@ -14,6 +14,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """The row with the greatest ``order_by`` tuple for each key.
 
     ``order_by`` must make rows of a key distinct (a tie-breaker is required).
+    Select only the needed columns first: every other column is carried.
     Written as an aggregate (``max_by`` over a struct), so a key with many
     rows is reduced on the map side before the shuffle rather than sorted in
     one task as a window would.

@@ -50,13 +50,14 @@ def bronze_snapshot(spark: SparkSession, path: str, lake: Lakehouse, at: datetim
 
 def latest_updates(snapshots: DataFrame) -> DataFrame:
     """Newest listed row per menu item across all snapshots: the change set of a refresh."""
-    latest = latest_per_key(snapshots, [KEY], [SNAPSHOT_TIME, *TIE_BREAK])
-    return latest.select(KEY, OVERWRITTEN, TRACKED)
+    needed = snapshots.select(KEY, SNAPSHOT_TIME, *TIE_BREAK, OVERWRITTEN, TRACKED)
+    return latest_per_key(needed, [KEY], [SNAPSHOT_TIME, *TIE_BREAK]).select(KEY, OVERWRITTEN, TRACKED)
 
 
 def snapshot_rows(snapshots: DataFrame, at: Column) -> DataFrame:
     """One row per key of the snapshot taken at ``at``."""
-    return latest_per_key(snapshots.filter(F.col(SNAPSHOT_TIME) == at), [KEY], TIE_BREAK).select(KEY, OVERWRITTEN, TRACKED)
+    rows = snapshots.filter(F.col(SNAPSHOT_TIME) == at).select(KEY, *TIE_BREAK, OVERWRITTEN, TRACKED)
+    return latest_per_key(rows, [KEY], TIE_BREAK).select(KEY, OVERWRITTEN, TRACKED)
 
 
 def history(snapshots: DataFrame) -> DataFrame:

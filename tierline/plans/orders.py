@@ -66,7 +66,8 @@ def lines_by_item_top(order_details: DataFrame, snapshots: DataFrame, k: int = 1
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"))
     )
-    top = top_k(per_item, [desc("line_count"), asc("item_id")], k)
+    # kept, so the order lines are counted once for both uses below (at most k rows)
+    top = top_k(per_item, [desc("line_count"), asc("item_id")], k).persist()
     wanted = snapshots.join(F.broadcast(top.select(F.col("item_id").alias("menu_item_id"))), "menu_item_id", "left_semi")
     lookup = latest_updates(wanted)
     named = top.join(lookup, top["item_id"] == lookup["menu_item_id"], "left")

@@ -130,7 +130,10 @@ def load_country_json(spark: SparkSession, path: str) -> DataFrame:
 
 def conform_population(bronze: DataFrame) -> DataFrame:
     """Population side of silver: renamed, space-trimmed, whole-row distinct, keys present."""
-    renamed = trim_strings(rename_columns(bronze, SILVER_RENAMES))
+    # trim(x) is NULL exactly when x is, so the key check can run on the raw
+    # columns, where the Parquet scan can apply it.
+    present = drop_null_keys(bronze, ["CCA3", "Country_Territory"])
+    renamed = trim_strings(rename_columns(present, SILVER_RENAMES))
     kept = renamed.select(
         "CCA3",
         "country",
@@ -142,8 +145,7 @@ def conform_population(bronze: DataFrame) -> DataFrame:
         "growth_rate",
         "world_population_pct",
     )
-    # Dropping NULL keys commutes with de-duplication; doing it first shrinks the shuffle.
-    return drop_null_keys(kept, ["country", "CCA3"]).dropDuplicates()
+    return kept.dropDuplicates()
 
 
 def conform_countries(bronze: DataFrame) -> DataFrame:
@@ -239,8 +241,12 @@ def silver_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold built from the typed input tables of a data folder."""
-    return gold_population(silver_from_tables(spark, data_dir))
+    """Gold built from the typed input tables of a data folder.
+
+    Silver feeds both the totals and the detail rows, so it is kept
+    (persisted) rather than cleaned and joined twice.
+    """
+    return gold_population(silver_from_tables(spark, data_dir).persist())
 
 
 def population_silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
