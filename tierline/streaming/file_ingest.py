@@ -124,25 +124,23 @@ class CsvFileIngest:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
         lines = batch.withColumn("_seq", F.monotonically_increasing_id())
+        # One small row per file of this micro-batch, so at most
+        # max_files_per_trigger rows reach the driver; the data lines never do.
         heads = (
             lines.filter(F.col("_block") == 0)
             .groupBy("_source_path")
             .agg(F.min_by("line", "_seq").alias("_header"), F.min("_seq").alias("_header_seq"))
-            .withColumn("_names", header_names(F.col("_header")))
-            .persist()
+            .select("_source_path", "_header_seq", header_names(F.col("_header")).alias("_names"))
+            .collect()
         )
-        # one row per file of this micro-batch, so bounded by max_files_per_trigger
-        summary = heads.agg(
-            F.count(F.lit(1)).alias("files"),
-            F.max(F.size("_names")).alias("width"),
-            F.collect_set("_names").alias("headers"),
-        ).first()
-        if not summary["files"]:
-            heads.unpersist()
+        if not heads:
             return
+        headers = {tuple(h["_names"]) for h in heads}
+        summary = {"files": len(heads), "width": max(len(h) for h in headers), "headers": [list(h) for h in headers]}
+        heads = self.spark.createDataFrame(heads, "_source_path string, _header_seq long, _names array<string>")
         width = max(int(summary["width"]), 1)
         wide = ", ".join(f"_f{i} string" for i in range(width))
-        data = lines.join(F.broadcast(heads.select("_source_path", "_header_seq", "_names")), "_source_path")
+        data = lines.join(F.broadcast(heads), "_source_path")
         data = data.filter((F.col("_seq") != F.col("_header_seq")) & (F.length("line") > 0))
         # parse each line once, then lay the fields out as an array
         data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE"}))
@@ -184,7 +182,6 @@ class CsvFileIngest:
             .partitionBy(BATCH_COLUMN)
             .parquet(self.bronze_path)
         )
-        heads.unpersist()
         finished = datetime.now(timezone.utc)
         record = {"batch_id": batch_id, "files": int(summary["files"]), "started_at": started.isoformat(), "finished_at": finished.isoformat()}
         write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
