@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_bag, data_dir, duck_for
+from support import assert_same_bag, data_dir, duck_for
 from pyspark.sql import functions as F
 
 from tierline.plans import events, orders
@@ -106,3 +106,14 @@ def test_enriched_job_stores_every_published_record(spark):
     published = orders.order_events_publish_enriched(spark, folder)
     first = json.loads(published.first().value)
     assert set(first) == {"order_id", "item_id", "item_name", "price", "event_timestamp"}
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (events.order_events_redeliveries, events.ORDER_EVENTS_REDELIVERIES_SQL),
+        (events.order_events_lateness, events.ORDER_EVENTS_LATENESS_SQL),
+    ],
+)
+def test_feed_quality_reports(spark, folder, duck, query, sql):
+    assert_same_bag(query(spark, folder), duck, sql)

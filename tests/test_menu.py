@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_bag, data_dir, duck_for, rows_of_spark
+from support import assert_same_bag, data_dir, duck_for, rows_of_spark
 from pyspark.sql import functions as F
 
 from tierline.operators import history as h

@@ -7,7 +7,7 @@ import json
 import os
 
 import pytest
-from conftest import assert_same_bag, data_dir, duck_for
+from support import assert_same_bag, data_dir, duck_for
 from pyspark.sql import functions as F
 
 from tierline.operators.windows import assign_shards

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_bag, data_dir, duck_for
+from support import assert_same_bag, data_dir, duck_for
 
 from tierline.plans import population as pop
 from tierline.plans import reports as rep

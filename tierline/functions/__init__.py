@@ -4,10 +4,12 @@ from tierline.functions.scalars import (
     batch_label,
     batch_number,
     decode_payload,
+    encode_events,
     encode_json,
     encode_json_with_nulls,
     first_element_field,
     iso_timestamp_utc,
+    parse_json,
     parse_json_fields,
     simple_lower,
     trim_spaces,
@@ -18,10 +20,12 @@ __all__ = [
     "batch_label",
     "batch_number",
     "decode_payload",
+    "encode_events",
     "encode_json",
     "encode_json_with_nulls",
     "first_element_field",
     "iso_timestamp_utc",
+    "parse_json",
     "parse_json_fields",
     "simple_lower",
     "trim_spaces",

@@ -6,6 +6,8 @@ only of built-in Spark expressions, so it stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,3 +91,32 @@ def batch_number(folder: Column | str) -> Column:
     """Number of a ``batch_N`` folder name with N all digits; NULL otherwise."""
     digits = F.regexp_extract(_col(folder), r"^batch_([0-9]+)$", 1)
     return F.when(digits != "", digits).try_cast("bigint")
+
+
+def parse_json(df: DataFrame, col: str, schema: T.StructType | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse a JSON text column against a struct and flatten its fields into columns."""
+    parsed = df.select(*keep, parse_json_fields(F.col(col), schema).alias("_json"))
+    return parsed.select(*keep, "_json.*")
+
+
+def encode_events(
+    df: DataFrame,
+    fields: Sequence[str],
+    optional: str | None = None,
+    key_col: str | None = None,
+    explicit_nulls: bool = False,
+) -> DataFrame:
+    """Event records as text: a JSON ``value`` object of ``fields`` in order, and a ``key``.
+
+    With ``explicit_nulls`` a NULL field is written as ``null``, otherwise it
+    is left out. The ``optional`` field follows the others and is left out
+    whenever it is NULL. ``key`` is ``key_col`` as text, or NULL. Publishing
+    sends both as UTF-8 bytes.
+    """
+    opts = {"ignoreNullFields": "false"} if explicit_nulls else {}
+    body = F.to_json(F.struct(*[F.col(f) for f in fields]), opts)
+    if optional is not None:
+        with_optional = F.to_json(F.struct(*[F.col(f) for f in fields], F.col(optional)), opts)
+        body = F.when(F.col(optional).isNull(), body).otherwise(with_optional)
+    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+    return df.select(key.alias("key"), body.alias("value"))

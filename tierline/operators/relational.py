@@ -99,3 +99,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Remove full-row duplicates, optionally after projecting to ``cols``."""
     return (df.select(*cols) if cols else df).dropDuplicates()
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the session's cores when ``df`` has fewer partitions.
+
+    For per-row work (such as encoding payloads) right after reading an input
+    stored as one unsplittable block. An input with at least as many
+    partitions as cores, as any large input has, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

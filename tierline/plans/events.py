@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input
 from tierline.plans.menu import latest_updates
@@ -88,3 +89,72 @@ SELECT
   CASE WHEN json_type(j, '$.event_timestamp') = 'NULL' THEN NULL ELSE j->>'event_timestamp' END AS event_timestamp
 FROM v
 """
+
+
+# ---------------------------------------------------------------- feed quality reports
+
+
+def redeliveries(records: DataFrame) -> DataFrame:
+    """Per topic: records, distinct (key, value) payloads, and records that repeat an earlier payload.
+
+    A re-delivery carries the same key and value as an earlier record of its
+    topic. Counting runs as a partial aggregate per payload, so a payload sent
+    many times is combined on the map side.
+    """
+    per_payload = records.groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_payload.groupBy("topic").agg(
+        F.sum("_n").cast("bigint").alias("record_count"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("redelivered_count"),
+    )
+
+
+def order_events_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered records per topic of the recorded feed, to size downstream de-duplication."""
+    return redeliveries(read_input(spark, data_dir, RECORDED_FEED_FILE.removesuffix(".parquet")))
+
+
+# Lateness bands reported for event times behind broker times, in seconds.
+LATE_HOUR, LATE_DAY = 3600, 86400
+
+
+def lateness(records: DataFrame) -> DataFrame:
+    """Per topic: how far event times (from the payload) lag broker times.
+
+    Records whose payload has no readable event time are counted apart.
+    """
+    event_time = F.try_to_timestamp(F.get_json_object(F.col("value").cast("string"), "$.event_timestamp"))
+    lag = F.unix_micros("timestamp") - F.unix_micros(event_time)
+    return records.groupBy("topic").agg(
+        F.count(F.lit(1)).cast("bigint").alias("record_count"),
+        F.count_if(event_time.isNull()).cast("bigint").alias("without_event_time"),
+        F.count_if(lag > LATE_HOUR * 1_000_000).cast("bigint").alias("later_than_hour"),
+        F.count_if(lag > LATE_DAY * 1_000_000).cast("bigint").alias("later_than_day"),
+        (F.max(lag) / 1e6).alias("max_lag_seconds"),
+    )
+
+
+def order_events_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time lag behind broker time per topic of the recorded feed, to choose a watermark."""
+    return lateness(read_input(spark, data_dir, RECORDED_FEED_FILE.removesuffix(".parquet")))
+
+
+ORDER_EVENTS_REDELIVERIES_SQL = """
+WITH p AS (SELECT topic, key, value, count(*) AS n FROM order_events GROUP BY topic, key, value)
+SELECT topic, CAST(sum(n) AS BIGINT) AS record_count, CAST(count(*) AS BIGINT) AS distinct_payloads,
+       CAST(sum(n - 1) AS BIGINT) AS redelivered_count
+FROM p GROUP BY topic
+"""
+
+ORDER_EVENTS_LATENESS_SQL = """
+WITH e AS (
+  SELECT topic, "timestamp" AS broker,
+         TRY_CAST(json_extract_string(TRY_CAST(decode(value) AS JSON), '$.event_timestamp') AS TIMESTAMPTZ) AS ev
+  FROM order_events),
+l AS (SELECT topic, ev, epoch_us(broker) - epoch_us(ev) AS lag FROM e)
+SELECT topic, CAST(count(*) AS BIGINT) AS record_count, CAST(count_if(ev IS NULL) AS BIGINT) AS without_event_time,
+       CAST(count_if(lag > 3600000000) AS BIGINT) AS later_than_hour,
+       CAST(count_if(lag > 86400000000) AS BIGINT) AS later_than_day,
+       max(lag) / 1e6 AS max_lag_seconds
+FROM l GROUP BY topic
+"""

@@ -11,18 +11,19 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions import batch_label, batch_number, encode_json, encode_json_with_nulls, iso_timestamp_utc
+from tierline.functions import batch_label, batch_number, encode_events, iso_timestamp_utc
 from tierline.operators.joins import lookup_enrich
 from tierline.operators.ordering import asc, desc, top_k
-from tierline.operators.relational import rekey_and_tag, stamp_provenance
+from tierline.operators.relational import rekey_and_tag, spread_over_cores, stamp_provenance
 from tierline.operators.sampling import sample_exact
 from tierline.operators.windows import assign_shards
 from tierline.plans.common import new_run_dir, read_input
 from tierline.plans.menu import latest_updates
-from tierline.sources.files import csv_scan_inferred, write_named_text_files
+from tierline.sources.files import csv_scan_inferred, filesystem_of, write_named_text_files
 from tierline.sources.topics import publish_events
 
 ORDER_COLUMNS = ["order_details_id", "order_id", "item_id"]
@@ -86,18 +87,10 @@ def enriched_events(order_details: DataFrame, lookup: DataFrame, at: datetime) -
 
     A lookup miss writes explicit JSON nulls for name and price.
     """
-    lines = order_details.filter(F.col("item_id").isNotNull()).select("order_id", "item_id")
+    lines = spread_over_cores(order_details.filter(F.col("item_id").isNotNull()).select("order_id", "item_id"))
     enriched = lookup_enrich(lines, lookup, "item_id", "menu_item_id", ["item_name", "price"])
-    value = encode_json_with_nulls(
-        {
-            "order_id": F.col("order_id"),
-            "item_id": F.col("item_id"),
-            "item_name": F.col("item_name"),
-            "price": F.col("price"),
-            "event_timestamp": iso_timestamp_utc(F.lit(at).cast("timestamp")),
-        }
-    )
-    return enriched.select(value.alias("value"))
+    stamped = enriched.withColumn("event_timestamp", iso_timestamp_utc(F.lit(at).cast("timestamp")))
+    return encode_events(stamped, ["order_id", "item_id", "item_name", "price", "event_timestamp"], explicit_nulls=True).select("value")
 
 
 def keyed_events(order_details: DataFrame, at: datetime, id_offset: int = 0, discount_code: str | None = None) -> DataFrame:
@@ -106,16 +99,12 @@ def keyed_events(order_details: DataFrame, at: datetime, id_offset: int = 0, dis
     ``discount_code`` is in the payload only when given; otherwise the field is
     left out, not null.
     """
-    lines = order_details.filter(F.col("item_id").isNotNull()).select("order_id", "item_id")
-    lines = rekey_and_tag(lines, "order_id", id_offset)
-    fields = {
-        "order_id": F.col("order_id"),
-        "item_id": F.col("item_id"),
-        "event_timestamp": iso_timestamp_utc(F.lit(at).cast("timestamp")),
-    }
-    if discount_code is not None:
-        fields["discount_code"] = F.lit(discount_code)
-    return lines.select(F.col("order_id").cast("string").alias("key"), encode_json(fields).alias("value"))
+    lines = spread_over_cores(order_details.filter(F.col("item_id").isNotNull()).select("order_id", "item_id"))
+    lines = rekey_and_tag(lines, "order_id", id_offset, "discount_code", discount_code)
+    if discount_code is None:
+        lines = lines.withColumn("discount_code", F.lit(None).cast("string"))
+    stamped = lines.withColumn("event_timestamp", iso_timestamp_utc(F.lit(at).cast("timestamp")))
+    return encode_events(stamped, ["order_id", "item_id", "event_timestamp"], optional="discount_code", key_col="order_id")
 
 
 ENRICHED_FIELDS = "order_id bigint, item_id bigint, item_name string, price double, event_timestamp string"
@@ -217,6 +206,23 @@ def write_scenario_batch(batch: DataFrame, root: str, file_stem: str) -> DataFra
     return write_named_text_files(files, root, "file", "line", cols, header=",".join(cols))
 
 
+def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFrame:
+    """Write rows as one CSV file in the next numbered batch folder under ``root``.
+
+    The folder is ``batch_`` + (1 + the greatest N of existing ``batch_N``
+    folders, N all digits), or ``batch_001`` when there is none. Only folder
+    names are listed, on the driver. Returns the written rows with their folder.
+    """
+    spark = batch.sparkSession
+    fs, base = filesystem_of(root)
+    listing = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    folders = [(f"{info.base_name}/",) for info in listing if info.type == pafs.FileType.Directory]
+    existing = spark.createDataFrame(folders, "file_path string")
+    numbered = batch.withColumn("batch_folder", batch_label(next_batch_number(existing))).persist()
+    write_scenario_batch(numbered, root, file_stem).collect()
+    return numbered
+
+
 def order_batch_reload(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reload scenario: twenty drawn lines with ids + 100000, written as the next batch."""
     batch = scenario_batch(read_input(spark, data_dir, "order_details"), read_input(spark, data_dir, "landing_files"), RELOAD_ROWS, RELOAD_OFFSET, seed).checkpoint(eager=True)

@@ -72,6 +72,26 @@ def json_records_scan(spark: SparkSession, path: str | Sequence[str], schema: T.
     return reader.json(path if isinstance(path, str) else list(path))
 
 
+def file_stream_scan(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    fmt: str = "csv",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream new files found anywhere under ``path`` (nested folders included), with a declared schema.
+
+    Without recursive lookup a file stream would find nothing in per-batch
+    sub-folders. CSV files are read with a header line.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", True)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
 def file_lineage(df: DataFrame, name_col: str | None = "_source_file", path_col: str | None = "_source_path") -> DataFrame:
     """Add each row's source file name and/or full path from the file metadata."""
     cols: dict[str, Column] = {}
@@ -82,7 +102,8 @@ def file_lineage(df: DataFrame, name_col: str | None = "_source_file", path_col:
     return df.withColumns(cols)
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+def filesystem_of(root: str) -> tuple[pafs.FileSystem, str]:
+    """The pyarrow file system of a path or URI, and the path within it."""
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
     return pafs.FileSystem.from_uri(root)
@@ -90,7 +111,7 @@ def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
 
 def write_small_file(path: str, text: str) -> None:
     """Write (or replace) one small text file from the driver, e.g. a job's audit record."""
-    fs, local = _filesystem(path)
+    fs, local = filesystem_of(path)
     fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(local) as out:
         out.write(text.encode("utf-8"))

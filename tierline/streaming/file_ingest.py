@@ -38,9 +38,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tierline.sources.files import write_small_file
+from tierline.streaming.sinks import BATCH_COLUMN, write_batch_partition
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
 
-BATCH_COLUMN = "_ingest_batch"
 RESCUED = "_rescued_data"
 LINEAGE = ["_ingest_timestamp", "_source_file", "_source_path"]
 
@@ -174,14 +174,8 @@ class CsvFileIngest:
             F.current_timestamp().alias("_ingest_timestamp"),
             "_source_file",
             "_source_path",
-            F.lit(batch_id).cast("long").alias(BATCH_COLUMN),
-        )
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.bronze_path)
         )
+        write_batch_partition(out, self.bronze_path, batch_id, BATCH_COLUMN)
         finished = datetime.now(timezone.utc)
         record = {"batch_id": batch_id, "files": int(summary["files"]), "started_at": started.isoformat(), "finished_at": finished.isoformat()}
         write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
