@@ -1,4 +1,4 @@
-"""Menu history: reference SQL, a brute-force fold of the incremental refresh, and laws."""
+"""Menu history: DuckDB SQL, a brute-force fold of the incremental refresh, and laws."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def duck(folder):
         (menu.menu_versions_to_open, menu.MENU_VERSIONS_TO_OPEN_SQL),
     ],
 )
-def test_menu_queries_match_reference(spark, folder, duck, query, sql):
+def test_menu_queries_match_duckdb(spark, folder, duck, query, sql):
     assert_same_bag(query(spark, folder), duck, sql)
 
 

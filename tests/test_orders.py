@@ -35,7 +35,7 @@ def duck(folder):
         (orders.order_shard_export, orders.ORDER_SHARD_EXPORT_SQL),
     ],
 )
-def test_order_queries_match_reference(spark, folder, duck, query, sql):
+def test_order_queries_match_duckdb(spark, folder, duck, query, sql):
     assert_same_bag(query(spark, folder), duck, sql)
 
 

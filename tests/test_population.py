@@ -1,4 +1,4 @@
-"""Population silver, gold and reports against DuckDB reference SQL."""
+"""Population silver, gold and reports against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -64,5 +64,5 @@ def test_largest_with_totals(spark, folder, duck):
         (rep.report_top10_by_continent, rep.REPORT_TOP10_BY_CONTINENT_SQL),
     ],
 )
-def test_reports_match_reference(gold, duck, build, sql):
+def test_reports_match_duckdb(gold, duck, build, sql):
     assert_same_bag(build(gold), duck, sql)

@@ -66,7 +66,7 @@ def order_events_enriched_job(spark: SparkSession, data_dir: str, at: datetime =
     return lake.table(TYPED_TABLE)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 # Ingestion time is the wall-clock micro-batch time, so it is left out of the comparison.
 
 ORDER_EVENTS_RAW_INGEST_SQL = """

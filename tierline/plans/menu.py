@@ -131,7 +131,7 @@ def menu_versions_to_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions_to_open(read_input(spark, data_dir, "menu_snapshots"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 
 MENU_LATEST_UPDATES_SQL = """
 SELECT menu_item_id, item_name, price FROM menu_snapshots WHERE menu_item_id IS NOT NULL

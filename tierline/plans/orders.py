@@ -276,7 +276,7 @@ def load_order_details_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 
 ORDER_LINES_BY_ITEM_TOP10_SQL = """
 WITH per AS (SELECT item_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count

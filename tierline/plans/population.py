@@ -275,7 +275,7 @@ def largest_countries_with_totals(spark: SparkSession, data_dir: str) -> DataFra
     return largest_with_totals(gold_from_tables(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 
 SILVER_SQL = """
 WITH p AS (

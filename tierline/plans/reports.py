@@ -202,7 +202,7 @@ def report_top10_by_continent_query(spark: SparkSession, data_dir: str) -> DataF
     return report_top10_by_continent(gold_from_tables(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 # Each query reads the gold rows (GOLD_SQL) with the default filter 'All'.
 
 
