@@ -26,7 +26,7 @@ def gold(spark, folder):
     return pop.gold_from_tables(spark, folder).checkpoint(eager=True)
 
 
-def test_silver_matches_reference(spark, folder, duck):
+def test_silver_matches_duckdb(spark, folder, duck):
     assert_same_bag(pop.population_silver_conform(spark, folder), duck, pop.SILVER_SQL)
 
 
@@ -34,7 +34,7 @@ def test_continent_totals(spark, folder, duck):
     assert_same_bag(pop.continent_totals_query(spark, folder), duck, pop.CONTINENT_TOTALS_SQL)
 
 
-def test_gold_matches_reference(spark, folder, duck, gold):
+def test_gold_matches_duckdb(spark, folder, duck, gold):
     assert gold.columns == pop.GOLD_COLUMNS
     assert_same_bag(gold, duck, pop.GOLD_SQL)
 
