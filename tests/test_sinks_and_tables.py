@@ -72,3 +72,19 @@ def test_encode_then_parse_round_trips(spark):
     assert values == ['{"id":1,"price":null,"code":"x"}', '{"id":2,"price":3.5}']
     back = parse_json(encoded, "value", "id long, price double, code string")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_file_ingest_infers_unhinted_columns_and_rescues(spark, tmp_path):
+    from tierline.streaming.file_ingest import CsvFileIngest
+
+    landing = tmp_path / "land"
+    # made-up files: a second file brings two new columns and an unreadable id
+    write_small_file(str(landing / "batch_001" / "a.csv"), "id,name\n1,x\n2,y\n")
+    state = new_run_dir(spark, "infer")
+    ingest = CsvFileIngest(spark, str(landing), f"{state}/bronze", f"{state}/ck", f"{state}/schema", f"{state}/audit", {"id": "bigint"})
+    ingest.run()
+    write_small_file(str(landing / "batch_002" / "b.csv"), '\ufeff"name",id,promo_count,note\nz,n/a,3,"a,b"\nw,4,,\n')
+    ingest.run()
+    assert ingest.stored_columns() == [("id", "bigint"), ("name", "string"), ("promo_count", "int"), ("note", "string")]
+    rows = sorted(((r.id, r.name, r.promo_count, r.note, r._rescued_data) for r in ingest.read_bronze().collect()), key=repr)
+    assert rows == sorted([(1, "x", None, None, None), (2, "y", None, None, None), (None, "z", 3, "a,b", '{"id":"n/a"}'), (4, "w", None, None, None)], key=repr)

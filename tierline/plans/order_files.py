@@ -13,8 +13,9 @@ from tierline.streaming.triggers import AVAILABLE_NOW
 
 BRONZE_ORDERS = "bronze_orders"
 
-# Types of the order file columns known upstream; a column outside this list
-# gets a type inferred from its first values when it first appears.
+# Types of the order file columns known upstream. A hint only fixes the type:
+# a column still joins the schema when a file first brings it. A column outside
+# this list gets a type inferred from its first values.
 ORDER_FILE_HINTS = {
     "order_details_id": "bigint",
     "order_id": "bigint",
@@ -22,6 +23,7 @@ ORDER_FILE_HINTS = {
     "batch_id": "int",
     "source_file": "string",
     "created_at": "timestamp",
+    "discount_code": "string",
 }
 
 
