@@ -88,3 +88,14 @@ def test_file_ingest_infers_unhinted_columns_and_rescues(spark, tmp_path):
     assert ingest.stored_columns() == [("id", "bigint"), ("name", "string"), ("promo_count", "int"), ("note", "string")]
     rows = sorted(((r.id, r.name, r.promo_count, r.note, r._rescued_data) for r in ingest.read_bronze().collect()), key=repr)
     assert rows == sorted([(1, "x", None, None, None), (2, "y", None, None, None), (None, "z", 3, "a,b", '{"id":"n/a"}'), (4, "w", None, None, None)], key=repr)
+
+
+def test_broadcast_only_within_measured_limits(spark):
+    from tierline.operators.joins import broadcast_if_small
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "id long, name string")
+    _, chosen = broadcast_if_small(small)
+    assert chosen
+    _, by_rows = broadcast_if_small(small, max_rows=50)
+    _, by_bytes = broadcast_if_small(small, max_bytes=1000)
+    assert not by_rows and not by_bytes

@@ -11,20 +11,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
+# Largest lookup side broadcast to every task: a row limit and an estimated size limit.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def estimated_row_bytes(df: DataFrame) -> Column:
+    """Per-row size estimate: text and binary by their length, other values at 8 bytes."""
+    sizes = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    return total
 
-    The side is persisted while it is counted, so the join reuses the counted
-    rows instead of computing the small side again.
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> tuple[DataFrame, bool]:
+    """Return ``df`` marked for broadcast when its measured size is within both limits.
+
+    One aggregate over the side counts its rows and estimates its bytes; the
+    side is persisted meanwhile, so a broadcast join reuses the measured rows
+    instead of computing them again. Past either limit the side is released and
+    returned unmarked, for a shuffle join.
     """
     materialised = df.persist()
-    n = materialised.limit(max_rows + 1).count()
-    if n <= max_rows:
+    measured = materialised.agg(F.count(F.lit(1)).alias("n"), F.sum(estimated_row_bytes(materialised)).alias("b")).first()
+    if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes:
         return F.broadcast(materialised), True
     materialised.unpersist()
     return df, False
