@@ -66,3 +66,12 @@ def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_files_audit(ingest: CsvFileIngest) -> DataFrame:
     """Rows, files and duration of each micro-batch of an order file ingestion."""
     return micro_batch_audit(ingest).orderBy(F.col("batch_id"))
+
+
+def rescued_summary(bronze: DataFrame) -> DataFrame:
+    """Per landing folder and column: values the ingestion could not read, kept in ``_rescued_data``."""
+    folder = F.element_at(F.split(F.col("_source_path"), "/"), -2)
+    rescued = bronze.filter(F.col("_rescued_data").isNotNull()).select(
+        folder.alias("folder"), F.explode(F.from_json("_rescued_data", "map<string,string>")).alias("column", "value")
+    )
+    return rescued.groupBy("folder", "column").agg(F.count(F.lit(1)).cast("bigint").alias("rescued_count"))
