@@ -5,8 +5,6 @@ from tierline.functions.scalars import (
     batch_number,
     decode_payload,
     encode_events,
-    encode_json,
-    encode_json_with_nulls,
     first_element_field,
     iso_timestamp_utc,
     parse_json,
@@ -21,8 +19,6 @@ __all__ = [
     "batch_number",
     "decode_payload",
     "encode_events",
-    "encode_json",
-    "encode_json_with_nulls",
     "first_element_field",
     "iso_timestamp_utc",
     "parse_json",

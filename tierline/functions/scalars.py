@@ -62,16 +62,6 @@ def parse_json_fields(c: Column | str, schema: T.StructType | str) -> Column:
     return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
 
 
-def encode_json(fields: dict[str, Column]) -> Column:
-    """A JSON object with the given fields in order; NULL fields are left out."""
-    return F.to_json(F.struct(*[v.alias(k) for k, v in fields.items()]))
-
-
-def encode_json_with_nulls(fields: dict[str, Column]) -> Column:
-    """A JSON object with the given fields in order; NULL fields written as ``null``."""
-    return F.to_json(F.struct(*[v.alias(k) for k, v in fields.items()]), {"ignoreNullFields": "false"})
-
-
 def iso_timestamp_utc(ts: Column | str) -> Column:
     """Instant as ISO-8601 text in UTC with six fractional digits and ``+00:00``.
 
