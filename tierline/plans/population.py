@@ -10,7 +10,6 @@ further join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions import first_element_field, trim_strings
