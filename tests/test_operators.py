@@ -62,3 +62,13 @@ def test_latest_per_key_and_stamps(spark):
     assert sorted(map(tuple, latest_per_key(df, ["k"], ["t"]).collect())) == [(1, 2, "new"), (2, 1, "only")]
     stamped = stamp_provenance(stamp_ingestion(df, "_at", "2026-09-01 00:00:00"), 3, "/src.csv", "2026-09-02 00:00:00").first()
     assert stamped.batch_id == 3 and stamped.source_file == "/src.csv" and str(stamped._at) == "2026-09-01 00:00:00"
+
+
+def test_positions_split_a_run_of_equal_rows(spark):
+    # made-up rows: a third of them identical
+    rows = [(0,)] * 3000 + [(i,) for i in range(1, 6001)]
+    df = spark.createDataFrame(rows, "v long").repartition(4)
+    pos = with_positions(df, [asc("v")])
+    assert [r.position for r in pos.orderBy("position").collect()] == list(range(1, 9001))
+    per_partition = pos.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_partition) < 3000 + 6000 / 2

@@ -32,15 +32,17 @@ def sort_rows(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
 
 
 def with_positions(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order_by`` order to every row of ``df``.
+    """Add a 1-based 64-bit position in ``order_by`` order to every row of ``df``.
 
-    Rows that tie on every ordering column get consecutive positions in an
-    unspecified order, so callers order by enough columns to make ties
-    interchangeable.
+    Rows that tie on every ordering column get consecutive positions in input
+    order, so callers order by enough columns to make ties interchangeable.
     """
     cols = df.columns
+    # A unique last sort key lets the range partitioner split a long run of rows
+    # that are equal on every ordering column, instead of sorting it in one task.
     ordered = (
-        df.orderBy(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order_by, F.col("_tie"))
         .select(*[F.col(f"`{c}`") for c in cols], F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
         .persist()
     )
@@ -49,7 +51,7 @@ def with_positions(df: DataFrame, order_by: Sequence[Column], name: str = "posit
     # one row per partition of `ordered`: bounded by the partition count
     shifts = counts.select("_pid", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     return ordered.join(F.broadcast(shifts), "_pid").select(
-        (F.col("_mid") + F.col("_shift")).cast("int").alias(name), *[F.col(f"`{c}`") for c in cols]
+        (F.col("_mid") + F.col("_shift")).alias(name), *[F.col(f"`{c}`") for c in cols]
     )
 
 
@@ -62,6 +64,7 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str | None =
     head = df.orderBy(*order_by).limit(k)
     if name is None:
         return head
+    # numbering at most k rows: one small task
     return head.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), *[F.col(f"`{c}`") for c in df.columns])
 
 

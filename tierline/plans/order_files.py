@@ -70,7 +70,7 @@ def order_files_audit(ingest: CsvFileIngest) -> DataFrame:
 
 def rescued_summary(bronze: DataFrame) -> DataFrame:
     """Per landing folder and column: values the ingestion could not read, kept in ``_rescued_data``."""
-    folder = F.element_at(F.split(F.col("_source_path"), "/"), -2)
+    folder = F.try_element_at(F.split(F.col("_source_path"), "/"), F.lit(-2))
     rescued = bronze.filter(F.col("_rescued_data").isNotNull()).select(
         folder.alias("folder"), F.explode(F.from_json("_rescued_data", "map<string,string>")).alias("column", "value")
     )

@@ -180,7 +180,7 @@ def order_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_batch_number(landing_files: DataFrame) -> Column:
     """1 + the greatest N of folders named ``batch_N`` (N all digits); 1 if none. A scalar subquery."""
-    folder = F.element_at(F.split(F.col("file_path"), "/"), -2)
+    folder = F.try_element_at(F.split(F.col("file_path"), "/"), F.lit(-2))
     return landing_files.agg(F.coalesce(F.max(batch_number(folder)) + 1, F.lit(1))).scalar()
 
 
@@ -249,7 +249,7 @@ def order_batch_schema_change(spark: SparkSession, data_dir: str, seed: int = DE
 
 def landing_folder(path: Column) -> Column:
     """The folder part of a file path: the text between the last two slashes."""
-    return F.element_at(F.split(path, "/"), -2)
+    return F.try_element_at(F.split(path, "/"), F.lit(-2))
 
 
 def load_summary(landing_files: DataFrame, landed_lines: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def report_kpis(gold: DataFrame, continent_filter: str = ALL) -> DataFrame:
 def report_country_detail(gold: DataFrame, continent_filter: str = ALL) -> DataFrame:
     """Detail rows for the filter, numbered largest population first."""
     kept = filter_all_or_value(gold, "Continent", continent_filter, ALL).select(*DETAIL_COLUMNS)
-    return with_positions(kept, detail_order())
+    return with_positions(kept, detail_order()).withColumn("position", F.col("position").cast("int"))
 
 
 def report_by_continent(gold: DataFrame, continent_filter: str = ALL) -> DataFrame:
@@ -70,7 +70,7 @@ def report_continent_filter_options(gold: DataFrame) -> DataFrame:
     """``All`` first, then each distinct known continent in code-point order."""
     known = gold.select("Continent").filter(F.col("Continent").isNotNull()).distinct()
     options = union_all(gold.sparkSession.createDataFrame([(ALL,)], "Continent string"), known)
-    return sort_sentinel_first(options, "Continent", ALL).select("position", "Continent")
+    return sort_sentinel_first(options, "Continent", ALL).select(F.col("position").cast("int"), "Continent")
 
 
 def report_population_by_country(gold: DataFrame, continent_filter: str = ALL) -> DataFrame:
@@ -88,7 +88,7 @@ def report_population_by_continent(gold: DataFrame, continent_filter: str = ALL)
     """Population per continent, largest first (bar widget)."""
     sums = reaggregate(report_by_continent(gold, continent_filter), ["Continent"], ["continent_total_population"])
     return with_positions(sums, [desc("continent_total_population"), asc("Continent")]).select(
-        "position", "Continent", "continent_total_population"
+        F.col("position").cast("int"), "Continent", "continent_total_population"
     )
 
 
