@@ -135,12 +135,12 @@ class CsvFileIngest:
         )
         if not heads:
             return
-        headers = {tuple(h["_names"]) for h in heads}
-        summary = {"files": len(heads), "width": max(len(h) for h in headers), "headers": [list(h) for h in headers]}
-        heads = self.spark.createDataFrame(heads, "_source_path string, _header_seq long, _names array<string>")
-        width = max(int(summary["width"]), 1)
+        files = len(heads)
+        headers = sorted({tuple(h["_names"]) for h in heads})
+        width = max(1, *(len(h) for h in headers))
         wide = ", ".join(f"_f{i} string" for i in range(width))
-        data = lines.join(F.broadcast(heads), "_source_path")
+        head_rows = self.spark.createDataFrame(heads, "_source_path string, _header_seq long, _names array<string>")
+        data = lines.join(F.broadcast(head_rows), "_source_path")
         data = data.filter((F.col("_seq") != F.col("_header_seq")) & (F.length("line") > 0))
         # parse each line once, then lay the fields out as an array
         data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE"}))
@@ -153,7 +153,7 @@ class CsvFileIngest:
         columns = self.stored_columns()
         known = {n for n, _ in columns}
         seen: list[str] = []
-        for header in sorted(summary["headers"]):
+        for header in headers:
             seen.extend(n for n in header if n and n not in seen)
         fresh = [n for n in seen if n not in known and n not in (RESCUED, *LINEAGE, BATCH_COLUMN)]
         # hinted columns take the hints' order, the rest their order of appearance
@@ -177,7 +177,7 @@ class CsvFileIngest:
         )
         write_batch_partition(out, self.bronze_path, batch_id, BATCH_COLUMN)
         finished = datetime.now(timezone.utc)
-        record = {"batch_id": batch_id, "files": int(summary["files"]), "started_at": started.isoformat(), "finished_at": finished.isoformat()}
+        record = {"batch_id": batch_id, "files": files, "started_at": started.isoformat(), "finished_at": finished.isoformat()}
         write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
 
     # ------------------------------------------------------------ running
