@@ -14,13 +14,13 @@ from tierline.sources.topics import publish_events, topic_stream_scan
 from tierline.streaming.topic_ingest import RAW_TABLE, TYPED_TABLE, ingest_topic_raw, ingest_topic_typed
 from tierline.streaming.triggers import AVAILABLE_NOW
 
-# The recorded topic feed of a data folder: envelope rows in one Parquet file.
-RECORDED_FEED_FILE = "order_events.parquet"
+# The recorded topic feed of a data folder: envelope rows in the table of this name.
+RECORDED_FEED = "order_events"
 
 
 def recorded_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Stream one topic of a data folder's recorded feed, from the earliest offset."""
-    return topic_stream_scan(spark, topic, path=data_dir, options={"pathGlobFilter": RECORDED_FEED_FILE})
+    return topic_stream_scan(spark, topic, path=data_dir, options={"pathGlobFilter": f"{RECORDED_FEED}.parquet"})
 
 
 def order_events_raw_ingest(spark: SparkSession, data_dir: str, topic: str = TOPIC_KEYED, trigger: str = AVAILABLE_NOW) -> DataFrame:
@@ -111,7 +111,7 @@ def redeliveries(records: DataFrame) -> DataFrame:
 
 def order_events_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-delivered records per topic of the recorded feed, to size downstream de-duplication."""
-    return redeliveries(read_input(spark, data_dir, RECORDED_FEED_FILE.removesuffix(".parquet")))
+    return redeliveries(read_input(spark, data_dir, RECORDED_FEED))
 
 
 # Lateness bands reported for event times behind broker times, in seconds.
@@ -136,7 +136,7 @@ def lateness(records: DataFrame) -> DataFrame:
 
 def order_events_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time lag behind broker time per topic of the recorded feed, to choose a watermark."""
-    return lateness(read_input(spark, data_dir, RECORDED_FEED_FILE.removesuffix(".parquet")))
+    return lateness(read_input(spark, data_dir, RECORDED_FEED))
 
 
 ORDER_EVENTS_REDELIVERIES_SQL = """

@@ -14,10 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects; all are standard Spark options.
+# Persisted intermediate frames (silver for gold, sorted rows for positions) are
+# planned adaptively only when cached plans may change their partitioning.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
