@@ -1,7 +1,7 @@
 """Run one job over a data folder and store its result as Parquet.
 
-    spark-submit -m tierline <module>.<function> <data_dir> <output_path>
-    python -m tierline reports.report_kpis_query /data/folder /out/kpis
+    python -m tierline <module>.<function> <data_dir> <output_path>
+    spark-submit --py-files tierline.zip tierline/__main__.py <module>.<function> <data_dir> <output_path>
 
 ``<module>`` is a module of ``tierline.plans`` and ``<function>`` one of its
 functions of ``(spark, data_dir)``. The session comes from the environment
