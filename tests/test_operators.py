@@ -68,7 +68,12 @@ def test_positions_split_a_run_of_equal_rows(spark):
     # made-up rows: a third of them identical
     rows = [(0,)] * 3000 + [(i,) for i in range(1, 6001)]
     df = spark.createDataFrame(rows, "v long").repartition(4)
-    pos = with_positions(df, [asc("v")])
-    assert [r.position for r in pos.orderBy("position").collect()] == list(range(1, 9001))
-    per_partition = pos.groupBy(F.spark_partition_id()).count().collect()
+    # keep the range partitions as planned: small data would otherwise be coalesced into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pos = with_positions(df, [asc("v")])
+        assert [r.position for r in pos.orderBy("position").collect()] == list(range(1, 9001))
+        per_partition = pos.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r["count"] for r in per_partition) < 3000 + 6000 / 2
