@@ -56,7 +56,7 @@ def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "order-files")
     landing = f"{run}/landing/orders"
-    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).checkpoint(eager=True)
+    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).persist()
     export_sharded_csv(rows, landing).collect()
     lake = new_lakehouse(spark, "orders")
     ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)

@@ -172,8 +172,12 @@ def export_sharded_csv(rows: DataFrame, root: str) -> DataFrame:
 
 
 def order_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard the staged order details, write the CSV files and return the exported rows."""
-    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).checkpoint(eager=True)
+    """Shard the staged order details, write the CSV files and return the exported rows.
+
+    The rows are kept (persisted) so the files and the returned rows come from
+    one computation of the shard assignment.
+    """
+    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).persist()
     export_sharded_csv(rows, new_run_dir(spark, "landing") + "/orders").collect()
     return rows
 
@@ -225,7 +229,7 @@ def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFr
 
 def order_batch_reload(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reload scenario: twenty drawn lines with ids + 100000, written as the next batch."""
-    batch = scenario_batch(read_input(spark, data_dir, "order_details"), read_input(spark, data_dir, "landing_files"), RELOAD_ROWS, RELOAD_OFFSET, seed).checkpoint(eager=True)
+    batch = scenario_batch(read_input(spark, data_dir, "order_details"), read_input(spark, data_dir, "landing_files"), RELOAD_ROWS, RELOAD_OFFSET, seed).persist()
     write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_reload").collect()
     return batch
 
@@ -239,7 +243,7 @@ def order_batch_schema_change(spark: SparkSession, data_dir: str, seed: int = DE
         SCHEMA_CHANGE_OFFSET,
         seed,
         SCHEMA_CHANGE_CODE,
-    ).checkpoint(eager=True)
+    ).persist()
     write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_schema_change").collect()
     return batch
 
