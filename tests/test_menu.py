@@ -118,3 +118,14 @@ def test_refresh_cases_by_hand(spark):
     assert out[(6, T0)].is_current
     assert out[(7, T1)].is_current and out[(7, T1)].price is None
     assert len(out) == 8
+
+
+def test_change_summary_matches_duckdb(spark, folder, duck):
+    assert_same_bag(menu.menu_change_summary(spark, folder), duck, menu.MENU_CHANGE_SUMMARY_SQL)
+
+
+def test_change_summary_last_row_equals_classification(spark, folder):
+    summary = menu.menu_change_summary(spark, folder).orderBy(F.desc("snapshot_at")).first()
+    classes = {r.change_type: r["count"] for r in menu.menu_change_classification(spark, folder).groupBy("change_type").count().collect()}
+    for change in ("new", "repriced", "renamed", "unchanged", "missing"):
+        assert summary[f"{change}_count"] == classes.get(change, 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.history import apply_scd, classify_changes, replay_history
@@ -97,6 +97,42 @@ def versions_to_open(snapshots: DataFrame) -> DataFrame:
     return anti_join_current(source, current, [KEY], [TRACKED]).select(KEY, OVERWRITTEN, TRACKED)
 
 
+def change_summary(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot time: items new, repriced, renamed, unchanged and missing against the history before it.
+
+    After a snapshot is applied, a key's current price and name are the ones
+    it had in its last listing, so each listing compares with the key's
+    previous listing (window partitioned by key). Missing items are those
+    listed before but not in this snapshot: the running count of new items up
+    to the previous snapshot minus the items listed again. That last step runs
+    over one row per snapshot time.
+    """
+    per = latest_per_key(snapshots.select(KEY, SNAPSHOT_TIME, *TIE_BREAK, OVERWRITTEN, TRACKED), [KEY, SNAPSHOT_TIME], TIE_BREAK)
+    by_key = Window.partitionBy(KEY).orderBy(SNAPSHOT_TIME)
+    change = (
+        F.when(F.row_number().over(by_key) == 1, F.lit("new"))
+        .when(~F.col(TRACKED).eqNullSafe(F.lag(TRACKED).over(by_key)), F.lit("repriced"))
+        .when(~F.col(OVERWRITTEN).eqNullSafe(F.lag(OVERWRITTEN).over(by_key)), F.lit("renamed"))
+        .otherwise(F.lit("unchanged"))
+    )
+    marked = per.select(SNAPSHOT_TIME, change.alias("change"))
+    counts = marked.groupBy(SNAPSHOT_TIME).agg(
+        *[F.count_if(F.col("change") == c).cast("bigint").alias(f"{c}_count") for c in ("new", "repriced", "renamed", "unchanged")]
+    )
+    # one row per snapshot time: a bounded, unpartitioned running sum
+    earlier = Window.orderBy(SNAPSHOT_TIME).rowsBetween(Window.unboundedPreceding, -1)
+    known_before = F.coalesce(F.sum("new_count").over(earlier), F.lit(0))
+    listed_again = F.col("repriced_count") + F.col("renamed_count") + F.col("unchanged_count")
+    return counts.select(
+        SNAPSHOT_TIME,
+        "new_count",
+        "repriced_count",
+        "renamed_count",
+        "unchanged_count",
+        (known_before - listed_again).cast("bigint").alias("missing_count"),
+    )
+
+
 # ---------------------------------------------------------------- queries over a data folder
 
 
@@ -131,6 +167,10 @@ def menu_versions_to_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions_to_open(read_input(spark, data_dir, "menu_snapshots"))
 
 
+def menu_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_summary(read_input(spark, data_dir, "menu_snapshots"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 
 MENU_LATEST_UPDATES_SQL = """
@@ -197,3 +237,25 @@ WITH s AS ({_LAST_SNAPSHOT_SQL}), c AS ({_EARLIER_CURRENT_SQL})
 SELECT s.menu_item_id, s.item_name, s.price FROM s
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.menu_item_id = s.menu_item_id AND c.price IS NOT DISTINCT FROM s.price)
 """
+
+MENU_CHANGE_SUMMARY_SQL = """
+WITH per AS (
+  SELECT menu_item_id, snapshot_at, item_name, price FROM menu_snapshots WHERE menu_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY menu_item_id, snapshot_at ORDER BY source_file DESC, line_no DESC) = 1),
+m AS (
+  SELECT snapshot_at,
+         CASE WHEN row_number() OVER w = 1 THEN 'new'
+              WHEN price IS DISTINCT FROM lag(price) OVER w THEN 'repriced'
+              WHEN item_name IS DISTINCT FROM lag(item_name) OVER w THEN 'renamed'
+              ELSE 'unchanged' END AS change
+  FROM per WINDOW w AS (PARTITION BY menu_item_id ORDER BY snapshot_at)),
+c AS (
+  SELECT snapshot_at, count_if(change = 'new') AS new_count, count_if(change = 'repriced') AS repriced_count,
+         count_if(change = 'renamed') AS renamed_count, count_if(change = 'unchanged') AS unchanged_count
+  FROM m GROUP BY snapshot_at)
+SELECT snapshot_at, CAST(new_count AS BIGINT) AS new_count, CAST(repriced_count AS BIGINT) AS repriced_count,
+       CAST(renamed_count AS BIGINT) AS renamed_count, CAST(unchanged_count AS BIGINT) AS unchanged_count,
+       CAST(coalesce(sum(new_count) OVER (ORDER BY snapshot_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+            - (repriced_count + renamed_count + unchanged_count) AS BIGINT) AS missing_count
+FROM c
+"""
