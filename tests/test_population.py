@@ -66,3 +66,8 @@ def test_largest_with_totals(spark, folder, duck):
 )
 def test_reports_match_duckdb(gold, duck, build, sql):
     assert_same_bag(build(gold), duck, sql)
+
+
+def test_population_history_matches_duckdb(spark, folder, duck):
+    assert_same_bag(pop.population_history_by_continent(spark, folder), duck, pop.POPULATION_HISTORY_BY_CONTINENT_SQL)
+

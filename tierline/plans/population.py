@@ -10,6 +10,7 @@ further join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions import first_element_field, trim_strings
@@ -206,6 +207,33 @@ def largest_with_totals(gold: DataFrame, k: int = 10) -> DataFrame:
     return top_k(picked, order, k).drop("capital", "region")
 
 
+# Census years carried by the population CSV, newest first.
+CENSUS_YEARS = [2022, 2020, 2015, 2010, 2000, 1990, 1980, 1970]
+
+
+def population_by_year(bronze: DataFrame) -> DataFrame:
+    """Per Continent and census year: total population and number of reporting territories.
+
+    Rows are cleaned as for silver: spaces trimmed, rows with a NULL code or
+    name dropped, and repeats of (code, name, continent, yearly figures)
+    dropped. The year columns are then unpivoted into rows, so the aggregate
+    is one ``groupBy`` over (Continent, year).
+    """
+    present = drop_null_keys(bronze, ["CCA3", "Country_Territory"])
+    cleaned = trim_strings(present.select("CCA3", "Country_Territory", "Continent", *[f"Population_{y}" for y in CENSUS_YEARS])).dropDuplicates()
+    long = cleaned.unpivot(["Continent"], [f"Population_{y}" for y in CENSUS_YEARS], "census", "population")
+    year = F.substring(F.col("census"), len("Population_") + 1, 4).cast("int")
+    return long.groupBy("Continent", year.alias("year")).agg(
+        F.sum("population").cast("bigint").alias("total_population"),
+        F.count("population").cast("bigint").alias("reporting_territories"),
+    )
+
+
+def population_history_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population per continent for every census year of the landed rows."""
+    return population_by_year(population_bronze_from_rows(read_input(spark, data_dir, "population_rows")))
+
+
 # ---------------------------------------------------------------- whole job
 
 
@@ -321,3 +349,18 @@ ORDER BY population_2022 DESC NULLS LAST, country ASC NULLS FIRST, CCA3 ASC NULL
          capital ASC NULLS FIRST, region ASC NULLS FIRST
 LIMIT 10
 """
+
+POPULATION_HISTORY_BY_CONTINENT_SQL = """
+WITH c AS (
+  SELECT DISTINCT trim(cca3, ' ') AS cca3, trim(country_territory, ' ') AS country, trim(continent, ' ') AS Continent,
+         population_2022, population_2020, population_2015, population_2010, population_2000, population_1990,
+         population_1980, population_1970
+  FROM population_rows WHERE cca3 IS NOT NULL AND country_territory IS NOT NULL),
+l AS (
+  SELECT Continent, CAST(substr(census, 12, 4) AS INTEGER) AS year, population
+  FROM c UNPIVOT INCLUDE NULLS (population FOR census IN (population_2022, population_2020, population_2015,
+        population_2010, population_2000, population_1990, population_1980, population_1970)))
+SELECT Continent, year, CAST(sum(population) AS BIGINT) AS total_population,
+       CAST(count(population) AS BIGINT) AS reporting_territories
+FROM l GROUP BY Continent, year
+"""
