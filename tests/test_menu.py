@@ -129,3 +129,11 @@ def test_change_summary_last_row_equals_classification(spark, folder):
     classes = {r.change_type: r["count"] for r in menu.menu_change_classification(spark, folder).groupBy("change_type").count().collect()}
     for change in ("new", "repriced", "renamed", "unchanged", "missing"):
         assert summary[f"{change}_count"] == classes.get(change, 0)
+
+
+def test_refresh_with_empty_history_or_empty_snapshot(spark):
+    updates_schema = "menu_item_id bigint, item_name string, price double"
+    empty_updates = spark.createDataFrame([], updates_schema)
+    assert h.apply_scd(empty_history(spark), empty_updates, T0).count() == 0
+    hist = h.apply_scd(empty_history(spark), spark.createDataFrame([(1, "a", 1.0)], updates_schema), T0).checkpoint(eager=True)
+    assert rows_of_spark(h.apply_scd(hist, empty_updates, T1)) == rows_of_spark(hist)  # nothing is deleted
