@@ -5,7 +5,9 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,7 +199,11 @@ def test_sample_returns_all_rows_when_asking_for_more(spark):
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_plans_push_filters_and_use_no_python(spark, tmp_path):
