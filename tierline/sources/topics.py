@@ -62,7 +62,11 @@ def publish_events(
 
 
 def next_offset(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    """One past the highest offset stored in a topic folder; 0 for a new topic."""
+    """One past the highest offset stored in a topic folder; 0 for a new topic.
+
+    This reads the offset column of the whole folder, which suits the offline
+    stand-in for a topic; with ``format="kafka"`` the broker assigns offsets.
+    """
     try:
         top = spark.read.format(fmt).schema(ENVELOPE_SCHEMA).load(path).agg(F.max("offset")).first()[0]
     except AnalysisException:
