@@ -35,6 +35,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
+        # one machine: list files in the driver instead of launching a listing job
+        # (a stream's micro-batch names each of its files)
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
