@@ -47,6 +47,19 @@ def _row(names: Sequence[str], values: Sequence[Column]) -> Column:
     return F.struct(*[v.alias(n) for n, v in zip(names, values)])
 
 
+def _open_versions(rows: DataFrame, when: Column, key: str, overwritten: str, tracked: str) -> DataFrame:
+    """New current versions of ``rows``, valid and processed from ``when``."""
+    return rows.select(
+        key,
+        overwritten,
+        tracked,
+        when.alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        when.alias("_processed_timestamp"),
+    )
+
+
 def classify_changes(current: DataFrame, source: DataFrame, key: str, tracked: str, overwritten: str) -> DataFrame:
     """Match source rows to current rows by key: new, missing, repriced, renamed or unchanged.
 
@@ -118,7 +131,9 @@ def apply_scd(
     return j.select(F.inline(rows)).unionByName(closed)
 
 
-def scd2_close_and_insert(history: DataFrame, updates: DataFrame, at, key="menu_item_id", tracked="price", overwritten="item_name") -> DataFrame:
+def scd2_close_and_insert(
+    history: DataFrame, updates: DataFrame, at, key="menu_item_id", tracked="price", overwritten="item_name"
+) -> DataFrame:
     """First step of a refresh: close current rows whose tracked value changed and insert unseen keys."""
     names = history_columns(key, overwritten, tracked)
     when = _ts(at)
@@ -137,18 +152,19 @@ def scd2_close_and_insert(history: DataFrame, updates: DataFrame, at, key="menu_
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         "_processed_timestamp",
     )
-    unseen = src.join(current.select(key), key, "left_anti")
-    inserted = unseen.select(key, overwritten, tracked, when.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"), when.alias("_processed_timestamp"))
+    inserted = _open_versions(src.join(current.select(key), key, "left_anti"), when, key, overwritten, tracked)
     closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False))).select(*names)
     return updated.unionByName(inserted).unionByName(closed)
 
 
-def scd2_open_versions(history: DataFrame, updates: DataFrame, at, key="menu_item_id", tracked="price", overwritten="item_name") -> DataFrame:
+def scd2_open_versions(
+    history: DataFrame, updates: DataFrame, at, key="menu_item_id", tracked="price", overwritten="item_name"
+) -> DataFrame:
     """Second step: open a current version for each update lacking a current row at its tracked value."""
     when = _ts(at)
     src = updates.dropna(subset=[key]).select(key, overwritten, tracked)
     missing = anti_join_current(src, history.filter(F.col("is_current")), [key], [tracked])
-    opened = missing.select(key, overwritten, tracked, when.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"), when.alias("_processed_timestamp"))
+    opened = _open_versions(missing, when, key, overwritten, tracked)
     return history.select(*history_columns(key, overwritten, tracked)).unionByName(opened)
 
 
