@@ -163,7 +163,12 @@ def export_sharded_csv(rows: DataFrame, root: str) -> DataFrame:
     Returns one row per written file with its line count.
     """
     line = F.to_csv(
-        F.struct(*[F.col(c).cast("string") for c in ORDER_COLUMNS], F.col("batch_id").cast("string"), "source_file", landing_text(F.col("created_at"))),
+        F.struct(
+            *[F.col(c).cast("string") for c in ORDER_COLUMNS],
+            F.col("batch_id").cast("string"),
+            "source_file",
+            landing_text(F.col("created_at")),
+        ),
         {"nullValue": ""},
     )
     arrival = (F.unix_seconds(F.col("created_at")) + F.col("batch_id")).alias("_arrival")
@@ -229,7 +234,13 @@ def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFr
 
 def order_batch_reload(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reload scenario: twenty drawn lines with ids + 100000, written as the next batch."""
-    batch = scenario_batch(read_input(spark, data_dir, "order_details"), read_input(spark, data_dir, "landing_files"), RELOAD_ROWS, RELOAD_OFFSET, seed).persist()
+    batch = scenario_batch(
+        read_input(spark, data_dir, "order_details"),
+        read_input(spark, data_dir, "landing_files"),
+        RELOAD_ROWS,
+        RELOAD_OFFSET,
+        seed,
+    ).persist()
     write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_reload").collect()
     return batch
 
