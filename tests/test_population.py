@@ -71,3 +71,21 @@ def test_reports_match_duckdb(gold, duck, build, sql):
 def test_population_history_matches_duckdb(spark, folder, duck):
     assert_same_bag(pop.population_history_by_continent(spark, folder), duck, pop.POPULATION_HISTORY_BY_CONTINENT_SQL)
 
+
+
+def test_precomputed_options_equal_single_filter_reports(gold):
+    options = [r.Continent for r in rep.report_continent_filter_options(gold).collect()]
+    kpis = {r.continent_filter: r for r in rep.report_kpis_by_continent(gold).collect()}
+    tops = rep.report_top10_by_continent(gold).collect()
+    assert set(kpis) == set(options)
+    for option in set(options):
+        single = rep.report_kpis(gold, option).first()
+        assert _same_kpis(kpis[option], single)
+        want = sorted(tuple(r) for r in rep.report_top10_countries(gold, option).collect())
+        got = sorted(tuple(r)[1:] for r in tops if r.continent_filter == option)
+        assert got == want
+
+
+def _same_kpis(precomputed, single):
+    a, b = tuple(precomputed)[1:], tuple(single)
+    return all((x == y) or (isinstance(x, float) and abs(x - y) < 1e-9 * max(1.0, abs(y))) for x, y in zip(a, b))
