@@ -81,8 +81,8 @@ def test_precomputed_options_equal_single_filter_reports(gold):
     for option in set(options):
         single = rep.report_kpis(gold, option).first()
         assert _same_kpis(kpis[option], single)
-        want = sorted(tuple(r) for r in rep.report_top10_countries(gold, option).collect())
-        got = sorted(tuple(r)[1:] for r in tops if r.continent_filter == option)
+        want = sorted((tuple(r) for r in rep.report_top10_countries(gold, option).collect()), key=repr)
+        got = sorted((tuple(r)[1:] for r in tops if r.continent_filter == option), key=repr)
         assert got == want
 
 
