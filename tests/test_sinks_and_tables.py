@@ -99,3 +99,14 @@ def test_broadcast_only_within_measured_limits(spark):
     _, by_rows = broadcast_if_small(small, max_rows=50)
     _, by_bytes = broadcast_if_small(small, max_bytes=1000)
     assert not by_rows and not by_bytes
+
+
+def test_command_line_runner_writes_the_result(spark, tmp_path):
+    from support import data_dir
+
+    from tierline.__main__ import main
+
+    out = str(tmp_path / "kpis")
+    assert main(["reports.report_kpis_query", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert main(["only-two", "args"]) == 2
