@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tierline.llm.components import connected_components
 from tierline.llm.scratch import Scratch
 from tierline.llm.words import Words, hash_words, in_slices, mix, odd_numbers, shingle_hashes
-from tierline.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 64
@@ -128,13 +127,12 @@ def near_duplicates(
     in_band = first.select("doc_id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = scratch.keep(in_band.join(shared.select("band", "centre"), "band"))
-    involved, _ = broadcast_if_small(members.select("doc_id").distinct())
+    involved = scratch.keep_small(members.select("doc_id").distinct())
     sets = scratch.keep(
         docs.select("doc_id", "text")
         .join(involved, "doc_id", "left_semi")
         .mapInArrow(functools.partial(_full_sets, k=shingle_words), "doc_id long, shingles array<long>")
     )
-    involved.unpersist()
 
     # First each document against the centre that it shares most bands with: this joins up
     # nearly all of a group of copies at one comparison each.

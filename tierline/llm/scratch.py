@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.session import new_run_dir
 
@@ -22,5 +23,13 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         self._tables += 1
         path = f"{self._folder}/{self._tables:03d}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
+
+    def keep_small(self, df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+        """Keep a table of a few fixed-width columns, marked for broadcast while it has few rows.
+
+        Past ``max_rows`` it is left to a shuffle join.
+        """
+        table = self.keep(df)
+        return F.broadcast(table) if table.count() <= max_rows else table

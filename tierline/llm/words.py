@@ -56,10 +56,15 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Word hashes of several texts; ``bounds[i]:bounds[i + 1]`` are those of text i."""
+    """Word hashes of several texts; ``bounds[i]:bounds[i + 1]`` are those of text i.
+
+    ``prefixes`` has a row for each word: the hashes of its first bytes, for
+    every length asked for.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    prefixes: np.ndarray
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -80,7 +85,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4
             start = stop
 
 
-def hash_words(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
+def hash_words(texts: pa.Array, inside: np.ndarray = SPACED, prefix_bytes: tuple[int, ...] = ()) -> Words:
     """Hash the words of every text; a NULL text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -99,6 +104,7 @@ def hash_words(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
 
     up, down = _powers()
     hashes, i = np.empty(len(starts), np.uint64), 0
+    prefixes = np.zeros((len(starts), len(prefix_bytes)), np.uint64)
     while i < len(starts):
         a = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, a + _SEGMENT, "right")))
@@ -110,8 +116,10 @@ def hash_words(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
             np.cumsum(_CODES[data[a:b]] * up[: b - a], out=sums[1:])
             at = starts[i:j] - a
             hashes[i:j] = (sums[ends[i:j] - a] - sums[at]) * down[at]
+            for k, length in enumerate(prefix_bytes):
+                prefixes[i:j, k] = (sums[np.minimum(ends[i:j] - a, at + length)] - sums[at]) * down[at]
         i = j
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return Words(mix(hashes), np.searchsorted(starts, offsets), mix(prefixes))
 
 
 def shingle_hashes(words: Words, k: int) -> np.ndarray:
