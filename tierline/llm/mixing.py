@@ -118,6 +118,17 @@ def mix_sources(
     )
 
 
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as often as ``mix_sources`` decided.
+
+    Rows that repeat an id share its copies evenly, rounded up.
+    """
+    share = F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies")
+    copies = Scratch(docs.sparkSession, "mixing").keep_small(mix.groupBy(F.col("doc_id").alias("_id")).agg(share).where("_copies > 0"))
+    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies["_id"]))
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
 def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all ``documents``: sources weigh 3, 1 and 2 in turn and share 150% of all words."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).select(

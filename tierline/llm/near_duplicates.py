@@ -154,6 +154,12 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps: one document of each group."""
+    dropped = Scratch(docs.sparkSession, "near-duplicates").keep_small(groups.where("NOT kept").select("doc_id").distinct())
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def _across_components(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs ``a`` > ``b`` of documents that share a band but, so far, no component."""
     labelled = members.join(labels, members.doc_id == labels.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))

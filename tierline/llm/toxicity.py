@@ -173,6 +173,21 @@ class TextClassifier:
         self.embeddings[~common] = 0  # words of hardly any example say nothing
 
 
+@dataclass
+class ToxicityDetector:
+    """A classifier, if there were labels to train it, and the threshold of each language."""
+
+    classifier: TextClassifier | None
+    thresholds: np.ndarray
+
+    def scores(self, batch: pa.RecordBatch) -> np.ndarray:
+        if self.classifier is None:
+            return np.zeros(batch.num_rows)
+        texts = _text_rows(batch)
+        shifted = self.classifier.logits(texts).astype(np.float64) - self.thresholds[[language_of(t) for t in texts]]
+        return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
+
+
 def _text_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
     words = hash_words(pc.utf8_lower(batch.column("text")), LETTERS, PREFIX_BYTES)
     rows = _buckets(words)
@@ -182,7 +197,7 @@ def _text_rows(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         rows = [t.tobytes() for t in _text_rows(batch)]
-        yield pa.record_batch([batch.column("toxic"), pa.array(rows, pa.binary())], names=["toxic", "words"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.binary())], names=["doc_id", "toxic", "words"])
 
 
 def _labelled_logits(batches: Iterator[pa.RecordBatch], model: TextClassifier) -> Iterator[pa.RecordBatch]:
@@ -193,16 +208,14 @@ def _labelled_logits(batches: Iterator[pa.RecordBatch], model: TextClassifier) -
         yield pa.record_batch([batch.column("toxic"), pa.array(languages), pa.array(bins)], names=["toxic", "language", "bin"])
 
 
-def _scores(batches: Iterator[pa.RecordBatch], model: TextClassifier | None, thresholds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], detector: ToxicityDetector) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
-        if model is None:
-            scores = np.zeros(batch.num_rows)
-        else:
-            texts = _text_rows(batch)
-            shifted = model.logits(texts).astype(np.float64) - thresholds[[language_of(t) for t in texts]]
-            scores = 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
-        keep = [batch.column(i) for i in range(batch.num_columns)]
-        yield pa.record_batch([*keep, pa.array(scores)], names=[*batch.schema.names, "score"])
+        yield pa.record_batch([batch.column("doc_id"), pa.array(detector.scores(batch))], names=["doc_id", "score"])
+
+
+def _not_toxic(batches: Iterator[pa.RecordBatch], detector: ToxicityDetector) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text"):
+        yield batch.filter(pa.array(detector.scores(batch) < 0.5))
 
 
 def best_thresholds(counts: list, languages: int) -> np.ndarray:
@@ -232,8 +245,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, epochs: int = 8, seed: int = 1) -> DataFrame:
-    """Add ``score`` (0 to 1, at least 0.5 for toxic documents) to ``doc_id`` and ``text``.
+def train_detector(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, epochs: int = 8, seed: int = 1) -> ToxicityDetector:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) that have a label.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values and rows with
     a NULL are passed over; of several labels of a document the larger counts).
@@ -241,43 +254,53 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
     half of them toxic if there are enough, chosen by a hash of their id; each
     has at most 200,000 characters. The thresholds come from all other labelled
     documents, at least a fifth; if fewer than 50 of those are toxic, from all
-    labelled documents. Held-out documents take part in neither.
-
-    Only the text is scored. A NULL or empty text gets the score of a text
-    without words. If there are no labels of both kinds, every score is 0.
+    labelled documents. Held-out documents take part in neither. Without labels
+    of both kinds there is no classifier, and every document scores 0.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~held_out(F.col("doc_id")))
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = scratch.keep_small(known)
+    known = scratch.keep_small(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     texts = docs.select("doc_id", "text")
 
     order = F.xxhash64("doc_id")
     fitting = known.where(F.pmod(order, F.lit(5)) > 0)
     chosen = [fitting.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(max_examples // 2) for k in (0, 1)]
     chosen = F.broadcast(scratch.keep(chosen[0].union(chosen[1])))
-    sample = texts.where(F.length("text") <= 200_000).join(chosen, "doc_id").orderBy(order, "doc_id").limit(max_examples)
-    sample = sample.select("toxic", "text").mapInArrow(_examples, "toxic int, words binary").collect()
-    y = np.array([r.toxic for r in sample], np.float32)
+    sample = texts.where(F.length("text") <= 200_000).join(chosen, "doc_id").select("doc_id", "toxic", "text")
+    examples = sample.mapInArrow(_examples, "doc_id long, toxic int, words binary").orderBy(order, "doc_id").limit(max_examples).collect()
+    y = np.array([r.toxic for r in examples], np.float32)
     if not 0 < y.sum() < len(y):
-        model, thresholds = None, np.zeros(len(FUNCTION_WORDS) + 1)
-    else:
-        model = TextClassifier.untrained(seed)
-        model.train([np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for r in sample], y, epochs, seed)
-        labelled = texts.join(known, "doc_id").join(chosen.select("doc_id", F.lit(1).alias("fitted")), "doc_id", "left")
-        labelled = labelled.select(F.when(F.col("fitted") == 1, F.col("toxic") + 2).otherwise(F.col("toxic")).alias("toxic"), "text")
-        logits = labelled.mapInArrow(functools.partial(_labelled_logits, model=model), "toxic int, language int, bin int")
-        counts = logits.groupBy("toxic", "language", "bin").count().collect()
-        unseen = [c for c in counts if c[0] < 2]
-        if sum(c[3] for c in unseen if c[0] == 1) < 50:
-            unseen = [(c[0] % 2, *c[1:]) for c in counts]
-        thresholds = best_thresholds(unseen, len(FUNCTION_WORDS) + 1)
-    return texts.mapInArrow(functools.partial(_scores, model=model, thresholds=thresholds), "doc_id long, text string, score double")
+        return ToxicityDetector(None, np.zeros(len(FUNCTION_WORDS) + 1))
+    model = TextClassifier.untrained(seed)
+    model.train([np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for r in examples], y, epochs, seed)
+
+    labelled = texts.join(known, "doc_id").join(chosen.select("doc_id", F.lit(2).alias("fitted")), "doc_id", "left")
+    labelled = labelled.select((F.col("toxic") + F.coalesce("fitted", F.lit(0))).alias("toxic"), "text")
+    logits = labelled.mapInArrow(functools.partial(_labelled_logits, model=model), "toxic int, language int, bin int")
+    counts = logits.groupBy("toxic", "language", "bin").count().collect()
+    unseen = [c for c in counts if c[0] < 2]
+    if sum(c[3] for c in unseen if c[0] == 1) < 50:
+        unseen = [(c[0] % 2, *c[1:]) for c in counts]
+    return ToxicityDetector(model, best_thresholds(unseen, len(FUNCTION_WORDS) + 1))
+
+
+def score_toxicity(docs: DataFrame, detector: ToxicityDetector) -> DataFrame:
+    """``doc_id`` and ``score`` of every document: 0 to 1, at least 0.5 for toxic ones.
+
+    Only the text is scored. A NULL or empty text gets the score of a text
+    without words.
+    """
+    return docs.select("doc_id", "text").mapInArrow(functools.partial(_scored, detector=detector), "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, detector: ToxicityDetector) -> DataFrame:
+    """The rows, with all columns, whose text is not toxic."""
+    return docs.mapInArrow(functools.partial(_not_toxic, detector=detector), docs.schema)
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the ``labels`` table."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
-    return score_toxicity(docs, labels).select(
+    return score_toxicity(docs, train_detector(docs, labels)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
