@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 64
 BAND_VALUES = 4
 _CHUNK = 2048
+_BLOCK_DOCUMENTS = 1500
 
 
 def shingle_sets(words: Words, k: int) -> Iterator[np.ndarray]:
@@ -138,13 +140,12 @@ def near_duplicates(
     # nearly all of a group of copies at one comparison each.
     votes = members.where("doc_id <> centre").groupBy("doc_id", "centre").agg(F.count(F.lit(1)).alias("n"))
     best = votes.groupBy("doc_id").agg(F.max(F.struct("n", (-F.col("centre")).alias("c"))).alias("best"))
-    tried = scratch.keep(best.select(F.col("doc_id").alias("a"), (-F.col("best.c")).alias("b")))
+    tried = best.select(F.col("doc_id").alias("a"), (-F.col("best.c")).alias("b"))
     links = links.union(scratch.keep(_confirmed(tried, sets, similarity)))
     labels = connected_components(links, scratch)
 
-    # Then what still shares a band across components.
-    rest = _across_components(members, labels, scratch).join(tried, ["a", "b"], "left_anti")
-    more = scratch.keep(_confirmed(rest, sets, similarity))
+    # Then all that still share a band across components.
+    more = scratch.keep(_links_across(members, labels, sets, similarity, scratch))
     if not more.isEmpty():
         labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), scratch)
 
@@ -160,14 +161,63 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
-def _across_components(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs ``a`` > ``b`` of documents that share a band but, so far, no component."""
+def _links_across(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Links ``a``, ``b`` between components, at least one for each two that documents sharing a band connect.
+
+    Many documents can share a band only because they hold the same passage. Most
+    of those drop out first: a document with too many shingles that no other
+    open document has cannot be similar enough to any. The rest are compared
+    in clusters, large ones in blocks, by the shingles they have in common.
+    """
     labelled = members.join(labels, members.doc_id == labels.node, "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_members = scratch.keep(labelled.join(mixed.select("band"), "band"))
-    other = open_members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = open_members.join(other, "band").where("doc_id > b AND component <> other")
-    return pairs.select(F.col("doc_id").alias("a"), "b").distinct()
+    open_ids = scratch.keep_small(open_members.select("doc_id", "component").distinct())
+    open_sets = sets.join(open_ids, "doc_id")
+
+    owners = open_sets.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    alone = owners.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    able = F.size("shingles") - F.coalesce("alone", F.lit(0)) >= F.size("shingles") * F.lit(similarity)
+    able_sets = scratch.keep(open_sets.join(alone, "doc_id", "left").where(able).select("doc_id", "component", "shingles"))
+
+    near = open_members.select("band", "doc_id").join(scratch.keep_small(able_sets.select("doc_id").distinct()), "doc_id")
+    centres = near.groupBy("band").agg(F.min("doc_id").alias("b")).join(near, "band").select(F.col("doc_id").alias("a"), "b")
+    clusters = connected_components(centres, scratch).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / _BLOCK_DOCUMENTS).cast("int").alias("blocks")).join(clusters, "cluster")
+    placed = able_sets.join(sizes, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    compare = functools.partial(_linked_components, similarity=similarity)
+    return cells.select("cluster", "low", "high", "doc_id", "component", "shingles").groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _linked_components(documents: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Similar documents of different components, one pair for any two components at most.
+
+    Similar sets share one of their rarest shingles, so only documents that do
+    are compared in full.
+    """
+    ids, sets = documents["doc_id"].to_numpy(), list(documents["shingles"])
+    component = np.unique(documents["component"].to_numpy(), return_inverse=True)[1]
+    links = []
+    if component.any():
+        sizes = np.array([len(s) for s in sets])
+        codes, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+        holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+        ends = np.cumsum(spread)
+        own = np.split(codes, np.cumsum(sizes)[:-1])
+        for i in np.flatnonzero(component != np.bincount(component).argmax()):
+            rare = own[i][np.argsort(spread[own[i]], kind="stable")][: sizes[i] - math.ceil(similarity * sizes[i] - 1e-9) + 1]
+            rare = rare[spread[rare] > 1]
+            near = np.unique(np.concatenate([holders[ends[c] - spread[c] : ends[c]] for c in rare])) if len(rare) else rare
+            near = near[component[near] != component[i]]
+            if len(near):
+                common = np.bincount(np.concatenate([holders[ends[c] - spread[c] : ends[c]] for c in own[i]]), minlength=len(sets))[near]
+                for j in near[common >= similarity * (sizes[near] + sizes[i] - common) - 1e-9]:
+                    if component[j] != component[i]:
+                        links.append((ids[i], ids[j]))
+                        component[component == component[j]] = component[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
