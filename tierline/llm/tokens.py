@@ -12,13 +12,18 @@ import os
 import re
 from collections.abc import Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts whose ids a task keeps; beyond that it starts anew, which bounds its memory.
-KEPT_PARTS = 600_000
+#: Parts whose ids a task keeps; beyond that those not seen for as many parts go, which bounds its memory.
+KEPT_PARTS = 500_000
 
+#: Full stops and commas after a letter or digit and before white space are a part of their own.
+_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
 #: A single space between two visible characters starts a part; so does a line feed there.
-_LEADING_SPACE = re.compile(r"(?:(?<=[^\s]) )?[^\s]+(?=[ \n][^\s]|\Z)|\n(?=[^\s])|.+?(?=(?<=[^\s])[ \n][^\s]|\Z)", re.DOTALL)
+_LEADING_SPACE = re.compile(
+    r"(?:(?<=[^\s]) )?(?:[^\W_]+(?=[.,][ \n][^\s])|[^\s]+(?=[ \n][^\s]|\Z))|\n(?=[^\s])|.+?(?=(?<=[^\s])[ \n][^\s]|\Z)", re.DOTALL
+)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,21 +50,27 @@ class Encoder:
         self._end = end_id.to_bytes(4, "little")
         self._split = _with_spaces if spaces_matter else _without_spaces
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         parts = [self._split(t or "") for t in texts]
         if len(self._known) > KEPT_PARTS:
-            self._known = {}
-        new = list({p for text in parts for p in text if p not in self._known})
+            self._known, self._older = {}, self._known
+        new = []
+        for part in {p for text in parts for p in text if p not in self._known}:
+            if part in self._older:
+                self._known[part] = self._older[part]
+            else:
+                new.append(part)
         for i in range(0, len(new), 10_000):
             some = new[i : i + 10_000]
             for part, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[part] = b"".join(t.to_bytes(4, "little") for t in found.ids)
+                self._known[part] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self._known.__getitem__, text)) + self._end for text in parts]
 
 
 def _without_spaces(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
 
 
 def _with_spaces(text: str) -> list[str]:
