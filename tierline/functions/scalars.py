@@ -59,7 +59,7 @@ def parse_json_fields(c: Column | str, schema: T.StructType | str) -> Column:
     A missing field, an explicit null or a value of the wrong type gives NULL in
     that field only, and unknown fields are ignored.
     """
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def iso_timestamp_utc(ts: Column | str) -> Column:

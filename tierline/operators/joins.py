@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierline.session import stored
+
 # Largest lookup side broadcast to every task: a row limit and an estimated size limit.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -40,17 +42,15 @@ def broadcast_if_small(
 ) -> tuple[DataFrame, bool]:
     """Return ``df`` marked for broadcast when its measured size is within both limits.
 
-    One aggregate over the side counts its rows and estimates its bytes; the
-    side is persisted meanwhile, so a broadcast join reuses the measured rows
-    instead of computing them again. Past either limit the side is released and
-    returned unmarked, for a shuffle join.
+    The side is stored first, so the join reuses the measured rows instead of
+    computing them again. Past either limit it is returned unmarked, for a
+    shuffle join.
     """
-    materialised = df.persist()
+    materialised = stored(df, "lookup")
     measured = materialised.agg(F.count(F.lit(1)).alias("n"), F.sum(estimated_row_bytes(materialised)).alias("b")).first()
     if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes:
         return F.broadcast(materialised), True
-    materialised.unpersist()
-    return df, False
+    return materialised, False
 
 
 def enrich_left(

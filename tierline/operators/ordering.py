@@ -1,11 +1,9 @@
 """Sorting, top-k and positions.
 
 Positions over a whole sorted frame are assigned without funnelling rows into
-one task: the frame is range-partitioned and sorted once and kept (persisted),
-and each partition adds the row count of the partitions before it to a local
-row index. Only one small count per partition is aggregated. A lost cached
-block is rebuilt from the same range partitioning, so it holds the same rows
-and the counts stay valid.
+one task: the frame is range-partitioned, sorted and stored once, and each
+partition adds the row count of the partitions before it to a local row index.
+Only one small count per partition is aggregated.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.session import stored
+
 
 def asc(c: str) -> Column:
     """Ascending, NULLs first (Spark's default)."""
@@ -40,11 +40,11 @@ def with_positions(df: DataFrame, order_by: Sequence[Column], name: str = "posit
     cols = df.columns
     # A unique last sort key lets the range partitioner split a long run of rows
     # that are equal on every ordering column, instead of sorting it in one task.
-    ordered = (
+    ordered = stored(
         df.withColumn("_tie", F.monotonically_increasing_id())
         .orderBy(*order_by, F.col("_tie"))
-        .select(*[F.col(f"`{c}`") for c in cols], F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .persist()
+        .select(*[F.col(f"`{c}`") for c in cols], F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")),
+        "positions",
     )
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

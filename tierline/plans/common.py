@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.session import checkpoint_root, new_database_name, new_run_dir
+from tierline.session import checkpoint_root, new_database_name, new_run_dir, stored
 from tierline.sources.tables import Lakehouse, ensure_database
 
 
@@ -20,4 +20,4 @@ def new_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
     return lake
 
 
-__all__ = ["read_input", "new_lakehouse", "new_run_dir"]
+__all__ = ["read_input", "new_lakehouse", "new_run_dir", "stored"]

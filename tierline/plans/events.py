@@ -19,8 +19,12 @@ RECORDED_FEED = "order_events"
 
 
 def recorded_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """Stream one topic of a data folder's recorded feed, from the earliest offset."""
-    return topic_stream_scan(spark, topic, path=data_dir, options={"pathGlobFilter": f"{RECORDED_FEED}.parquet"})
+    """Stream one topic of a data folder's recorded feed, from the earliest offset.
+
+    The path is a pattern, which a file stream reads whether the table is one
+    file or a folder of part files.
+    """
+    return topic_stream_scan(spark, topic, path=f"{data_dir.rstrip('/')}/{RECORDED_FEED}.parque[t]")
 
 
 def order_events_raw_ingest(spark: SparkSession, data_dir: str, topic: str = TOPIC_KEYED, trigger: str = AVAILABLE_NOW) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.plans.common import new_lakehouse, new_run_dir, read_input
+from tierline.plans.common import new_lakehouse, new_run_dir, read_input, stored
 from tierline.plans.orders import DEFAULT_PER_BATCH, export_sharded_csv, shard_export_rows
 from tierline.sources.tables import Lakehouse, register_external_table
 from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, micro_batch_audit
@@ -56,7 +56,7 @@ def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "order-files")
     landing = f"{run}/landing/orders"
-    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).persist()
+    rows = stored(shard_export_rows(read_input(spark, data_dir, "order_details")), "shards")
     export_sharded_csv(rows, landing).collect()
     lake = new_lakehouse(spark, "orders")
     ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)

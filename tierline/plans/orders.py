@@ -21,7 +21,7 @@ from tierline.operators.ordering import asc, desc, top_k
 from tierline.operators.relational import rekey_and_tag, spread_over_cores, stamp_provenance
 from tierline.operators.sampling import sample_exact
 from tierline.operators.windows import assign_shards
-from tierline.plans.common import new_run_dir, read_input
+from tierline.plans.common import new_run_dir, read_input, stored
 from tierline.plans.menu import latest_updates
 from tierline.sources.files import csv_scan_inferred, filesystem_of, write_named_text_files
 from tierline.sources.topics import publish_events
@@ -68,7 +68,7 @@ def lines_by_item_top(order_details: DataFrame, snapshots: DataFrame, k: int = 1
         .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"))
     )
     # kept, so the order lines are counted once for both uses below (at most k rows)
-    top = top_k(per_item, [desc("line_count"), asc("item_id")], k).persist()
+    top = stored(top_k(per_item, [desc("line_count"), asc("item_id")], k), "top-items")
     wanted = snapshots.join(F.broadcast(top.select(F.col("item_id").alias("menu_item_id"))), "menu_item_id", "left_semi")
     lookup = latest_updates(wanted)
     named = top.join(lookup, top["item_id"] == lookup["menu_item_id"], "left")
@@ -176,13 +176,21 @@ def export_sharded_csv(rows: DataFrame, root: str) -> DataFrame:
     return write_named_text_files(lines, root, "file_name", "line", ORDER_COLUMNS, header=EXPORT_HEADER, mtime_col="_arrival")
 
 
-def order_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shard_export(
+    spark: SparkSession,
+    data_dir: str,
+    shards: int = DEFAULT_SHARDS,
+    per_batch: int = DEFAULT_PER_BATCH,
+    source: str = DEFAULT_SOURCE,
+    at: datetime = DEFAULT_SEND_TIME,
+) -> DataFrame:
     """Shard the staged order details, write the CSV files and return the exported rows.
 
-    The rows are kept (persisted) so the files and the returned rows come from
+    A shard is one file and one task, so ``shards`` should grow with the data.
+    The rows are stored once, so the files and the returned rows come from
     one computation of the shard assignment.
     """
-    rows = shard_export_rows(read_input(spark, data_dir, "order_details")).persist()
+    rows = stored(shard_export_rows(read_input(spark, data_dir, "order_details"), shards, per_batch, source, at), "shards")
     export_sharded_csv(rows, new_run_dir(spark, "landing") + "/orders").collect()
     return rows
 
@@ -227,34 +235,40 @@ def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFr
     listing = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     folders = [(f"{info.base_name}/",) for info in listing if info.type == pafs.FileType.Directory]
     existing = spark.createDataFrame(folders, "file_path string")
-    numbered = batch.withColumn("batch_folder", batch_label(next_batch_number(existing))).persist()
+    numbered = stored(batch.withColumn("batch_folder", batch_label(next_batch_number(existing))), "batch")
     write_scenario_batch(numbered, root, file_stem).collect()
     return numbered
 
 
 def order_batch_reload(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reload scenario: twenty drawn lines with ids + 100000, written as the next batch."""
-    batch = scenario_batch(
-        read_input(spark, data_dir, "order_details"),
-        read_input(spark, data_dir, "landing_files"),
-        RELOAD_ROWS,
-        RELOAD_OFFSET,
-        seed,
-    ).persist()
+    batch = stored(
+        scenario_batch(
+            read_input(spark, data_dir, "order_details"),
+            read_input(spark, data_dir, "landing_files"),
+            RELOAD_ROWS,
+            RELOAD_OFFSET,
+            seed,
+        ),
+        "batch",
+    )
     write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_reload").collect()
     return batch
 
 
 def order_batch_schema_change(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Schema-change scenario: ten drawn lines, ids + 200000 and a discount code column."""
-    batch = scenario_batch(
-        read_input(spark, data_dir, "order_details"),
-        read_input(spark, data_dir, "landing_files"),
-        SCHEMA_CHANGE_ROWS,
-        SCHEMA_CHANGE_OFFSET,
-        seed,
-        SCHEMA_CHANGE_CODE,
-    ).persist()
+    batch = stored(
+        scenario_batch(
+            read_input(spark, data_dir, "order_details"),
+            read_input(spark, data_dir, "landing_files"),
+            SCHEMA_CHANGE_ROWS,
+            SCHEMA_CHANGE_OFFSET,
+            seed,
+            SCHEMA_CHANGE_CODE,
+        ),
+        "batch",
+    )
     write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_schema_change").collect()
     return batch
 

@@ -18,7 +18,7 @@ from tierline.operators.aggregates import group_totals, row_counts
 from tierline.operators.joins import attach_group_totals, enrich_left
 from tierline.operators.ordering import asc, desc, top_k
 from tierline.operators.relational import drop_null_keys, rename_columns
-from tierline.plans.common import new_lakehouse, read_input
+from tierline.plans.common import new_lakehouse, read_input, stored
 from tierline.sources.files import csv_scan_declared, json_records_scan
 from tierline.sources.tables import Lakehouse, overwrite_replace_schema, overwrite_table
 
@@ -221,11 +221,11 @@ def population_by_year(bronze: DataFrame) -> DataFrame:
     """
     present = drop_null_keys(bronze, ["CCA3", "Country_Territory"])
     cleaned = trim_strings(present.select("CCA3", "Country_Territory", "Continent", *[f"Population_{y}" for y in CENSUS_YEARS])).dropDuplicates()
-    long = cleaned.unpivot(["Continent"], [f"Population_{y}" for y in CENSUS_YEARS], "census", "population")
+    long = cleaned.unpivot(["CCA3", "Continent"], [f"Population_{y}" for y in CENSUS_YEARS], "census", "population")
     year = F.substring(F.col("census"), len("Population_") + 1, 4).cast("int")
     return long.groupBy("Continent", year.alias("year")).agg(
         F.sum("population").cast("bigint").alias("total_population"),
-        F.count("population").cast("bigint").alias("reporting_territories"),
+        F.count_distinct(F.when(F.col("population").isNotNull(), F.col("CCA3"))).cast("bigint").alias("reporting_territories"),
     )
 
 
@@ -270,10 +270,10 @@ def silver_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold built from the typed input tables of a data folder.
 
-    Silver feeds both the totals and the detail rows, so it is kept
-    (persisted) rather than cleaned and joined twice.
+    Silver feeds both the totals and the detail rows, so it is stored
+    rather than cleaned and joined twice.
     """
-    return gold_population(silver_from_tables(spark, data_dir).persist())
+    return gold_population(stored(silver_from_tables(spark, data_dir), "silver"))
 
 
 def population_silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,10 +357,10 @@ WITH c AS (
          population_1980, population_1970
   FROM population_rows WHERE cca3 IS NOT NULL AND country_territory IS NOT NULL),
 l AS (
-  SELECT Continent, CAST(substr(census, 12, 4) AS INTEGER) AS year, population
+  SELECT cca3, Continent, CAST(substr(census, 12, 4) AS INTEGER) AS year, population
   FROM c UNPIVOT INCLUDE NULLS (population FOR census IN (population_2022, population_2020, population_2015,
         population_2010, population_2000, population_1990, population_1980, population_1970)))
 SELECT Continent, year, CAST(sum(population) AS BIGINT) AS total_population,
-       CAST(count(population) AS BIGINT) AS reporting_territories
+       CAST(count(DISTINCT cca3) FILTER (population IS NOT NULL) AS BIGINT) AS reporting_territories
 FROM l GROUP BY Continent, year
 """

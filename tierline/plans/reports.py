@@ -107,20 +107,14 @@ def _option_rows(gold: DataFrame) -> Column:
 
 
 def report_kpis_by_continent(gold: DataFrame) -> DataFrame:
-    """Headline figures for ``All`` and for every known continent, from one scan.
+    """Headline figures for ``All`` and for every known continent.
 
-    A rollup over Continent yields the per-continent rows and the grand total
-    (the ``All`` option) together.
+    ``All`` has its row even if there are no countries.
     """
-    exprs = kpi_exprs()
-    rolled = gold.rollup("Continent").agg(
-        *[e.alias(f"_{n}") for n, e in exprs.items()], F.grouping("Continent").alias("_total")
-    )
-    picked = rolled.filter((F.col("_total") == 1) | _option_rows(rolled))
-    return picked.select(
-        F.when(F.col("_total") == 1, F.lit(ALL)).otherwise(F.col("Continent")).alias("continent_filter"),
-        *[F.col(f"_{n}").alias(n) for n in exprs],
-    )
+    figures = [e.alias(f"_{n}") for n, e in kpi_exprs().items()]
+    overall = gold.agg(*figures).select(F.lit(ALL).alias("continent_filter"), "*")
+    per = gold.filter(_option_rows(gold)).groupBy(F.col("Continent").alias("continent_filter")).agg(*figures)
+    return overall.unionByName(per).select("continent_filter", *[F.col(f"_{n}").alias(n) for n in kpi_exprs()])
 
 
 def report_top10_by_continent(gold: DataFrame, k: int = 10) -> DataFrame:
@@ -149,36 +143,36 @@ def report_filter_facet_counts(gold: DataFrame, predicate: Column | None = None)
 # ---------------------------------------------------------------- queries over a data folder
 
 
-def report_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_kpis(gold_from_tables(spark, data_dir))
+def report_kpis_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_kpis(gold_from_tables(spark, data_dir), continent_filter)
 
 
-def report_country_detail_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_country_detail(gold_from_tables(spark, data_dir))
+def report_country_detail_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_country_detail(gold_from_tables(spark, data_dir), continent_filter)
 
 
-def report_by_continent_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_by_continent(gold_from_tables(spark, data_dir))
+def report_by_continent_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_by_continent(gold_from_tables(spark, data_dir), continent_filter)
 
 
-def report_top10_countries_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_top10_countries(gold_from_tables(spark, data_dir))
+def report_top10_countries_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_top10_countries(gold_from_tables(spark, data_dir), continent_filter)
 
 
 def report_continent_filter_options_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_continent_filter_options(gold_from_tables(spark, data_dir))
 
 
-def report_population_by_country_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_population_by_country(gold_from_tables(spark, data_dir))
+def report_population_by_country_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_population_by_country(gold_from_tables(spark, data_dir), continent_filter)
 
 
-def report_countries_by_continent_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_countries_by_continent(gold_from_tables(spark, data_dir))
+def report_countries_by_continent_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_countries_by_continent(gold_from_tables(spark, data_dir), continent_filter)
 
 
-def report_population_by_continent_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_population_by_continent(gold_from_tables(spark, data_dir))
+def report_population_by_continent_query(spark: SparkSession, data_dir: str, continent_filter: str = ALL) -> DataFrame:
+    return report_population_by_continent(gold_from_tables(spark, data_dir), continent_filter)
 
 
 # Search term used when the report runs without one: a common letter pair, so
@@ -186,8 +180,8 @@ def report_population_by_continent_query(spark: SparkSession, data_dir: str) ->
 DEFAULT_SEARCH_TERM = "an"
 
 
-def report_country_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_country_search(gold_from_tables(spark, data_dir), DEFAULT_SEARCH_TERM)
+def report_country_search_query(spark: SparkSession, data_dir: str, term: str = DEFAULT_SEARCH_TERM, continent_filter: str = ALL) -> DataFrame:
+    return report_country_search(gold_from_tables(spark, data_dir), term, continent_filter)
 
 
 def report_filter_facet_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; all are standard Spark options.
 # Persisted intermediate frames (silver for gold, sorted rows for positions) are
@@ -73,6 +73,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str = "stored") -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
+
+    Used where a result feeds several steps. Unlike a persisted frame it is
+    never matched to a later query on the same paths, so a new call sees new input.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_database_name(label: str) -> str:
     """A fresh catalog database name, so concurrent runs never share tables."""
     return f"{label}_{uuid.uuid4().hex[:10]}"

@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 # unquoted empty field as NULL and a quoted empty field ("") as an empty string.
 _NEVER_NULL_TOKEN = "\u0000"
 
+# Standard quoting: a quote within a quoted field is doubled, and a field may go
+# on over several lines. A file is then read by one task, as its lines cannot be
+# told apart from the middle.
+_QUOTING = {"escape": '"', "multiLine": "true"}
+
 
 def csv_scan_declared(
     spark: SparkSession,
@@ -28,8 +33,9 @@ def csv_scan_declared(
     Header names are never consulted; the header line of each file is skipped.
     Values are taken as written: no trimming, and (with ``keep_empty_strings``)
     a quoted empty field stays an empty string while an unquoted one is NULL.
+    Quoted fields may hold commas, line breaks and doubled quotes.
     """
-    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True).options(**_QUOTING)
     if keep_empty_strings:
         reader = reader.option("nullValue", _NEVER_NULL_TOKEN)
     if recursive:
@@ -46,6 +52,7 @@ def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str], widen_inte
     """
     df = (
         spark.read.option("header", True)
+        .options(**_QUOTING)
         .option("inferSchema", True)
         .option("samplingRatio", 1.0)
         .option("recursiveFileLookup", True)

@@ -143,7 +143,7 @@ class CsvFileIngest:
         data = lines.join(F.broadcast(head_rows), "_source_path")
         data = data.filter((F.col("_seq") != F.col("_header_seq")) & (F.length("line") > 0))
         # parse each line once, then lay the fields out as an array
-        data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE"}))
+        data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE", "escape": '"'}))
         data = data.withColumn("_fields", F.array(*[F.col(f"_parsed._f{i}") for i in range(width)])).drop("_parsed")
 
         def raw(name: str) -> Column:
