@@ -101,7 +101,7 @@ def quantised(vector: Column) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` says which rows
@@ -116,7 +116,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     usable = vectors.select("vec_id", quantised(F.col("embedding")).alias("vector"), is_query.alias("is_query"))
     usable = scratch.keep(usable.where("vec_id IS NOT NULL AND vector IS NOT NULL").withColumn("size", F.size("vector")))
     n, n_queries = usable.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-n_queries // BLOCK_QUERIES))
+    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // block_queries))
     spread = F.xxhash64("vec_id")
     shard = F.pmod(spread, F.lit(shards))
     block = F.pmod(spread, F.lit(blocks))
@@ -126,8 +126,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def searched(queries: DataFrame, cells: Column, blocks_of: Column) -> DataFrame:
         """Search the shards ``cells`` of each query; ``blocks_of`` are the blocks that meet a shard."""
         keys = ["size", "shard", "block"]
-        left = queries.withColumn("shard", F.explode(cells)).groupBy(keys)
-        right = corpus.withColumn("block", F.explode(blocks_of)).groupBy(keys)
+        left = queries.withColumn("shard", F.explode(cells))
+        right = corpus.withColumn("block", F.explode(blocks_of))
+        # Both sides come from one table; toDF gives each columns of its own.
+        left, right = (side.toDF(*side.columns).groupBy(keys) for side in (left, right))
         return left.cogroup(right).applyInPandas(functools.partial(_search_shard, k=k), _FOUND)
 
     # A block's first shard has the block's number, modulo the number of shards.
