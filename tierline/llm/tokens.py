@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 #: Parts whose ids a task keeps; beyond that those not seen for as many parts go, which bounds its memory.
 KEPT_PARTS = 500_000
 
-#: Full stops and commas after a letter or digit and before white space are a part of their own.
-_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+#: Full stops and commas after a Latin letter or digit and before white space are a part of their own. Some other
+#: letters end in a combining mark once normalised, which would join the stop.
+_STOP = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n])")
 #: A single space between two visible characters starts a part; so does a line feed there.
 _LEADING_SPACE = re.compile(
     r"(?:(?<=[^\s]) )?(?:[^\W_]+(?=[.,][ \n][^\s])|[^\s]+(?=[ \n][^\s]|\Z))|\n(?=[^\s])|.+?(?=(?<=[^\s])[ \n][^\s]|\Z)", re.DOTALL
