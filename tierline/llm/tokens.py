@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 KEPT_PARTS = 500_000
 
 #: Full stops and commas after a Latin letter or digit and before white space are a part of their own. Some other
-#: letters end in a combining mark once normalised, which would join the stop.
-_STOP = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,])(?=[ \n])")
+#: letters end in a combining mark once normalised, which would join the stop. The patterns start with the
+#: character itself, so that a search skips to it.
+_STOP = re.compile(r"\.(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ]\.)(?=[ \n])")
+_COMMA = re.compile(r",(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ],)(?=[ \n])")
 #: A single space between two visible characters starts a part; so does a line feed there.
 _LEADING_SPACE = re.compile(
     r"(?:(?<=[^\s]) )?(?:[^\W_]+(?=[.,][ \n][^\s])|[^\s]+(?=[ \n][^\s]|\Z))|\n(?=[^\s])|.+?(?=(?<=[^\s])[ \n][^\s]|\Z)", re.DOTALL
@@ -36,6 +38,20 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+class _KnownParts(dict[str, bytes]):
+    """Ids of text parts, each encoded when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes]):
+        self._tokenizer, self._older = tokenizer, older
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self._older.get(part)
+        if ids is None:
+            ids = np.array(self._tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        self[part] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each text ended by ``end_id``.
 
@@ -50,28 +66,17 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._end = end_id.to_bytes(4, "little")
         self._split = _with_spaces if spaces_matter else _without_spaces
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known = _KnownParts(self._tokenizer, {})
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        parts = [self._split(t or "") for t in texts]
         if len(self._known) > KEPT_PARTS:
-            self._known, self._older = {}, self._known
-        new = []
-        for part in {p for text in parts for p in text if p not in self._known}:
-            if part in self._older:
-                self._known[part] = self._older[part]
-            else:
-                new.append(part)
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for part, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[part] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, text)) + self._end for text in parts]
+            self._known = _KnownParts(self._tokenizer, dict(self._known))
+        ids_of = self._known.__getitem__
+        return [b"".join(map(ids_of, self._split(t or ""))) + self._end for t in texts]
 
 
 def _without_spaces(text: str) -> list[str]:
-    return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+    return _COMMA.sub(" ,", _STOP.sub(" .", text)).replace("\n", " ").split(" ")
 
 
 def _with_spaces(text: str) -> list[str]:
