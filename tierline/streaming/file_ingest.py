@@ -10,11 +10,11 @@ batch job (``foreachBatch``):
    block. Headers are aggregated to one small row per file, so the data lines
    themselves are never shuffled.
 2. Data lines are split as CSV and bound to columns by the names in their own
-   file's header (byte-order mark and quotes removed), so reordered, missing
-   and new columns all land in the right place.
+   file's header (byte-order mark and quotes removed, upper and lower case
+   alike), so reordered, missing and new columns all land in the right place.
 3. Columns seen for the first time get a type from the schema hints, or one
    inferred from the micro-batch's values; the widened schema is stored as a
-   new version. Known columns keep their stored type.
+   new version once the batch is written. Known columns keep their stored type.
 4. Values are cast with ``try_cast``; a value unreadable as its column's type
    becomes NULL and its text is kept in ``_rescued_data`` (a JSON object of
    column to text), so nothing is lost.
@@ -147,22 +147,24 @@ class CsvFileIngest:
         data = data.withColumn("_fields", F.array(*[F.col(f"_parsed._f{i}") for i in range(width)])).drop("_parsed")
 
         def raw(name: str) -> Column:
-            pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+            names = F.transform(F.col("_names"), F.lower)
+            pos = F.array_position(names, F.lower(F.lit(name))).cast("int")
             return F.nullif(F.get(F.col("_fields"), pos - 1), F.lit(""))
 
         columns = self.stored_columns()
-        known = {n for n, _ in columns}
-        seen: list[str] = []
-        for header in headers:
-            seen.extend(n for n in header if n and n not in seen)
-        fresh = [n for n in seen if n not in known and n not in (RESCUED, *LINEAGE, BATCH_COLUMN)]
+        taken = {n.lower() for n in (*(n for n, _ in columns), RESCUED, *LINEAGE, BATCH_COLUMN)}
+        hinted = {n.lower(): n for n in self.schema_hints}
+        fresh: list[str] = []
+        for name in (n for header in headers for n in header if n):
+            if name.lower() not in taken:
+                taken.add(name.lower())
+                fresh.append(hinted.get(name.lower(), name))
         # hinted columns take the hints' order, the rest their order of appearance
         new = [n for n in self.schema_hints if n in fresh] + [n for n in fresh if n not in self.schema_hints]
         if new:
             unhinted = {n: raw(n) for n in new if n not in self.schema_hints}
             inferred = infer_types(data, unhinted) if unhinted else {}
             columns = columns + [(n, self.schema_hints.get(n) or inferred[n]) for n in new]
-            self._store_columns(batch_id, columns)
 
         typed = [raw(n).try_cast(t).alias(n) for n, t in columns]
         failed = [F.struct(F.lit(n).alias("k"), F.when(raw(n).isNotNull() & raw(n).try_cast(t).isNull(), raw(n)).alias("v")) for n, t in columns]
@@ -176,6 +178,8 @@ class CsvFileIngest:
             "_source_path",
         )
         write_batch_partition(out, self.bronze_path, batch_id, BATCH_COLUMN)
+        if new:  # only after the write, so that a failed batch leaves no schema behind
+            self._store_columns(batch_id, columns)
         finished = datetime.now(timezone.utc)
         record = {"batch_id": batch_id, "files": files, "started_at": started.isoformat(), "finished_at": finished.isoformat()}
         write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
