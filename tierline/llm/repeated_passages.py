@@ -136,6 +136,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     select = functools.partial(_selected, half=half, window=min_words - half + 1)
     chosen = scratch.keep(texts.mapInArrow(select, "key long, doc_id long, position int"))
     shared = chosen.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("key")
+    # Kept, so that the join has a shuffle of its own, in which Spark splits a very frequent key over several tasks.
+    shared = scratch.keep(shared)
     places = chosen.join(shared, "key").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
     places = scratch.keep(places)
 
