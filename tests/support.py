@@ -12,6 +12,7 @@ INPUT_TABLES = [
     "country_records",
     "menu_snapshots",
     "order_details",
+    "order_times",
     "landing_files",
     "landed_order_lines",
     "order_events",

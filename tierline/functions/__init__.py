@@ -5,6 +5,7 @@ from tierline.functions.scalars import (
     batch_number,
     decode_payload,
     encode_events,
+    event_instant,
     first_element_field,
     iso_timestamp_utc,
     parse_json,
@@ -12,6 +13,7 @@ from tierline.functions.scalars import (
     simple_lower,
     trim_spaces,
     trim_strings,
+    utc_wall_time,
 )
 
 __all__ = [
@@ -19,6 +21,7 @@ __all__ = [
     "batch_number",
     "decode_payload",
     "encode_events",
+    "event_instant",
     "first_element_field",
     "iso_timestamp_utc",
     "parse_json",
@@ -26,4 +29,5 @@ __all__ = [
     "simple_lower",
     "trim_spaces",
     "trim_strings",
+    "utc_wall_time",
 ]

@@ -62,14 +62,23 @@ def parse_json_fields(c: Column | str, schema: T.StructType | str) -> Column:
     return F.from_json(_col(c), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
+def utc_wall_time(ts: Column | str) -> Column:
+    """Date and time of an instant in UTC, whatever the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+
+
+def event_instant(text: Column | str) -> Column:
+    """Instant of an ISO-8601 date and time with seconds and an offset or ``Z``; NULL for any other text."""
+    iso = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+    return F.when(_col(text).rlike(iso), _col(text)).try_cast("timestamp")
+
+
 def iso_timestamp_utc(ts: Column | str) -> Column:
     """Instant as ISO-8601 text in UTC with six fractional digits and ``+00:00``.
 
-    The value is first moved to UTC wall-clock time, so the text does not depend
-    on the session time zone.
+    The text does not depend on the session time zone.
     """
-    utc_wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(F.date_format(utc_wall_time(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
 def batch_label(n: Column | str) -> Column:

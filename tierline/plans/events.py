@@ -7,16 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions import decode_payload, event_instant, parse_json_fields
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input
 from tierline.plans.menu import latest_updates
 from tierline.plans.orders import DEFAULT_SEND_TIME, TOPIC_ENRICHED, TOPIC_KEYED, enriched_events, keyed_events
 from tierline.sources.topics import publish_events, topic_stream_scan
-from tierline.streaming.topic_ingest import RAW_TABLE, TYPED_TABLE, ingest_topic_raw, ingest_topic_typed
+from tierline.streaming.topic_ingest import ENRICHED_EVENT_SCHEMA, RAW_TABLE, TYPED_TABLE, ingest_topic_raw, ingest_topic_typed, stream_append_table
 from tierline.streaming.triggers import AVAILABLE_NOW
 
 # The recorded topic feed of a data folder: envelope rows in the table of this name.
 RECORDED_FEED = "order_events"
 
+SALES_TABLE = "slv_event_sales"
+
 
 def recorded_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Stream one topic of a data folder's recorded feed, from the earliest offset.
@@ -43,6 +46,17 @@ def order_events_typed_ingest(spark: SparkSession, data_dir: str, topic: str = T
     return lake.table(TYPED_TABLE)
 
 
+def timed_sales(records: DataFrame) -> DataFrame:
+    """Events with an item and a readable event time: message, item, price and the UTC hour of the event."""
+    event = parse_json_fields(decode_payload("value"), ENRICHED_EVENT_SCHEMA)
+    seconds = F.unix_seconds(event_instant("e.event_timestamp"))
+    return (
+        records.select("key", "value", event.alias("e"))
+        .select("key", "value", "e.item_id", "e.price", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"))
+        .filter(F.col("item_id").isNotNull() & F.col("hour_start").isNotNull())
+    )
+
+
 def order_events_keyed_job(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +84,24 @@ def order_events_enriched_job(spark: SparkSession, data_dir: str, at: datetime =
     return lake.table(TYPED_TABLE)
 
 
+def hourly_sales(events: DataFrame) -> DataFrame:
+    """Lines and revenue per UTC hour of the event time and item; a re-delivered event counts once."""
+    once = events.groupBy("key", "value", "hour_start", "item_id").agg(F.first("price").alias("price"))
+    return once.groupBy("hour_start", "item_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum("price").alias("revenue"))
+
+
+def order_sales_hourly_stream(spark: SparkSession, data_dir: str, topic: str = TOPIC_ENRICHED, trigger: str = AVAILABLE_NOW) -> DataFrame:
+    """Stream order events into a table of timed sales and sum it up by hour.
+
+    Deliveries are told apart in the stored table, not in stream state: an
+    event may be delivered again, or arrive late, after any time.
+    """
+    lake = new_lakehouse(spark, "events")
+    sales = timed_sales(recorded_topic(spark, data_dir, topic))
+    stream_append_table(sales, lake, SALES_TABLE, f"{new_run_dir(spark, 'hourly-sales')}/checkpoint", trigger)
+    return hourly_sales(lake.table(SALES_TABLE))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 # Ingestion time is the wall-clock micro-batch time, so it is left out of the comparison.
 
@@ -162,3 +194,12 @@ SELECT topic, CAST(count(*) AS BIGINT) AS record_count, CAST(count_if(ev IS NULL
        max(lag) / 1e6 AS max_lag_seconds
 FROM l GROUP BY topic
 """
+
+ORDER_SALES_HOURLY_SQL = f"""
+WITH once AS (SELECT DISTINCT key, value FROM order_events WHERE topic = 'orders-enriched'),
+e AS ({ORDER_EVENTS_TYPED_INGEST_SQL.replace("FROM order_events WHERE topic = 'orders-enriched'", "FROM once")})
+SELECT date_trunc('hour', CAST(event_timestamp AS TIMESTAMPTZ)) AS hour_start, item_id, count(*) AS line_count, sum(price) AS revenue
+FROM e WHERE item_id IS NOT NULL
+  AND regexp_full_match(event_timestamp, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d([.]\\d+)?(Z|[+-]\\d\\d(:?\\d\\d)?)')
+GROUP BY ALL
+"""

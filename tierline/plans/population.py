@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.functions import first_element_field, trim_strings
+from tierline.functions import first_element_field, simple_lower, trim_strings
 from tierline.operators.aggregates import group_totals, row_counts
 from tierline.operators.joins import attach_group_totals, enrich_left
 from tierline.operators.ordering import asc, desc, top_k
@@ -178,6 +178,24 @@ def silver_conform(population_bronze: DataFrame, country_bronze: DataFrame) -> D
     return joined.select(*SILVER_COLUMNS)
 
 
+def code_mismatches(population_bronze: DataFrame, country_bronze: DataFrame) -> DataFrame:
+    """Codes found on one side of the silver join only, with the near-identical code of the other side.
+
+    Codes are near-identical when they are equal without spaces and tabs at
+    their ends, ignoring case; the least such code is given.
+    """
+    sides = {
+        "population": conform_population(population_bronze).select(F.col("CCA3").alias("code")),
+        "country": conform_countries(country_bronze).select(F.col("alpha3Code").alias("code")),
+    }
+    counts = [df.groupBy("code").agg(F.lit(side).alias("side"), F.count(F.lit(1)).alias("row_count")) for side, df in sides.items()]
+    codes = counts[0].union(counts[1]).withColumn("_form", simple_lower(F.btrim("code", F.lit(" \t"))))
+    alone = codes.groupBy("code", "_form").agg(F.count(F.lit(1)).alias("_sides"), F.max("side").alias("side"), F.sum("row_count").alias("row_count"))
+    least = codes.groupBy("_form").agg(*[F.min(F.when(F.col("side") == side, F.col("code"))).alias(f"_{side}") for side in sides])
+    near = F.when(F.col("side") == "population", F.col("_country")).otherwise(F.col("_population"))
+    return alone.filter(F.col("_sides") == 1).join(least, "_form").select("code", "side", "row_count", near.alias("near_code"))
+
+
 # ---------------------------------------------------------------- gold
 
 
@@ -267,6 +285,12 @@ def silver_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_conform(population, countries)
 
 
+def population_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territory codes that keep population rows and country records from matching."""
+    population = population_bronze_from_rows(read_input(spark, data_dir, "population_rows"))
+    return code_mismatches(population, country_bronze_from_records(read_input(spark, data_dir, "country_records")))
+
+
 def gold_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold built from the typed input tables of a data folder.
 
@@ -364,3 +388,16 @@ SELECT Continent, year, CAST(sum(population) AS BIGINT) AS total_population,
        CAST(count(DISTINCT cca3) FILTER (population IS NOT NULL) AS BIGINT) AS reporting_territories
 FROM l GROUP BY Continent, year
 """
+
+POPULATION_CODE_MISMATCHES_SQL = """
+WITH p AS (
+  SELECT DISTINCT trim(cca3, ' ') AS code, trim(country_territory, ' '), trim(capital, ' '), trim(continent, ' '),
+         population_2022, area_km2, density_per_km2, growth_rate, world_population_percentage
+  FROM population_rows WHERE cca3 IS NOT NULL AND country_territory IS NOT NULL),
+a AS (SELECT DISTINCT alpha3code AS code, capital, region, currencies[1].code FROM country_records WHERE alpha3code IS NOT NULL),
+c AS (SELECT code, 'population' AS side, count(*) AS row_count FROM p GROUP BY code
+      UNION ALL SELECT code, 'country', count(*) FROM a GROUP BY code)
+SELECT code, side, row_count,
+       (SELECT min(o.code) FROM c o WHERE o.side <> c.side AND lower(trim(o.code, ' \t')) = lower(trim(c.code, ' \t'))) AS near_code
+FROM c WHERE NOT EXISTS (SELECT 1 FROM c o WHERE o.side <> c.side AND o.code = c.code)
+"""
