@@ -33,3 +33,18 @@ def test_a_failed_write_stores_no_schema(spark, tmp_path, monkeypatch):
     assert _ingest(spark, tmp_path).stored_columns() == []
     _ingest(spark, tmp_path).run()
     assert [(r.id, r.note) for r in _ingest(spark, tmp_path).read_bronze().collect()] == [(1, "x")]
+
+
+def test_nothing_of_a_line_is_lost(spark, tmp_path):
+    """Fields beyond the header, an empty line and a column named like a lineage column."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("id,_source_file\n1,mine\n\n2,,extra,more\n3,,\n")
+    ingest = _ingest(spark, tmp_path)
+    ingest.run()
+    rows = {(r.id, r._source_file, r._rescued_data) for r in ingest.read_bronze().collect()}
+    assert rows == {
+        (1, "a.csv", '{"_source_file":"mine"}'),
+        (None, "a.csv", None),
+        (2, "a.csv", '{"_line":"2,,extra,more"}'),
+        (3, "a.csv", None),
+    }

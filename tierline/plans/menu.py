@@ -19,7 +19,7 @@ from tierline.operators.relational import stamp_ingestion
 from tierline.operators.windows import latest_per_key
 from tierline.plans.common import new_lakehouse, read_input
 from tierline.sources.files import csv_scan_declared, file_lineage
-from tierline.sources.tables import Lakehouse, overwrite_merge_schema, overwrite_table
+from tierline.sources.tables import Lakehouse, ensure_table, overwrite_merge_schema, overwrite_table
 
 # Declared schema of a menu CSV file, bound by position.
 MENU_SCHEMA = "menu_item_id bigint, item_name string, category string, price double"
@@ -33,6 +33,10 @@ TIE_BREAK = ["source_file", "line_no"]
 
 BRONZE_MENU = "brz_menu_items"
 SILVER_MENU = "slv_menu_items"
+HISTORY_SCHEMA = (
+    "menu_item_id bigint, item_name string, price double, "
+    "valid_from timestamp, valid_to timestamp, is_current boolean, _processed_timestamp timestamp"
+)
 
 
 def bronze_snapshot(spark: SparkSession, path: str, lake: Lakehouse, at: datetime | None = None, table: str = BRONZE_MENU) -> DataFrame:
@@ -79,6 +83,19 @@ def refresh_history(lake: Lakehouse, updates: DataFrame, at: datetime | Column,
     return overwrite_table(apply_scd(lake.table(table), updates, at, KEY, TRACKED, OVERWRITTEN), lake, table)
 
 
+def refresh_from_bronze(lake: Lakehouse, bronze: str = BRONZE_MENU, table: str = SILVER_MENU) -> DataFrame:
+    """Apply the stored bronze snapshot to the stored history at its load time; the history is created if missing.
+
+    Bronze rows carry no line number, so of the rows of one item the greatest
+    file wins, then the greatest price and name. Repeating a refresh changes nothing.
+    """
+    rows = lake.table(bronze)
+    order = ["_source_file", TRACKED, OVERWRITTEN]
+    updates = latest_per_key(rows.select(KEY, *order), [KEY], order).select(KEY, OVERWRITTEN, TRACKED)
+    ensure_table(lake, table, HISTORY_SCHEMA)
+    return refresh_history(lake, updates, rows.agg(F.max("_ingestion_timestamp")).scalar(), table)
+
+
 def change_classification(snapshots: DataFrame) -> DataFrame:
     """Each key of the last snapshot or of the current history, classified against the other."""
     last_at = last_snapshot_time(snapshots)

@@ -5,13 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.operators.relational import rekey_and_tag
+from tierline.operators.sampling import sample_exact
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input, stored
-from tierline.plans.orders import DEFAULT_PER_BATCH, export_sharded_csv, shard_export_rows
-from tierline.sources.tables import Lakehouse, register_external_table
+from tierline.plans.orders import (
+    DEFAULT_PER_BATCH,
+    DEFAULT_SEED,
+    ORDER_COLUMNS,
+    RELOAD_OFFSET,
+    RELOAD_ROWS,
+    SCHEMA_CHANGE_CODE,
+    SCHEMA_CHANGE_OFFSET,
+    SCHEMA_CHANGE_ROWS,
+    append_numbered_batch,
+    export_sharded_csv,
+    shard_export_rows,
+)
+from tierline.sources.files import make_folder
+from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table
 from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, micro_batch_audit
 from tierline.streaming.triggers import AVAILABLE_NOW
 
 BRONZE_ORDERS = "bronze_orders"
+SILVER_ORDERS = "slv_orders"
+QUARANTINED_ORDERS = "slv_orders_quarantine"
 
 # Types of the order file columns known upstream. A hint only fixes the type:
 # a column still joins the schema when a file first brings it. A column outside
@@ -63,6 +80,53 @@ def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order_file_ingest(ingest, lake)
 
 
+def with_order_columns(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with every known order column, NULL where no file has brought it yet."""
+    missing = {c: F.lit(None).cast(t) for c, t in ORDER_FILE_HINTS.items() if c not in bronze.columns}
+    others = [c for c in bronze.columns if c not in ORDER_FILE_HINTS]
+    return bronze.withColumns(missing).select(*ORDER_FILE_HINTS, *others)
+
+
+def order_scenario_ingestion_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Ingest the exported order files, then a reload batch and a schema-change batch, each as it lands.
+
+    All three runs share one landing folder, checkpoint and bronze table, so
+    each run takes only the files that landed since the one before.
+    """
+    run = new_run_dir(spark, "order-scenarios")
+    landing = f"{run}/landing/orders"
+    details = read_input(spark, data_dir, "order_details").select(*ORDER_COLUMNS)
+    lake = new_lakehouse(spark, "orders")
+    ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)
+    make_folder(spark, landing)
+    export_sharded_csv(stored(shard_export_rows(details), "shards"), landing).collect()
+    run_order_file_ingest(ingest, lake)
+    for rows, offset, code in [(RELOAD_ROWS, RELOAD_OFFSET, None), (SCHEMA_CHANGE_ROWS, SCHEMA_CHANGE_OFFSET, SCHEMA_CHANGE_CODE)]:
+        drawn = sample_exact(details, rows, ORDER_COLUMNS, seed)
+        append_numbered_batch(rekey_and_tag(drawn, "order_details_id", offset, "discount_code", code), landing, "order_details")
+        bronze = run_order_file_ingest(ingest, lake)
+    return with_order_columns(bronze)
+
+
+def conform_order_lines(bronze: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Store bronze order rows as distinct silver order lines, and the unreadable ones in a quarantine table.
+
+    A row is unreadable when a value of it was rescued, an order id is missing,
+    or its item is not a whole 64-bit number. Both tables are replaced, so a
+    rerun leaves them the same. Each silver line counts its rows and files.
+    """
+    rows = with_order_columns(bronze)
+    item = F.col("item_id")
+    whole = (F.rint(item) == item) & (item >= -(2.0**63)) & (item < 2.0**63)
+    readable = F.col("_rescued_data").isNull() & F.col("order_details_id").isNotNull() & F.col("order_id").isNotNull() & (item.isNull() | whole)
+    overwrite_table(rows.filter(~readable), lake, QUARANTINED_ORDERS)
+    lines = rows.filter(readable).withColumn("item_id", item.cast("bigint"))
+    silver = lines.groupBy("order_details_id", "order_id", "item_id", "discount_code").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_distinct("_source_path").alias("file_count")
+    )
+    return overwrite_table(silver, lake, SILVER_ORDERS)
+
+
 def order_files_audit(ingest: CsvFileIngest) -> DataFrame:
     """Rows, files and duration of each micro-batch of an order file ingestion."""
     return micro_batch_audit(ingest).orderBy(F.col("batch_id"))

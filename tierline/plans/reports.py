@@ -140,6 +140,58 @@ def report_filter_facet_counts(gold: DataFrame, predicate: Column | None = None)
     return out.withColumnRenamed("Continent", "continent_filter")
 
 
+DASHBOARD_COLUMNS = {
+    "position": "int",
+    "Continent": "string",
+    "country": "string",
+    "capital": "string",
+    "region": "string",
+    "population": "bigint",
+    "density_km2": "double",
+    "countries": "bigint",
+}
+
+
+def _positions_by_option(rows: DataFrame, order_by: list[Column]) -> DataFrame:
+    """``rows`` numbered for ``All``, and once more within each known continent.
+
+    The rows of a continent are a run of one distributed sort, so a large
+    continent is not sorted in one task.
+    """
+    overall = with_positions(rows, order_by).withColumn("continent_filter", F.lit(ALL))
+    sorted_runs = with_positions(rows.filter(_option_rows(rows)), [asc("Continent"), *order_by])
+    starts = sorted_runs.groupBy(F.col("Continent").alias("continent_filter")).agg((F.min("position") - 1).alias("_before"))
+    per = sorted_runs.join(starts, F.col("Continent") == F.col("continent_filter"))
+    return overall.unionByName(per.withColumn("position", F.col("position") - F.col("_before")).drop("_before"))
+
+
+def dashboard(gold: DataFrame) -> DataFrame:
+    """The four filtered datasets of the dashboard for every picker option, in one table."""
+    figures = report_kpis_by_continent(gold).select(
+        "continent_filter",
+        F.lit(1).alias("position"),
+        "Continent",
+        F.col("most_populous_country").alias("country"),
+        F.col("world_total_population").alias("population"),
+        F.col("avg_population_density").alias("density_km2"),
+        F.col("country_count").alias("countries"),
+    )
+    totals = {"continent_total_population": "population", "continent_num_countries": "countries"}
+    datasets = {
+        "kpis": figures,
+        "country_detail": _positions_by_option(gold.select(*DETAIL_COLUMNS), detail_order()).withColumnRenamed("population_2022", "population"),
+        "top_10_countries": report_top10_by_continent(gold).withColumnRenamed("population_2022", "population"),
+        "by_continent": _positions_by_option(
+            report_by_continent(gold).withColumnsRenamed(totals), [desc("population"), asc("Continent")]
+        ),
+    }
+    tables = []
+    for name, df in datasets.items():
+        values = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in DASHBOARD_COLUMNS.items()]
+        tables.append(df.select(F.lit(name).alias("dataset"), "continent_filter", *values))
+    return union_all(*tables)
+
+
 # ---------------------------------------------------------------- queries over a data folder
 
 

@@ -116,6 +116,12 @@ def filesystem_of(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(root)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder through Spark's file system, so that a file stream can start before any file lands."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def write_small_file(path: str, text: str) -> None:
     """Write (or replace) one small text file from the driver, e.g. a job's audit record."""
     fs, local = filesystem_of(path)

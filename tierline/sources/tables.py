@@ -57,7 +57,12 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _point_table(lake: Lakehouse, name: str, path: str, options: dict[str, str] | None = None) -> None:
+    """Point a table at ``path``; one that keeps its schema is moved in a single step and never missing."""
     ensure_database(lake)
+    if options is None and lake.exists(name) and lake.table(name).schema == lake.spark.read.parquet(path).schema:
+        lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} SET LOCATION '{path}'")
+        lake.refresh(name)
+        return
     lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(name)}")
     opts = ""
     if options:

@@ -17,7 +17,9 @@ batch job (``foreachBatch``):
    new version once the batch is written. Known columns keep their stored type.
 4. Values are cast with ``try_cast``; a value unreadable as its column's type
    becomes NULL and its text is kept in ``_rescued_data`` (a JSON object of
-   column to text), so nothing is lost.
+   column to text), so nothing is lost. Values of a column named like one of
+   the lineage columns are kept there too, and so is the whole line when it
+   has more fields than the header. An empty line is a row of NULLs.
 5. The rows overwrite the partition ``_ingest_batch=<batch id>`` of the bronze
    folder, so a micro-batch replayed after a failure replaces its own output
    instead of adding to it.
@@ -42,6 +44,8 @@ from tierline.streaming.sinks import BATCH_COLUMN, write_batch_partition
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
 
 RESCUED = "_rescued_data"
+# Key under which ``_rescued_data`` keeps a line with more fields than its header.
+WHOLE_LINE = "_line"
 LINEAGE = ["_ingest_timestamp", "_source_file", "_source_path"]
 
 # Types tried, narrowest first, for a column seen for the first time; a column
@@ -90,6 +94,8 @@ class CsvFileIngest:
     audit_path: str
     schema_hints: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int = 1000
+    # A file this much older than the newest one seen is skipped by file streams.
+    max_file_age: str = "3650d"
     _columns: list[tuple[str, str]] | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ schema store
@@ -137,11 +143,11 @@ class CsvFileIngest:
             return
         files = len(heads)
         headers = sorted({tuple(h["_names"]) for h in heads})
-        width = max(1, *(len(h) for h in headers))
+        width = 1 + max(len(h) for h in headers)  # one more, to notice fields beyond the header
         wide = ", ".join(f"_f{i} string" for i in range(width))
         head_rows = self.spark.createDataFrame(heads, "_source_path string, _header_seq long, _names array<string>")
         data = lines.join(F.broadcast(head_rows), "_source_path")
-        data = data.filter((F.col("_seq") != F.col("_header_seq")) & (F.length("line") > 0))
+        data = data.filter(F.col("_seq") != F.col("_header_seq"))
         # parse each line once, then lay the fields out as an array
         data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE", "escape": '"'}))
         data = data.withColumn("_fields", F.array(*[F.col(f"_parsed._f{i}") for i in range(width)])).drop("_parsed")
@@ -168,6 +174,11 @@ class CsvFileIngest:
 
         typed = [raw(n).try_cast(t).alias(n) for n, t in columns]
         failed = [F.struct(F.lit(n).alias("k"), F.when(raw(n).isNotNull() & raw(n).try_cast(t).isNull(), raw(n)).alias("v")) for n, t in columns]
+        reserved = {n.lower() for n in (RESCUED, *LINEAGE, BATCH_COLUMN)}
+        clashing = sorted({n for header in headers for n in header if n.lower() in reserved})
+        failed += [F.struct(F.lit(n).alias("k"), raw(n).alias("v")) for n in clashing]
+        beyond = F.exists(F.slice("_fields", F.size("_names") + 1, F.lit(width)), lambda x: x.isNotNull() & (x != ""))
+        failed.append(F.struct(F.lit(WHOLE_LINE).alias("k"), F.when(beyond, F.col("line")).alias("v")))
         entries = F.filter(F.array(*failed), lambda e: e["v"].isNotNull())
         rescued = F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries)))
         out = data.select(
@@ -192,6 +203,7 @@ class CsvFileIngest:
             self.spark.readStream.format("text")
             .option("recursiveFileLookup", True)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
+            .option("maxFileAge", self.max_file_age)
             .load(self.landing)
             .select(
                 F.col("value").alias("line"),
