@@ -7,6 +7,10 @@ one with the smallest hash. The choice depends on the words alone, so a passage
 occur in one document only are left out; the rest are sorted by what follows, and
 once more by what stands before. Neighbours are compared to the right and to the
 left of those words.
+
+The two orders also tell how far any other document can agree on either side. Where
+that leaves room for a passage that no neighbour has shown, every group of 50 words
+around that key is hashed and looked up in all documents with the key.
 """
 
 from __future__ import annotations
@@ -16,16 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.scratch import Scratch
-from tierline.llm.words import hash_words, in_slices, shingle_hashes
+from tierline.llm.words import hash_words, in_slices, mix, odd_numbers, shingle_hashes
 
 _SUFFIX = "key long, right binary, left binary, doc_id long, position int"
-_EDGE = "part int, side int"
-_MATCH = "start int, stop int, other_id long, other_start int"
+_MATCH = "doc_id long, start int, stop int, other_id long, other_start int"
+_UNDECIDED = "key long, position int, reach int, beside int"
 
 
 def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -70,54 +73,98 @@ def _suffixes(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.Recor
         yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["key", "right", "left", "doc_id", "position"])
 
 
-def _matches(suffixes: pa.Table, half: int) -> pa.Table:
-    """Compare each suffix with the nearest one of another document before and after it."""
+def _side_words(suffixes: pa.Table | pa.RecordBatch, half: int) -> list[np.ndarray]:
+    """The words to the right and to the left, a row for each suffix."""
+    return [np.frombuffer(b"".join(suffixes.column(c).to_pylist()), ">u4").reshape(-1, half) for c in ("right", "left")]
+
+
+def _compared(suffixes: pa.Table, half: int, along: int) -> pa.Table:
+    """Compare each suffix with the nearest one of another document before and after it.
+
+    ``along`` is the side by which they are sorted: 0 right, 1 left. Besides the
+    matches, the result has a row for each suffix that may have more: ``reach``
+    is the most words that any other document shares on the sorted side, and
+    ``beside`` what the neighbour with that many shares on the other side. A
+    neighbour in another partition is not seen; it may share all words.
+    """
     key, doc = (suffixes.column(c).to_numpy() for c in ("key", "doc_id"))
     position, n = suffixes.column("position").to_numpy(), len(suffixes)
-    sides = [np.frombuffer(b"".join(suffixes.column(c).to_pylist()), ">u4").reshape(n, half) for c in ("right", "left")]
+    sides = _side_words(suffixes, half)
+    room = [np.count_nonzero(words, axis=1) for words in sides]
     starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     run = np.searchsorted(starts, np.arange(n), "right")
     before, after = starts[run - 1] - 1, np.r_[starts, n][run]
-    found = []
+    found, reach, beside = [], np.full(n, -1), np.full(n, -1)
     for other in (before, after):
-        i = np.flatnonzero((other >= 0) & (other < n))
+        inside = (other >= 0) & (other < n)
+        i = np.flatnonzero(inside)
         i = i[key[i] == key[other[i]]]
         j, shared = other[i], []
         for words in sides:
             differs = (words[i] != words[j]) | (words[i] == 0)
             shared.append(np.where(differs.any(1), differs.argmax(1), half))
+        far, near = np.where(inside, -1, room[along]), np.full(n, -1)
+        far[i], near[i] = shared[along], shared[1 - along]
+        better = (far > reach) | ((far == reach) & (near > beside))
+        reach, beside = np.where(better, far, reach), np.where(better, near, beside)
         long = sum(shared) >= half
         i, j, right, left = i[long], j[long], shared[0][long], shared[1][long]
         found.append((doc[i], position[i] - left, position[i] + half + right, doc[j], position[j] - left))
-    columns = [np.concatenate(c) for c in zip(*found)]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
-    return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["doc_id", "start", "stop", "other_id", "other_start"])
+    matches = pa.table([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*found), _COLUMNS)], names=_COLUMNS.names[:5])
+    more = np.flatnonzero((reach + room[1 - along] >= half) & (beside < room[1 - along]))
+    undecided = [pa.array(c[more], _COLUMNS.field(name).type) for name, c in (("doc_id", doc), ("key", key), ("position", position), ("reach", reach), ("beside", beside))]
+    return pa.concat_tables([matches, pa.table(undecided, names=["doc_id", *_COLUMNS.names[5:]])], promote_options="default")
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
-    """The matches within a sorted partition, then its first and last suffix, whose neighbours are elsewhere."""
+def _neighbours(batches: Iterator[pa.RecordBatch], half: int, along: int) -> Iterator[pa.RecordBatch]:
     suffixes = pa.Table.from_batches([b for b in batches if b.num_rows] or [], schema=_SORTED)
-    if not len(suffixes):
-        return
-    matches = _matches(suffixes, half)
-    ends = suffixes.take([0, len(suffixes) - 1])
-    ends = ends.append_column("part", pa.array([TaskContext.get().partitionId()] * 2, pa.int32())).append_column("side", pa.array([0, 1], pa.int32()))
-    both = pa.concat_tables([matches, ends], promote_options="default").select(_COLUMNS)
-    yield from both.combine_chunks().to_batches()
+    if len(suffixes):
+        yield from _compared(suffixes, half, along).combine_chunks().to_batches()
 
 
 _SORTED = pa.schema([("key", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("doc_id", pa.int64()), ("position", pa.int32())])
-_COLUMNS = ["key", "right", "left", "doc_id", "position", "part", "side", "start", "stop", "other_id", "other_start"]
+_COLUMNS = pa.schema(
+    [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_id", pa.int64()), ("other_start", pa.int32())]
+    + [("key", pa.int64()), ("position", pa.int32()), ("reach", pa.int32()), ("beside", pa.int32())]
+)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
+    """A hash of each group of ``2 * half`` words that contains the words of the key."""
+    weights = odd_numbers(half, 23), odd_numbers(half, 29)
+    taken = np.arange(half + 1)  # words from the left; the others come from the right
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sides = _side_words(batch, half)
+        right, left = (np.pad(np.cumsum(words * w, axis=1, dtype=np.uint64), ((0, 0), (1, 0))) for words, w in zip(sides, weights))
+        room = [np.count_nonzero(words, axis=1)[:, None] for words in sides]
+        key = batch.column("key").to_numpy().view(np.uint64)[:, None]
+        hashes = mix(mix(left + key) + right[:, ::-1] + taken.astype(np.uint64))
+        i, o = np.nonzero((taken <= room[1]) & (half - taken <= room[0]))
+        start = batch.column("position").to_numpy()[i] - o
+        yield pa.record_batch(
+            [pa.array(hashes[i, o].view(np.int64)), batch.column("doc_id").take(pa.array(i)), pa.array(start, pa.int32())], names=["window", "doc_id", "start"]
+        )
 
 
-def _sorted_matches(suffixes: DataFrame, order: list[str], half: int, scratch: Scratch) -> DataFrame:
-    """Sort all suffixes and compare neighbours, also across the borders of partitions."""
-    compare, schema = functools.partial(_neighbours, half=half), f"{_SUFFIX}, {_EDGE}, {_MATCH}"
-    compared = scratch.keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema))
-    # Two rows for each partition: what stands on both sides of its borders.
-    borders = compared.where("part IS NOT NULL").repartition(1).sortWithinPartitions("part", "side").select(suffixes.columns)
-    across = borders.mapInArrow(compare, schema)
-    return compared.union(across).where("part IS NULL").select("doc_id", "start", "stop", "other_id", "other_start")
+def _hidden_matches(suffixes: DataFrame, by_right: DataFrame, by_left: DataFrame, half: int, scratch: Scratch) -> DataFrame:
+    """Matches of exactly ``2 * half`` words for all keys where the neighbours leave some undecided."""
+    place = ["key", "doc_id", "position"]
+    right, left = (
+        side.where("key IS NOT NULL").select(*place, F.col("reach").alias(name), F.col("beside").alias(f"{name}_beside"))
+        for side, name in ((by_right, "right"), (by_left, "left"))
+    )
+    # The best neighbour of each order shows a range of windows; together they may show all that are possible.
+    shown = f"right + right_beside >= {half} AND left + left_beside >= {half} AND right_beside + left_beside >= {half - 1}"
+    undecided = right.join(left, place).where(f"right + left >= {half} AND NOT ({shown})")
+    keys = scratch.keep_small(undecided.select("key").distinct())
+    windows = suffixes.join(keys, "key", "left_semi").mapInArrow(functools.partial(_windows, half=half), "window long, doc_id long, start int")
+    place = F.struct("doc_id", "start")
+    shared = scratch.keep(windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc_id <> high.doc_id"))
+    other = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
+    found = windows.join(shared, "window").select("doc_id", "start", (F.col("start") + 2 * half).alias("stop"), other.alias("other"))
+    return found.select("doc_id", "start", "stop", F.col("other.doc_id").alias("other_id"), F.col("other.start").alias("other_start"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -143,8 +190,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     suffixes = texts.join(places, "doc_id").mapInArrow(functools.partial(_suffixes, half=half), _SUFFIX)
     suffixes = scratch.keep(suffixes)
-    by_right, by_left = ["key", "right", "left", "doc_id", "position"], ["key", "left", "right", "doc_id", "position"]
-    matches = _sorted_matches(suffixes, by_right, half, scratch).union(_sorted_matches(suffixes, by_left, half, scratch))
+    compared = []
+    for along, order in enumerate((["key", "right", "left", "doc_id", "position"], ["key", "left", "right", "doc_id", "position"])):
+        compare = functools.partial(_neighbours, half=half, along=along)
+        compared.append(scratch.keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, f"{_MATCH}, {_UNDECIDED}")))
+    shown = compared[0].union(compared[1]).where("key IS NULL").select("doc_id", "start", "stop", "other_id", "other_start")
+    matches = shown.union(_hidden_matches(suffixes, *compared, half, scratch))
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop", "other_id", "other_start")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
