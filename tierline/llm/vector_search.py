@@ -107,7 +107,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = S
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` says which rows
     are queries. Candidates are all rows with another ``vec_id``; ties go to the
     smaller one. Rows without an id or a usable vector take no part, and vectors
-    are only compared with vectors of the same length.
+    are only compared with vectors of the same length. A repeated query row is
+    one query.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. The work is
     cut into blocks of queries against shards of vectors, each of bounded size.
@@ -121,7 +122,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = S
     shard = F.pmod(spread, F.lit(shards))
     block = F.pmod(spread, F.lit(blocks))
     corpus = usable.select("size", "vec_id", "vector", shard.alias("shard"))
-    queries = usable.where("is_query").select("size", "vec_id", "vector", block.alias("block"))
+    queries = usable.where("is_query").select("size", "vec_id", "vector", block.alias("block")).distinct()
 
     def searched(queries: DataFrame, cells: Column, blocks_of: Column) -> DataFrame:
         """Search the shards ``cells`` of each query; ``blocks_of`` are the blocks that meet a shard."""
