@@ -161,6 +161,21 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest ``doc_id``.
+
+    Rows are told apart by a stored key, so a group whose rows repeat a
+    ``doc_id`` or have none also keeps a single row.
+    """
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    rows = scratch.keep(docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+    groups = scratch.keep(near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", "own_id"), "doc_id"))
+    smallest = groups.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "doc_id")).alias("first"))
+    marked = groups.join(smallest.select("first.doc_id", F.lit(True).alias("first")), "doc_id", "left")
+    left = drop_near_duplicates(rows, marked.select("doc_id", F.col("first").isNotNull().alias("kept")))
+    return left.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(docs.columns)
+
+
 def _links_across(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links ``a``, ``b`` between components, at least one for each two that documents sharing a band connect.
 
