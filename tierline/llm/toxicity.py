@@ -245,43 +245,48 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
-def train_detector(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, epochs: int = 8, seed: int = 1) -> ToxicityDetector:
+def train_detector(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, epochs: int = 8, folds: int = 4, seed: int = 1) -> ToxicityDetector:
     """Learn from the texts of ``docs`` (``doc_id``, ``text``) that have a label.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values and rows with
     a NULL are passed over; of several labels of a document the larger counts).
     The classifier is fitted on at most ``max_examples`` labelled documents,
     half of them toxic if there are enough, chosen by a hash of their id; each
-    has at most 200,000 characters. The thresholds come from all other labelled
-    documents, at least a fifth; if fewer than 50 of those are toxic, from all
-    labelled documents. Held-out documents take part in neither. Without labels
-    of both kinds there is no classifier, and every document scores 0.
+    has at most 200,000 characters. The thresholds come from all labelled
+    documents: these are dealt into ``folds`` parts, and each part is scored by a
+    classifier fitted without it. Held-out documents take part in neither.
+    Without labels of both kinds there is no classifier, and every document
+    scores 0.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~held_out(F.col("doc_id")))
-    known = scratch.keep_small(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64("doc_id")
+    known = scratch.keep_small(known.withColumn("fold", F.pmod(order, F.lit(folds)).cast("int")))
     texts = docs.select("doc_id", "text")
 
-    order = F.xxhash64("doc_id")
-    fitting = known.where(F.pmod(order, F.lit(5)) > 0)
-    chosen = [fitting.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(max_examples // 2) for k in (0, 1)]
+    chosen = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(max_examples // 2) for k in (0, 1)]
     chosen = F.broadcast(scratch.keep(chosen[0].union(chosen[1])))
     sample = texts.where(F.length("text") <= 200_000).join(chosen, "doc_id").select("doc_id", "toxic", "text")
-    examples = sample.mapInArrow(_examples, "doc_id long, toxic int, words binary").orderBy(order, "doc_id").limit(max_examples).collect()
-    y = np.array([r.toxic for r in examples], np.float32)
-    if not 0 < y.sum() < len(y):
-        return ToxicityDetector(None, np.zeros(len(FUNCTION_WORDS) + 1))
-    model = TextClassifier.untrained(seed)
-    model.train([np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for r in examples], y, epochs, seed)
-
-    labelled = texts.join(known, "doc_id").join(chosen.select("doc_id", F.lit(2).alias("fitted")), "doc_id", "left")
-    labelled = labelled.select((F.col("toxic") + F.coalesce("fitted", F.lit(0))).alias("toxic"), "text")
-    logits = labelled.mapInArrow(functools.partial(_labelled_logits, model=model), "toxic int, language int, bin int")
-    counts = logits.groupBy("toxic", "language", "bin").count().collect()
-    unseen = [c for c in counts if c[0] < 2]
-    if sum(c[3] for c in unseen if c[0] == 1) < 50:
-        unseen = [(c[0] % 2, *c[1:]) for c in counts]
-    return ToxicityDetector(model, best_thresholds(unseen, len(FUNCTION_WORDS) + 1))
+    examples = sample.mapInArrow(_examples, "doc_id long, toxic int, words binary").withColumn("fold", F.pmod(order, F.lit(folds)))
+    examples = examples.orderBy(order, "doc_id").limit(max_examples).collect()
+    words = [np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for r in examples]
+    toxic, fold = np.array([r.toxic for r in examples], np.float32), np.array([r.fold for r in examples])
+
+    def fitted(use: np.ndarray) -> TextClassifier | None:
+        if not 0 < toxic[use].sum() < len(use):
+            return None
+        model = TextClassifier.untrained(seed)
+        model.train([words[i] for i in use], toxic[use], epochs, seed)
+        return model
+
+    model, counts = fitted(np.arange(len(examples))), []
+    for k in range(folds if model else 0):
+        if without := fitted(np.flatnonzero(fold != k)):
+            unseen = texts.join(known.where(F.col("fold") == k), "doc_id").select("toxic", "text")
+            logits = unseen.mapInArrow(functools.partial(_labelled_logits, model=without), "toxic int, language int, bin int")
+            counts += logits.groupBy("toxic", "language", "bin").count().collect()
+    return ToxicityDetector(model, best_thresholds(counts, len(FUNCTION_WORDS) + 1) if counts else np.zeros(len(FUNCTION_WORDS) + 1))
 
 
 def score_toxicity(docs: DataFrame, detector: ToxicityDetector) -> DataFrame:
