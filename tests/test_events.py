@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierline.plans import events, orders
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input
 from tierline.sources.topics import publish_events, topic_stream_scan
-from tierline.streaming.topic_ingest import RAW_TABLE, ingest_topic_raw
+from tierline.streaming.topic_ingest import RAW_TABLE, ingest_topic_raw, typed_records
 
 FOLDERS = ["sf0.01", "odd"]
 RAW_COLS = ["raw_json", "topic", "partition", "offset", "timestamp"]
@@ -117,3 +117,27 @@ def test_enriched_job_stores_every_published_record(spark):
 )
 def test_feed_quality_reports(spark, folder, duck, query, sql):
     assert_same_bag(query(spark, folder), duck, sql)
+
+
+# Payloads made up for this test, deliberately damaged ones among them.
+PAYLOADS = {
+    '{"order_id":1,"item_name":5,"price":2}': (1, None, None, 2.0, None),
+    '{"order_id":"1","item_id":2,"item_name":true,"price":"2.5","event_timestamp":{"at":1}}': (None, 2, None, None, None),
+    ' {"order_id":1.5,"item_id":12345678901234567890,"price":1e3,"item_name":"é","more":[1]}\n': (None, None, "é", 1000.0, None),
+    '{"order_id":null,"event_timestamp":""}': (None, None, None, None, ""),
+    '{"order_id":1} xyz': (None,) * 5,
+    '{"order_id":1},{"order_id":2}': (None,) * 5,
+    '{"order_id":1}],[2': (None,) * 5,
+    "{'order_id':1}": (None,) * 5,
+    '{"order_id":1': (None,) * 5,
+    '[{"order_id":1}]': (None,) * 5,
+    "1": (None,) * 5,
+    "": (None,) * 5,
+    None: (None,) * 5,
+}
+
+
+def test_only_values_of_the_right_type_are_read(spark):
+    records = spark.createDataFrame([(v,) for v in PAYLOADS], "value string")
+    typed = typed_records(records.repartition(1)).drop("_ingest_timestamp")
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(PAYLOADS.values(), key=repr)

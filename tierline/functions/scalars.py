@@ -53,13 +53,45 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+# JSON types, as Spark names those of a VARIANT value, that a field of a column type may have.
+_WHOLE, _NUMBER = r"BIGINT", r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*"
+_JSON_TYPES = {
+    T.StringType: "STRING",
+    T.BooleanType: "BOOLEAN",
+    **dict.fromkeys((T.ByteType, T.ShortType, T.IntegerType, T.LongType), _WHOLE),
+    **dict.fromkeys((T.FloatType, T.DoubleType, T.DecimalType), _NUMBER),
+}
+
+
 def parse_json_fields(c: Column | str, schema: T.StructType | str) -> Column:
-    """Parse JSON text against a struct; malformed text gives a struct of NULLs.
+    """Parse JSON text against a struct; text that is not one JSON object gives a struct of NULLs.
 
     A missing field, an explicit null or a value of the wrong type gives NULL in
-    that field only, and unknown fields are ignored.
+    that field only, and unknown fields are ignored. Text is never read from a
+    number, nor a number from text. An object that names a field twice is not
+    readable.
+
+    Spark's JSON parser ignores what follows the first value. The text is
+    therefore parsed as the first element of an array whose second one is a hash
+    of the text: only if that is found behind it was the text read to its end.
     """
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    fields = schema.fields if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema).fields
+    text = _col(c)
+    end = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    complete = F.try_variant_get(parsed, "$[1]", "bigint") == end
+
+    def value(field: T.StructField) -> Column:
+        mark = '"' if "'" in field.name else "'"
+        path = f"$[0][{mark}{field.name}{mark}]"
+        found = F.try_variant_get(parsed, path, field.dataType.simpleString())
+        allowed = _JSON_TYPES.get(type(field.dataType))
+        if allowed:
+            kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+            return F.when(complete & kind.rlike(f"^({allowed})$"), found).alias(field.name)
+        return F.when(complete, found).alias(field.name)
+
+    return F.struct(*[value(f) for f in fields])
 
 
 def utc_wall_time(ts: Column | str) -> Column:

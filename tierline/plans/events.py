@@ -120,9 +120,9 @@ WITH v AS (
 SELECT
   CASE WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'order_id' AS BIGINT) END AS order_id,
   CASE WHEN json_type(j, '$.item_id') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'item_id' AS BIGINT) END AS item_id,
-  CASE WHEN json_type(j, '$.item_name') = 'NULL' THEN NULL ELSE j->>'item_name' END AS item_name,
+  CASE WHEN json_type(j, '$.item_name') = 'VARCHAR' THEN j->>'item_name' END AS item_name,
   CASE WHEN json_type(j, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j->>'price' AS DOUBLE) END AS price,
-  CASE WHEN json_type(j, '$.event_timestamp') = 'NULL' THEN NULL ELSE j->>'event_timestamp' END AS event_timestamp
+  CASE WHEN json_type(j, '$.event_timestamp') = 'VARCHAR' THEN j->>'event_timestamp' END AS event_timestamp
 FROM v
 """
 
