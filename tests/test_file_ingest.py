@@ -1,5 +1,7 @@
 """Incremental CSV ingestion of files whose headers drift."""
 
+import os
+
 import pytest
 from tierline.streaming import file_ingest
 from tierline.streaming.file_ingest import CsvFileIngest
@@ -48,3 +50,31 @@ def test_nothing_of_a_line_is_lost(spark, tmp_path):
         (2, "a.csv", '{"_line":"2,,extra,more"}'),
         (3, "a.csv", None),
     }
+
+
+# Made-up files whose values widen the types of "a" and "b" in every order.
+WIDENING = {
+    "1.csv": "id,a,b,c\n1,007,2026-01-01 10:00:00,1\n",
+    "2.csv": "id,a,b\n2,2.50,2026-01-02T10:00:00Z\n",
+    "3.csv": "B,id,A\n,3,-1e3\n",
+    "4.csv": "id,d,b\n4,x,\n5, 7,soon\n",
+}
+
+
+def test_order_and_batch_size_do_not_matter(spark, tmp_path):
+    results = set()
+    for n, (order, size, trigger) in enumerate([("1234", 1, "availableNow"), ("4321", 1, "availableNow"), ("2413", 3, "once"), ("3142", 9, "once")]):
+        root = tmp_path / str(n)
+        (root / "in").mkdir(parents=True)
+        for age, name in enumerate(order):
+            (root / "in" / f"{name}.csv").write_text(WIDENING[f"{name}.csv"])
+            os.utime(root / "in" / f"{name}.csv", (1_000_000 + age, 1_000_000 + age))
+        ingest = _ingest(spark, root)
+        ingest.max_files_per_trigger = size
+        ingest.run(trigger)
+        assert ingest.read_audit().count() == -(-4 // size)
+        rows = ingest.read_bronze().drop("_ingest_timestamp", "_source_path", "_ingest_batch")
+        results.add((rows.schema.simpleString(), tuple(sorted(map(repr, rows.collect())))))
+    ((schema, rows),) = results
+    assert schema.startswith("struct<id:bigint,a:double,b:string,c:bigint,d:string,") and len(rows) == 5
+    assert "b='2026-01-02T10:00:00Z'" in rows[1] and "d=' 7'" in rows[4]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tierline.functions import encode_events, parse_json
 from tierline.plans.common import new_lakehouse, new_run_dir
 from tierline.plans.orders import append_numbered_batch
-from tierline.sources.files import file_stream_scan, write_small_file
+from tierline.sources.files import file_stream_scan
+from tierline.sources.storage import write_small_file
 from tierline.sources.tables import ensure_table, insert_select, overwrite_merge_schema, overwrite_table, query_temp_view
 from tierline.streaming.sinks import read_appended, stream_append_path
 from tierline.streaming.triggers import run_with_trigger
@@ -32,7 +33,7 @@ def test_tables_create_append_and_query(spark):
 
 def test_file_stream_reads_nested_folders(spark, tmp_path):
     for folder, rows in [("batch_001", "1,a\n2,b\n"), ("batch_002", "3,c\n")]:
-        write_small_file(str(tmp_path / "in" / folder / "f.csv"), "id,name\n" + rows)
+        write_small_file(spark, str(tmp_path / "in" / folder / "f.csv"), "id,name\n" + rows)
     stream = file_stream_scan(spark, str(tmp_path / "in"), "id int, name string")
     writer = stream.writeStream.format("memory").queryName("nested_files").option("checkpointLocation", str(tmp_path / "ck"))
     run_with_trigger(writer)
@@ -41,11 +42,11 @@ def test_file_stream_reads_nested_folders(spark, tmp_path):
 
 def test_stream_append_path_accepts_new_columns_and_resumes(spark, tmp_path):
     landing = tmp_path / "in"
-    write_small_file(str(landing / "a.json"), '{"id": 1}\n')
+    write_small_file(spark, str(landing / "a.json"), '{"id": 1}\n')
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = spark.readStream.schema("id long, code string").json(str(landing))
     stream_append_path(stream.select("id"), out, ck)
-    write_small_file(str(landing / "b.json"), '{"id": 2, "code": "X"}\n')
+    write_small_file(spark, str(landing / "b.json"), '{"id": 2, "code": "X"}\n')
     stream_append_path(spark.readStream.schema("id long, code string").json(str(landing)), out, ck)
     rows = sorted((r.id, r.code) for r in read_appended(spark, out).collect())
     assert rows == [(1, None), (2, "X")]
@@ -79,13 +80,13 @@ def test_file_ingest_infers_unhinted_columns_and_rescues(spark, tmp_path):
 
     landing = tmp_path / "land"
     # made-up files: a second file brings two new columns and an unreadable id
-    write_small_file(str(landing / "batch_001" / "a.csv"), "id,name\n1,x\n2,y\n")
+    write_small_file(spark, str(landing / "batch_001" / "a.csv"), "id,name\n1,x\n2,y\n")
     state = new_run_dir(spark, "infer")
     ingest = CsvFileIngest(spark, str(landing), f"{state}/bronze", f"{state}/ck", f"{state}/schema", f"{state}/audit", {"id": "bigint"})
     ingest.run()
-    write_small_file(str(landing / "batch_002" / "b.csv"), '\ufeff"name",id,promo_count,note\nz,n/a,3,"a,b"\nw,4,,\n')
+    write_small_file(spark, str(landing / "batch_002" / "b.csv"), '\ufeff"name",id,promo_count,note\nz,n/a,3,"a,b"\nw,4,,\n')
     ingest.run()
-    assert ingest.stored_columns() == [("id", "bigint"), ("name", "string"), ("promo_count", "int"), ("note", "string")]
+    assert ingest.stored_columns() == [("id", "bigint"), ("name", "string"), ("note", "string"), ("promo_count", "bigint")]
     rows = sorted(((r.id, r.name, r.promo_count, r.note, r._rescued_data) for r in ingest.read_bronze().collect()), key=repr)
     assert rows == sorted([(1, "x", None, None, None), (2, "y", None, None, None), (None, "z", 3, "a,b", '{"id":"n/a"}'), (4, "w", None, None, None)], key=repr)
 

@@ -21,7 +21,7 @@ from tierline.plans.orders import (
     export_sharded_csv,
     shard_export_rows,
 )
-from tierline.sources.files import make_folder
+from tierline.sources.storage import make_folder
 from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table
 from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, micro_batch_audit
 from tierline.streaming.triggers import AVAILABLE_NOW
@@ -74,7 +74,7 @@ def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "order-files")
     landing = f"{run}/landing/orders"
     rows = stored(shard_export_rows(read_input(spark, data_dir, "order_details")), "shards")
-    export_sharded_csv(rows, landing).collect()
+    export_sharded_csv(rows, landing)
     lake = new_lakehouse(spark, "orders")
     ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)
     return run_order_file_ingest(ingest, lake)
@@ -99,7 +99,7 @@ def order_scenario_ingestion_job(spark: SparkSession, data_dir: str, seed: int =
     lake = new_lakehouse(spark, "orders")
     ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)
     make_folder(spark, landing)
-    export_sharded_csv(stored(shard_export_rows(details), "shards"), landing).collect()
+    export_sharded_csv(stored(shard_export_rows(details), "shards"), landing)
     run_order_file_ingest(ingest, lake)
     for rows, offset, code in [(RELOAD_ROWS, RELOAD_OFFSET, None), (SCHEMA_CHANGE_ROWS, SCHEMA_CHANGE_OFFSET, SCHEMA_CHANGE_CODE)]:
         drawn = sample_exact(details, rows, ORDER_COLUMNS, seed)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from tierline.operators.sampling import sample_exact
 from tierline.operators.windows import assign_shards
 from tierline.plans.common import new_run_dir, read_input, stored
 from tierline.plans.menu import latest_updates
-from tierline.sources.files import csv_scan_inferred, filesystem_of, write_named_text_files
+from tierline.sources.files import csv_scan_inferred, write_named_text_files
+from tierline.sources.storage import names_in
 from tierline.sources.topics import publish_events
 
 ORDER_COLUMNS = ["order_details_id", "order_id", "item_id"]
@@ -191,7 +191,7 @@ def order_shard_export(
     one computation of the shard assignment.
     """
     rows = stored(shard_export_rows(read_input(spark, data_dir, "order_details"), shards, per_batch, source, at), "shards")
-    export_sharded_csv(rows, new_run_dir(spark, "landing") + "/orders").collect()
+    export_sharded_csv(rows, new_run_dir(spark, "landing") + "/orders")
     return rows
 
 
@@ -231,12 +231,10 @@ def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFr
     names are listed, on the driver. Returns the written rows with their folder.
     """
     spark = batch.sparkSession
-    fs, base = filesystem_of(root)
-    listing = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    folders = [(f"{info.base_name}/",) for info in listing if info.type == pafs.FileType.Directory]
+    folders = [(f"{name}/",) for name, is_folder in names_in(spark, root) if is_folder]
     existing = spark.createDataFrame(folders, "file_path string")
     numbered = stored(batch.withColumn("batch_folder", batch_label(next_batch_number(existing))), "batch")
-    write_scenario_batch(numbered, root, file_stem).collect()
+    write_scenario_batch(numbered, root, file_stem)
     return numbered
 
 
@@ -252,7 +250,7 @@ def order_batch_reload(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
         ),
         "batch",
     )
-    write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_reload").collect()
+    write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_reload")
     return batch
 
 
@@ -269,7 +267,7 @@ def order_batch_schema_change(spark: SparkSession, data_dir: str, seed: int = DE
         ),
         "batch",
     )
-    write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_schema_change").collect()
+    write_scenario_batch(batch, new_run_dir(spark, "landing") + "/orders", "order_details_schema_change")
     return batch
 
 

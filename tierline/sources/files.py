@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierline.session import stored
+from tierline.sources.storage import HiddenFolder, names_in, put_in_place
+
 # A null marker that never occurs in text. Spark's CSV reader then reads an
 # unquoted empty field as NULL and a quoted empty field ("") as an empty string.
 _NEVER_NULL_TOKEN = "\u0000"
@@ -109,27 +109,6 @@ def file_lineage(df: DataFrame, name_col: str | None = "_source_file", path_col:
     return df.withColumns(cols)
 
 
-def filesystem_of(root: str) -> tuple[pafs.FileSystem, str]:
-    """The pyarrow file system of a path or URI, and the path within it."""
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(root)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder through Spark's file system, so that a file stream can start before any file lands."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
-
-
-def write_small_file(path: str, text: str) -> None:
-    """Write (or replace) one small text file from the driver, e.g. a job's audit record."""
-    fs, local = filesystem_of(path)
-    fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(local) as out:
-        out.write(text.encode("utf-8"))
-
-
 def write_named_text_files(
     df: DataFrame,
     root: str,
@@ -142,65 +121,34 @@ def write_named_text_files(
 ) -> DataFrame:
     """Write each group of rows to the file ``root/<path_col>``, lines in order.
 
-    Rows are hash-partitioned by file and sorted within each task, so a file is
-    written by exactly one task, batch by batch, without holding it in memory.
-    The first line is ``header`` or the row's ``header_col`` value; a row with a
-    NULL line only creates the file. A retried task rewrites its files whole.
-    On a local file system ``mtime_col`` (epoch seconds) sets each file's
-    modification time, which file streams use to take files in arrival order.
-    Returns one row per file with its line count; the write happens when that
-    result is evaluated.
+    The first line is ``header`` or the greatest ``header_col`` of the group; a
+    row with a NULL line only creates the file. ``mtime_col`` (epoch seconds)
+    sets the modification time, by which file streams order files.
+
+    Spark's text writer makes one file for each group in a hidden folder, by one
+    task each, so files of any size need little memory. Complete files are then
+    given their names by the driver, which handles a name for each file and no
+    rows. Returns one row per file with its line count.
     """
-    fields = [path_col, line_col] + ([header_col] if header_col else []) + ([mtime_col] if mtime_col else [])
-    prepared = df.select(*fields, *[c for c in order_cols if c not in fields]).repartition(F.col(path_col)).sortWithinPartitions(path_col, *order_cols)
-
-    # The task function only uses the standard library, pandas and pyarrow, so
-    # executors need nothing of this package installed.
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if root.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
-        else:
-            fs, base = pafs.FileSystem.from_uri(root)
-        current, stream, count, mtime = None, None, 0, None
-        written: list[tuple[str, int]] = []
-
-        def close() -> None:
-            if stream is not None:
-                stream.close()
-                written.append((current, count))
-                if mtime is not None and isinstance(fs, pafs.LocalFileSystem):
-                    os.utime(f"{base}/{current}", (mtime, mtime))
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            paths = pdf[path_col].to_numpy()
-            lines = pdf[line_col].to_numpy()
-            heads = pdf[header_col].to_numpy() if header_col else None
-            times = pdf[mtime_col].to_numpy() if mtime_col else None
-            start = 0
-            n = len(pdf)
-            while start < n:
-                p = paths[start]
-                end = start
-                while end < n and paths[end] == p:
-                    end += 1
-                if p != current:
-                    close()
-                    target = f"{base}/{p}"
-                    fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    stream = fs.open_output_stream(target)
-                    current, count = p, 0
-                    mtime = float(times[start]) if times is not None else None
-                    first = header if header is not None else (heads[start] if heads is not None else None)
-                    if first is not None:
-                        stream.write((first + "\n").encode("utf-8"))
-                chunk = [x for x in lines[start:end] if x is not None]
-                if chunk:
-                    stream.write(("\n".join(chunk) + "\n").encode("utf-8"))
-                count += len(chunk)
-                start = end
-        close()
-        yield pd.DataFrame(written, columns=["file", "lines"])
-
-    return prepared.mapInPandas(write_partition, "file string, lines long")
+    spark = df.sparkSession
+    first_line = F.lit(header) if header is not None else F.max(header_col) if header_col else F.lit(None)
+    mtime = (F.max(mtime_col) * 1000).cast("long") if mtime_col else F.lit(None).cast("long")
+    per_file = df.groupBy(F.col(path_col).alias("file")).agg(
+        F.count(line_col).alias("lines"), first_line.cast("string").alias("header"), mtime.alias("modified_ms")
+    )
+    files = stored(per_file.withColumn("number", F.xxhash64("file")), "named-files")
+
+    number = F.xxhash64(path_col).alias("number")
+    order = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order_cols)]
+    body = df.where(F.col(line_col).isNotNull()).select(number, F.col(line_col).alias("value"), F.lit(1).alias("_part"), *order)
+    heads = files.where("header IS NOT NULL OR lines = 0").select(
+        "number", F.col("header").alias("value"), F.lit(0).alias("_part"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in body.schema.fields[3:]]
+    )
+    lines = heads.union(body).repartition("number").sortWithinPartitions("number", "_part", *[f"_order{i}" for i in range(len(order))])
+    with HiddenFolder(spark, root) as hidden:
+        lines.select("number", "value").write.partitionBy("number").text(hidden)
+        for row in files.select("file", "number", "modified_ms").toLocalIterator():
+            folder = f"{hidden}/number={row['number']}"
+            (written,) = [name for name, _ in names_in(spark, folder) if name.startswith("part-")]
+            put_in_place(spark, f"{folder}/{written}", f"{root}/{row['file']}", row["modified_ms"])
+    return files.select("file", "lines")

@@ -12,14 +12,17 @@ batch job (``foreachBatch``):
 2. Data lines are split as CSV and bound to columns by the names in their own
    file's header (byte-order mark and quotes removed, upper and lower case
    alike), so reordered, missing and new columns all land in the right place.
-3. Columns seen for the first time get a type from the schema hints, or one
-   inferred from the micro-batch's values; the widened schema is stored as a
-   new version once the batch is written. Known columns keep their stored type.
-4. Values are cast with ``try_cast``; a value unreadable as its column's type
-   becomes NULL and its text is kept in ``_rescued_data`` (a JSON object of
-   column to text), so nothing is lost. Values of a column named like one of
-   the lineage columns are kept there too, and so is the whole line when it
-   has more fields than the header. An empty line is a row of NULLs.
+3. A column named in the schema hints has the hint's type. Values are cast with
+   ``try_cast``; one that is unreadable as its column's type becomes NULL and its
+   text is kept in ``_rescued_data`` (a JSON object of column to text), so nothing
+   is lost. Values of a column named like one of the lineage columns are kept
+   there too, and so is the whole line when it has more fields than the header.
+   An empty line is a row of NULLs.
+4. Any other column is stored as text. Which types its values fit is observed
+   while they are written, merged with what earlier batches showed, and stored
+   in the schema log. Reading casts the text to the first type that all values
+   fit. The same files give the same table, in whatever order and in however
+   many micro-batches they arrive.
 5. The rows overwrite the partition ``_ingest_batch=<batch id>`` of the bronze
    folder, so a micro-batch replayed after a failure replaces its own output
    instead of adding to it.
@@ -31,15 +34,17 @@ as a small file named by its batch id, so a replay replaces it.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tierline.sources.files import write_small_file
+from tierline.functions.inference import all_misfits, canonical_order, inferred_type, merged
+from tierline.sources.storage import write_small_file
 from tierline.streaming.sinks import BATCH_COLUMN, write_batch_partition
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
 
@@ -48,12 +53,8 @@ RESCUED = "_rescued_data"
 WHOLE_LINE = "_line"
 LINEAGE = ["_ingest_timestamp", "_source_file", "_source_path"]
 
-# Types tried, narrowest first, for a column seen for the first time; a column
-# none of them can read (or with no values yet) is a string.
-INFERRED_TYPES = ["int", "bigint", "double", "boolean", "timestamp"]
-
 AUDIT_SCHEMA = "batch_id long, files long, started_at timestamp, finished_at timestamp"
-SCHEMA_LOG = "version long, columns string"
+SCHEMA_LOG = "version long, columns array<struct<name: string, declared: string, misfits: int>>"
 
 
 def header_names(header: Column) -> Column:
@@ -62,24 +63,21 @@ def header_names(header: Column) -> Column:
     return F.transform(F.split(text, ","), lambda x: F.regexp_replace(F.trim(x), '^"(.*)"$', "$1"))
 
 
-def infer_types(rows: DataFrame, raw: dict[str, Column]) -> dict[str, str]:
-    """The narrowest type of ``INFERRED_TYPES`` that reads every non-NULL value of each column."""
-    aggs = []
-    for i, (_, v) in enumerate(raw.items()):
-        aggs.append(F.count(v).alias(f"n{i}"))
-        for j, t in enumerate(INFERRED_TYPES):
-            aggs.append(F.count_if(v.isNotNull() & v.try_cast(t).isNull()).alias(f"f{i}_{j}"))
-    counts = rows.agg(*aggs).first()
-    out = {}
-    for i, name in enumerate(raw):
-        chosen = "string"
-        if counts[f"n{i}"]:
-            for j, t in enumerate(INFERRED_TYPES):
-                if counts[f"f{i}_{j}"] == 0:
-                    chosen = t
-                    break
-        out[name] = chosen
-    return out
+@dataclass(frozen=True)
+class SeenColumn:
+    """A column of the landed files: its declared type, or what its values so far tell about its type."""
+
+    name: str
+    declared: str | None
+    misfits: int | None = None
+
+    @property
+    def data_type(self) -> str:
+        return self.declared or inferred_type(self.misfits)
+
+    def seen_again(self, other: SeenColumn) -> SeenColumn:
+        """Both observations together: the spelling with more small letters, and the declared type that the column was first stored with."""
+        return SeenColumn(max(self.name, other.name), self.declared, merged(self.misfits, other.misfits))
 
 
 @dataclass
@@ -96,32 +94,51 @@ class CsvFileIngest:
     max_files_per_trigger: int = 1000
     # A file this much older than the newest one seen is skipped by file streams.
     max_file_age: str = "3650d"
-    _columns: list[tuple[str, str]] | None = field(default=None, init=False, repr=False)
+    _seen: dict[str, SeenColumn] | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ schema store
 
-    def stored_columns(self) -> list[tuple[str, str]]:
-        """Column names and types of the latest stored schema version, in order.
+    def _columns_seen(self) -> dict[str, SeenColumn]:
+        """All columns of the schema log by lower-case name, merged over its versions.
 
-        Read from the schema log once, then kept in memory as batches extend it.
+        Read from the log once, then kept in memory as batches extend it.
         """
-        if self._columns is None:
+        if self._seen is None:
             try:
-                log = self.spark.read.schema(SCHEMA_LOG).json(self.schema_log)
-                latest = log.orderBy(F.desc("version")).first()
+                versions = self.spark.read.schema(SCHEMA_LOG).json(self.schema_log).orderBy("version").collect()
             except AnalysisException:
-                latest = None
-            self._columns = [tuple(c) for c in json.loads(latest["columns"])] if latest else []
-        return list(self._columns)
+                versions = []
+            self._seen = {}
+            for version in versions:
+                self._seen = self._with(SeenColumn(**c.asDict()) for c in version["columns"])
+        return self._seen
+
+    def _with(self, columns: Iterable[SeenColumn]) -> dict[str, SeenColumn]:
+        out = dict(self._columns_seen())
+        for c in columns:
+            key = c.name.lower()
+            out[key] = out[key].seen_again(c) if key in out else c
+        return out
+
+    def _store_seen(self, version: int, seen: dict[str, SeenColumn]) -> None:
+        """Add a version to the schema log that holds what this batch changed, if anything."""
+        changed = [c for key, c in seen.items() if self._columns_seen().get(key) != c]
+        if changed:
+            record = {"version": version, "columns": [asdict(c) for c in changed]}
+            write_small_file(self.spark, f"{self.schema_log}/version-{version:010d}.json", json.dumps(record) + "\n")
+            self._seen = seen
+
+    def _in_order(self) -> list[SeenColumn]:
+        seen = self._columns_seen()
+        return [seen[n] for n in canonical_order(seen, self.schema_hints)]
 
-    def _store_columns(self, version: int, columns: list[tuple[str, str]]) -> None:
-        row = [(version, json.dumps(columns))]
-        self.spark.createDataFrame(row, SCHEMA_LOG).coalesce(1).write.mode("append").json(self.schema_log)
-        self._columns = list(columns)
+    def stored_columns(self) -> list[tuple[str, str]]:
+        """Column names and types: those with a hint in the order of the hints, then the others by name."""
+        return [(c.name, c.data_type) for c in self._in_order()]
 
     def bronze_schema(self) -> str:
-        """DDL of the stored columns, then rescued data and lineage, then the batch partition column."""
-        ddl = ", ".join(f"`{n}` {t}" for n, t in self.stored_columns())
+        """DDL of the bronze files: the columns as stored, rescued data and lineage, then the batch partition column."""
+        ddl = ", ".join(f"`{c.name}` {c.declared or 'string'}" for c in self._in_order())
         extra = f"{RESCUED} string, _ingest_timestamp timestamp, _source_file string, _source_path string, {BATCH_COLUMN} long"
         return f"{ddl}, {extra}" if ddl else extra
 
@@ -157,24 +174,15 @@ class CsvFileIngest:
             pos = F.array_position(names, F.lower(F.lit(name))).cast("int")
             return F.nullif(F.get(F.col("_fields"), pos - 1), F.lit(""))
 
-        columns = self.stored_columns()
-        taken = {n.lower() for n in (*(n for n, _ in columns), RESCUED, *LINEAGE, BATCH_COLUMN)}
-        hinted = {n.lower(): n for n in self.schema_hints}
-        fresh: list[str] = []
-        for name in (n for header in headers for n in header if n):
-            if name.lower() not in taken:
-                taken.add(name.lower())
-                fresh.append(hinted.get(name.lower(), name))
-        # hinted columns take the hints' order, the rest their order of appearance
-        new = [n for n in self.schema_hints if n in fresh] + [n for n in fresh if n not in self.schema_hints]
-        if new:
-            unhinted = {n: raw(n) for n in new if n not in self.schema_hints}
-            inferred = infer_types(data, unhinted) if unhinted else {}
-            columns = columns + [(n, self.schema_hints.get(n) or inferred[n]) for n in new]
-
-        typed = [raw(n).try_cast(t).alias(n) for n, t in columns]
-        failed = [F.struct(F.lit(n).alias("k"), F.when(raw(n).isNotNull() & raw(n).try_cast(t).isNull(), raw(n)).alias("v")) for n, t in columns]
         reserved = {n.lower() for n in (RESCUED, *LINEAGE, BATCH_COLUMN)}
+        hints = {n.lower(): (n, t) for n, t in self.schema_hints.items()}
+        named = {n for header in headers for n in header if n and n.lower() not in reserved}
+        here = self._with(SeenColumn(*hints.get(n.lower(), (n, None))) for n in sorted(named))
+
+        declared = [(c.name, c.declared) for c in here.values() if c.declared]
+        inferred = [c.name for c in here.values() if not c.declared]
+        typed = [raw(n).try_cast(t).alias(n) for n, t in declared] + [raw(n).alias(n) for n in inferred]
+        failed = [F.struct(F.lit(n).alias("k"), F.when(raw(n).isNotNull() & raw(n).try_cast(t).isNull(), raw(n)).alias("v")) for n, t in declared]
         clashing = sorted({n for header in headers for n in header if n.lower() in reserved})
         failed += [F.struct(F.lit(n).alias("k"), raw(n).alias("v")) for n in clashing]
         beyond = F.exists(F.slice("_fields", F.size("_names") + 1, F.lit(width)), lambda x: x.isNotNull() & (x != ""))
@@ -188,12 +196,17 @@ class CsvFileIngest:
             "_source_file",
             "_source_path",
         )
+        types = Observation()
+        if inferred:
+            out = out.observe(types, *[all_misfits(F.col(f"`{n}`")).alias(n) for n in inferred])
         write_batch_partition(out, self.bronze_path, batch_id, BATCH_COLUMN)
-        if new:  # only after the write, so that a failed batch leaves no schema behind
-            self._store_columns(batch_id, columns)
+        if inferred:
+            observed = types.get
+            here = here | {n.lower(): replace(here[n.lower()], misfits=merged(here[n.lower()].misfits, observed[n])) for n in inferred}
+        self._store_seen(batch_id, here)  # only after the write, so that a failed batch leaves no schema behind
         finished = datetime.now(timezone.utc)
         record = {"batch_id": batch_id, "files": files, "started_at": started.isoformat(), "finished_at": finished.isoformat()}
-        write_small_file(f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
+        write_small_file(self.spark, f"{self.audit_path}/batch-{batch_id:010d}.json", json.dumps(record) + "\n")
 
     # ------------------------------------------------------------ running
 
@@ -214,16 +227,17 @@ class CsvFileIngest:
         )
 
     def run(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-        self._columns = None
+        self._seen = None
         writer = self.stream().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
         return run_with_trigger(writer, trigger)
 
     def read_bronze(self) -> DataFrame:
-        """All ingested rows under the latest stored schema; older files read missing columns as NULL."""
+        """All ingested rows with the types that fit every value so far; older files read missing columns as NULL."""
         try:
-            return self.spark.read.schema(self.bronze_schema()).parquet(self.bronze_path)
+            rows = self.spark.read.schema(self.bronze_schema()).parquet(self.bronze_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.bronze_schema())
+            rows = self.spark.createDataFrame([], self.bronze_schema())
+        return rows.withColumns({c.name: F.col(f"`{c.name}`").cast(c.data_type) for c in self._in_order() if not c.declared})
 
     def read_audit(self) -> DataFrame:
         """One row per micro-batch; a replayed batch has overwritten its own record."""

@@ -13,19 +13,17 @@ DEFAULT_INTERVAL = "10 seconds"
 def run_with_trigger(writer: DataStreamWriter, mode: str = AVAILABLE_NOW, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Start ``writer`` with the trigger named by ``mode``.
 
-    ``availableNow`` (the default) processes everything present, in as many
-    micro-batches as the source limits allow, and ``once`` in one micro-batch;
-    both block until done. ``processingTime`` starts a micro-batch every
-    ``interval`` and returns the running query for the caller to stop.
+    ``availableNow`` (the default) and ``once`` both take everything present, in
+    as many micro-batches as the source's limits ask for, and block until done.
+    Spark's own trigger of the name ``once`` is not used, as it ignores those
+    limits. ``processingTime`` starts a micro-batch every ``interval`` and
+    returns the running query for the caller to stop.
     """
-    if mode == AVAILABLE_NOW:
-        query = writer.trigger(availableNow=True).start()
-    elif mode == ONCE:
-        query = writer.trigger(once=True).start()
-    elif mode == PROCESSING_TIME:
+    if mode == PROCESSING_TIME:
         return writer.trigger(processingTime=interval).start()
-    else:
+    if mode not in (AVAILABLE_NOW, ONCE):
         raise ValueError(f"unknown trigger mode {mode!r}")
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
