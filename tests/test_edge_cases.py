@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tierline.functions import batch_number, first_element_field, iso_timestamp_utc, simple_lower
 from tierline.operators.sampling import sample_exact
 from tierline.plans import orders, population, reports
-from tierline.sources.files import csv_scan_declared, csv_scan_inferred, json_records_scan, write_small_file
+from tierline.sources.files import csv_scan_declared, csv_scan_inferred, json_records_scan
 from tierline.streaming.topic_ingest import typed_records
 
 
 def write(path, text):
-    write_small_file(str(path), text)
+    path.write_text(text)
 
 
 # ---------------------------------------------------------------- files

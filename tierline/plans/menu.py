@@ -18,7 +18,7 @@ from tierline.operators.joins import anti_join_current
 from tierline.operators.relational import stamp_ingestion
 from tierline.operators.windows import latest_per_key
 from tierline.plans.common import new_lakehouse, read_input
-from tierline.sources.files import csv_scan_declared, file_lineage
+from tierline.sources.files import csv_scan_declared
 from tierline.sources.tables import Lakehouse, ensure_table, overwrite_merge_schema, overwrite_table
 
 # Declared schema of a menu CSV file, bound by position.
@@ -46,8 +46,7 @@ def bronze_snapshot(spark: SparkSession, path: str, lake: Lakehouse, at: datetim
     and ``_ingestion_timestamp`` one load time for all rows. Columns the table
     already has but the files lack are kept, as NULL.
     """
-    rows = csv_scan_declared(spark, path, MENU_SCHEMA)
-    rows = file_lineage(rows, name_col=None, path_col="_source_file")
+    rows = csv_scan_declared(spark, path, MENU_SCHEMA, source_path_col="_source_file")
     rows = stamp_ingestion(rows, "_ingestion_timestamp", at)
     return overwrite_merge_schema(rows, lake, table)
 

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierline.functions.inference import all_misfits, inferred_type
 from tierline.session import stored
+from tierline.sources.csv_records import csv_records, has_quoted_line_breaks
 from tierline.sources.storage import HiddenFolder, names_in, put_in_place
 
 # A null marker that never occurs in text. Spark's CSV reader then reads an
 # unquoted empty field as NULL and a quoted empty field ("") as an empty string.
 _NEVER_NULL_TOKEN = "\u0000"
 
-# Standard quoting: a quote within a quoted field is doubled, and a field may go
-# on over several lines. A file is then read by one task, as its lines cannot be
-# told apart from the middle.
-_QUOTING = {"escape": '"', "multiLine": "true"}
+# Standard quoting: a quote within a quoted field is doubled.
+_QUOTING = {"escape": '"'}
 
 
 def csv_scan_declared(
@@ -27,6 +27,7 @@ def csv_scan_declared(
     schema: T.StructType | str,
     keep_empty_strings: bool = True,
     recursive: bool = True,
+    source_path_col: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header line, binding the declared schema by position.
 
@@ -34,38 +35,35 @@ def csv_scan_declared(
     Values are taken as written: no trimming, and (with ``keep_empty_strings``)
     a quoted empty field stays an empty string while an unquoted one is NULL.
     Quoted fields may hold commas, line breaks and doubled quotes.
-    """
-    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True).options(**_QUOTING)
-    if keep_empty_strings:
-        reader = reader.option("nullValue", _NEVER_NULL_TOKEN)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    return reader.csv(path if isinstance(path, str) else list(path))
-
-
-def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str], widen_integers: bool = True) -> DataFrame:
-    """Read CSV with names from the header and types inferred from all the data.
+    ``source_path_col`` adds the path of each row's file.
 
-    Inference reads the input once before the load. With ``widen_integers``,
-    integer columns come out as 64-bit, since ids in these feeds are 64-bit
-    even where a sample would fit 32 bits.
+    Files of any size are read by many tasks. Only if a field holds a line break
+    are the lines first put together to records.
     """
-    df = (
-        spark.read.option("header", True)
-        .options(**_QUOTING)
-        .option("inferSchema", True)
-        .option("samplingRatio", 1.0)
-        .option("recursiveFileLookup", True)
-        .csv(path if isinstance(path, str) else list(path))
-    )
-    if widen_integers:
-        df = df.select(
-            *[
-                F.col(f"`{f.name}`").cast("bigint").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)) else F.col(f"`{f.name}`")
-                for f in df.schema.fields
-            ]
-        )
-    return df
+    options = _QUOTING | ({"nullValue": _NEVER_NULL_TOKEN} if keep_empty_strings else {})
+    if has_quoted_line_breaks(spark, path, recursive):
+        ddl = schema if isinstance(schema, str) else schema.toDDL()
+        rows = csv_records(spark, path, recursive).select("file_path", F.from_csv("record", ddl, options | {"multiLine": "true"}).alias("row"))
+        return rows.select("row.*", *([F.col("file_path").alias(source_path_col)] if source_path_col else []))
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True).options(**options)
+    rows = reader.option("recursiveFileLookup", recursive).csv(path if isinstance(path, str) else list(path))
+    return file_lineage(rows, name_col=None, path_col=source_path_col)
+
+
+def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read CSV with names from the header and types from all the data: bigint, double, timestamp or string.
+
+    The files are read once: their text is stored in columns, and which types
+    fit all values is observed on the way. All files need the columns of the
+    first one, in its order.
+    """
+    reader = spark.read.options(**_QUOTING, header="true", multiLine="true", recursiveFileLookup="true")
+    names = reader.csv(path if isinstance(path, str) else list(path)).columns  # reads one header, no rows
+    text = csv_scan_declared(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), keep_empty_strings=False)
+    types = Observation()
+    text = stored(text.observe(types, *[all_misfits(F.col(f"`{n}`")).alias(f"_{i}") for i, n in enumerate(names)]), "csv-text")
+    known = types.get
+    return text.select(*[F.col(f"`{n}`").cast(inferred_type(known[f"_{i}"])).alias(n) for i, n in enumerate(names)])
 
 
 def json_records_scan(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str | None = None) -> DataFrame:
