@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.inference import FORMS, all_misfits, inferred_type_column, misfits
+from tierline.operators.joins import broadcast_if_small
 from tierline.operators.relational import rekey_and_tag
 from tierline.operators.sampling import sample_exact
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input, stored
@@ -23,10 +25,11 @@ from tierline.plans.orders import (
 )
 from tierline.sources.storage import make_folder
 from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table
-from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, micro_batch_audit
+from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, header_names, micro_batch_audit
 from tierline.streaming.triggers import AVAILABLE_NOW
 
 BRONZE_ORDERS = "bronze_orders"
+ORDER_SCHEMA = "brz_orders_schema"
 SILVER_ORDERS = "slv_orders"
 QUARANTINED_ORDERS = "slv_orders_quarantine"
 
@@ -44,8 +47,13 @@ ORDER_FILE_HINTS = {
 }
 
 
-def order_file_ingest(spark: SparkSession, landing: str, lake: Lakehouse, state_dir: str, max_files_per_trigger: int = 1000) -> CsvFileIngest:
-    """The ingestion of order CSV files under ``landing`` into the bronze orders folder of ``lake``."""
+def order_file_ingest(
+    spark: SparkSession, landing: str, lake: Lakehouse, state_dir: str, max_files_per_trigger: int = 1000, types: dict[str, str] | None = None
+) -> CsvFileIngest:
+    """The ingestion of order CSV files under ``landing`` into the bronze orders folder of ``lake``.
+
+    ``types`` of columns, such as those of ``stored_types``, replace the known ones.
+    """
     return CsvFileIngest(
         spark,
         landing=landing,
@@ -53,7 +61,7 @@ def order_file_ingest(spark: SparkSession, landing: str, lake: Lakehouse, state_
         checkpoint=f"{state_dir}/checkpoint",
         schema_log=f"{state_dir}/schema",
         audit_path=f"{state_dir}/audit",
-        schema_hints=ORDER_FILE_HINTS,
+        schema_hints=ORDER_FILE_HINTS if types is None else types,
         max_files_per_trigger=max_files_per_trigger,
     )
 
@@ -108,6 +116,61 @@ def order_scenario_ingestion_job(spark: SparkSession, data_dir: str, seed: int =
     return with_order_columns(bronze)
 
 
+def landed_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every field of the data lines with the column name that its file's header gives it; NULL when empty.
+
+    ``files`` has ``file_path`` and ``header``, ``lines`` has ``file_path`` and
+    ``line``. Of columns that a header names twice the first counts, in any case.
+    """
+    heads = files.select("file_path", header_names(F.col("header")).alias("names"))
+    width = heads.agg(F.max(F.size("names"))).first()[0] or 1
+    heads, _ = broadcast_if_small(heads)
+    parsed = F.from_csv("line", ", ".join(f"_f{i} string" for i in range(width)), {"escape": '"'})
+    named = lines.select("file_path", parsed.alias("row")).join(heads, "file_path")
+    fields = F.arrays_zip("names", F.array(*[F.col(f"row._f{i}") for i in range(width)]).alias("fields"))
+    cells = named.select("names", F.posexplode(fields).alias("at", "field")).select("names", "at", "field.names", F.nullif("field.fields", F.lit("")).alias("value")).toDF("all", "at", "column_name", "value")
+    first = F.array_position(F.transform("all", F.lower), F.lower("column_name")) == F.col("at") + 1
+    return cells.where((F.col("column_name") != "") & first).select("column_name", "value")
+
+
+def infer_file_schema(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row for each column of the landed files: its type, values and files, whatever order the files came in.
+
+    The type is the first of bigint, double, timestamp and text that all values
+    fit. ``files`` needs ``file_path``, ``header`` and ``arrived_at``. Names that
+    differ only in case are one column.
+    """
+    key = F.lower("column_name").alias("key")
+    values = landed_fields(files, lines).groupBy(key).agg(
+        F.count("value").alias("value_count"),
+        F.count_if(misfits(F.col("value")) == 2 ** len(FORMS) - 1).alias("text_count"),
+        all_misfits(F.col("value")).alias("misfits"),
+    )
+    named = files.select("file_path", "arrived_at", F.explode(header_names(F.col("header"))).alias("column_name")).where("column_name <> ''")
+    columns = named.groupBy(key).agg(
+        F.max("column_name").alias("column_name"), F.count_distinct("file_path").alias("file_count"), F.min("arrived_at").alias("first_arrival")
+    )
+    return columns.join(values, "key", "left").select(
+        "column_name",
+        inferred_type_column(F.col("misfits")).alias("data_type"),
+        F.coalesce("value_count", F.lit(0)).alias("value_count"),
+        F.coalesce("text_count", F.lit(0)).alias("text_count"),
+        "file_count",
+        "first_arrival",
+    )
+
+
+def stored_types(lake: Lakehouse) -> dict[str, str]:
+    """The stored column types, as schema hints for an ingestion."""
+    return {r["column_name"]: r["data_type"] for r in lake.table(ORDER_SCHEMA).orderBy("column_name").collect()}
+
+
+def order_files_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the columns and types of all landed order files and store them for later ingestions."""
+    schema = infer_file_schema(read_input(spark, data_dir, "landing_files"), read_input(spark, data_dir, "landed_order_lines"))
+    return overwrite_table(schema, new_lakehouse(spark, "orders"), ORDER_SCHEMA)
+
+
 def conform_order_lines(bronze: DataFrame, lake: Lakehouse) -> DataFrame:
     """Store bronze order rows as distinct silver order lines, and the unreadable ones in a quarantine table.
 
