@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+from pathlib import Path
 
 import pytest
 from support import assert_same_bag, data_dir, duck_for, rows_of_spark
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tierline.operators import history as h
 from tierline.plans import menu
+from tierline.plans.common import new_lakehouse
+from tierline.sources.history_tables import HistoryTable
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -137,3 +142,47 @@ def test_refresh_with_empty_history_or_empty_snapshot(spark):
     assert h.apply_scd(empty_history(spark), empty_updates, T0).count() == 0
     hist = h.apply_scd(empty_history(spark), spark.createDataFrame([(1, "a", 1.0)], updates_schema), T0).checkpoint(eager=True)
     assert rows_of_spark(h.apply_scd(hist, empty_updates, T1)) == rows_of_spark(hist)  # nothing is deleted
+
+
+def stored_files(lake, is_current):
+    root = lake.table_dir(f"{menu.SILVER_MENU}_versions").removeprefix("file:")
+    return {(str(p), p.stat().st_mtime_ns) for p in Path(root).rglob(f"is_current={is_current}/*.parquet")}
+
+
+def test_a_stored_refresh_adds_only_what_it_closes(spark):
+    snapshots = spark.read.parquet(data_dir("odd") + "/menu_snapshots.parquet")
+    lake = new_lakehouse(spark, "menu")
+    times = sorted(r[0] for r in snapshots.select("snapshot_at").distinct().collect())
+    for t in times:
+        before = stored_files(lake, "false")
+        stored = menu.refresh_history(lake, menu.snapshot_rows(snapshots, F.lit(t)), t)
+        assert before <= stored_files(lake, "false")
+    want = rows_of_spark(menu.history(snapshots))
+    assert rows_of_spark(stored) == want
+    closed = stored_files(lake, "false")
+    assert rows_of_spark(menu.refresh_history(lake, menu.snapshot_rows(snapshots, F.lit(times[-1])), times[-1])) == want
+    assert stored_files(lake, "false") == closed
+
+
+def test_a_failed_refresh_leaves_no_trace(spark, monkeypatch):
+    lake = new_lakehouse(spark, "menu")
+    rows = lambda *r: spark.createDataFrame(list(r), "menu_item_id bigint, item_name string, price double")
+    menu.refresh_history(lake, rows((1, "a", 1.0), (2, "b", 1.0)), T0)
+    with monkeypatch.context() as broken:
+        broken.setattr(HistoryTable, "_show", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            menu.refresh_history(lake, rows((1, "a", 2.0)), T1)
+    assert {(r.menu_item_id, r.price) for r in menu.silver_menu(lake).read().collect()} == {(1, 1.0), (2, 1.0)}
+    after = menu.refresh_history(lake, rows((2, "b", 3.0)), T1).collect()
+    assert {(r.menu_item_id, r.price, r.is_current) for r in after} == {(1, 1.0, True), (2, 1.0, False), (2, 3.0, True)}
+    assert len(after) == 3
+
+
+def test_only_the_updates_are_shuffled(spark):
+    lake = new_lakehouse(spark, "menu")
+    updates = spark.createDataFrame([(i, "a", 1.0) for i in range(100)], "menu_item_id bigint, item_name string, price double")
+    menu.refresh_history(lake, updates, T0)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        h.next_versions(menu.silver_menu(lake).current(), updates.hint("merge"), T1).explain()
+    assert "SortMergeJoin" in out.getvalue() and out.getvalue().count("Exchange") == 1

@@ -7,9 +7,9 @@ interval ``[valid_from, valid_to)``, ``is_current`` and ``_processed_timestamp``
 
 Two ways to compute it are provided, and they agree:
 
-- ``apply_scd`` applies one snapshot of updates to an existing history: one
-  full outer join of the current rows with the updates, unioned with the
-  closed history. This is the incremental refresh, run once per snapshot.
+- ``next_versions`` applies one snapshot of updates to the current rows by one
+  full outer join. This is the incremental refresh, run once per snapshot; closed
+  versions take no part in it. ``apply_scd`` returns them too.
 - ``replay_history`` rebuilds the whole history from every snapshot at once.
   Because each applied snapshot leaves the current tracked value equal to the
   snapshot's value, a new version opens exactly where a key's tracked value
@@ -88,15 +88,15 @@ def classify_changes(current: DataFrame, source: DataFrame, key: str, tracked: s
     )
 
 
-def apply_scd(
-    history: DataFrame,
+def next_versions(
+    current: DataFrame,
     updates: DataFrame,
     at: datetime | str | Column,
     key: str = "menu_item_id",
     tracked: str = "price",
     overwritten: str = "item_name",
 ) -> DataFrame:
-    """The next history after applying one snapshot of updates at time ``at``.
+    """What becomes of the current rows of a history when one snapshot of updates is applied at time ``at``.
 
     ``updates`` holds at most one row per key. Per key: no current row inserts
     a version; a changed tracked value closes the current row (keeping its
@@ -105,8 +105,6 @@ def apply_scd(
     """
     names = history_columns(key, overwritten, tracked)
     when = _ts(at)
-    current = history.filter(F.col("is_current"))
-    closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False))).select(*names)
     src = updates.dropna(subset=[key]).select(key, overwritten, tracked)
     j = current.alias("t").join(src.alias("s"), F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
 
@@ -128,7 +126,20 @@ def apply_scd(
         .when(~t(overwritten).eqNullSafe(s(overwritten)), F.array(renamed))
         .otherwise(F.array(kept))
     )
-    return j.select(F.inline(rows)).unionByName(closed)
+    return j.select(F.inline(rows))
+
+
+def apply_scd(
+    history: DataFrame,
+    updates: DataFrame,
+    at: datetime | str | Column,
+    key: str = "menu_item_id",
+    tracked: str = "price",
+    overwritten: str = "item_name",
+) -> DataFrame:
+    """The next history after applying one snapshot of updates at time ``at``: ``next_versions`` and all closed ones."""
+    closed = history.filter(~F.coalesce(F.col("is_current"), F.lit(False))).select(*history_columns(key, overwritten, tracked))
+    return next_versions(history.filter(F.col("is_current")), updates, at, key, tracked, overwritten).unionByName(closed)
 
 
 def scd2_close_and_insert(

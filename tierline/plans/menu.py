@@ -13,13 +13,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.operators.history import apply_scd, classify_changes, replay_history
+from tierline.operators.history import classify_changes, next_versions, replay_history
 from tierline.operators.joins import anti_join_current
 from tierline.operators.relational import stamp_ingestion
 from tierline.operators.windows import latest_per_key
 from tierline.plans.common import new_lakehouse, read_input
 from tierline.sources.files import csv_scan_declared
-from tierline.sources.tables import Lakehouse, ensure_table, overwrite_merge_schema, overwrite_table
+from tierline.sources.history_tables import HistoryTable
+from tierline.sources.tables import Lakehouse, overwrite_merge_schema
 
 # Declared schema of a menu CSV file, bound by position.
 MENU_SCHEMA = "menu_item_id bigint, item_name string, category string, price double"
@@ -77,9 +78,14 @@ def current_rows(hist: DataFrame) -> DataFrame:
     return hist.filter(F.col("is_current"))
 
 
+def silver_menu(lake: Lakehouse, table: str = SILVER_MENU) -> HistoryTable:
+    """The stored menu history."""
+    return HistoryTable(lake, table, HISTORY_SCHEMA, KEY)
+
+
 def refresh_history(lake: Lakehouse, updates: DataFrame, at: datetime | Column, table: str = SILVER_MENU) -> DataFrame:
-    """Apply one snapshot of updates to the stored history and store the result."""
-    return overwrite_table(apply_scd(lake.table(table), updates, at, KEY, TRACKED, OVERWRITTEN), lake, table)
+    """Apply one snapshot of updates to the stored history; versions closed before are not written again."""
+    return silver_menu(lake, table).refresh(lambda current: next_versions(current, updates, at, KEY, TRACKED, OVERWRITTEN))
 
 
 def refresh_from_bronze(lake: Lakehouse, bronze: str = BRONZE_MENU, table: str = SILVER_MENU) -> DataFrame:
@@ -91,7 +97,6 @@ def refresh_from_bronze(lake: Lakehouse, bronze: str = BRONZE_MENU, table: str =
     rows = lake.table(bronze)
     order = ["_source_file", TRACKED, OVERWRITTEN]
     updates = latest_per_key(rows.select(KEY, *order), [KEY], order).select(KEY, OVERWRITTEN, TRACKED)
-    ensure_table(lake, table, HISTORY_SCHEMA)
     return refresh_history(lake, updates, rows.agg(F.max("_ingestion_timestamp")).scalar(), table)
 
 
@@ -165,7 +170,7 @@ def menu_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshots = read_input(spark, data_dir, "menu_snapshots")
     lake = new_lakehouse(spark, "menu")
-    overwrite_table(history(snapshots), lake, SILVER_MENU)
+    silver_menu(lake).refresh(lambda _: history(snapshots))
     last_at = last_snapshot_time(snapshots)
     return refresh_history(lake, snapshot_rows(snapshots, last_at), last_at)
 
