@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from tierline.functions import encode_events, parse_json
 from tierline.plans.common import new_lakehouse, new_run_dir
 from tierline.plans.orders import append_numbered_batch
-from tierline.sources.files import file_stream_scan
-from tierline.sources.storage import write_small_file
+from tierline.sources.files import file_stream_scan, write_named_text_files
+from tierline.sources.storage import Storage, write_small_file
 from tierline.sources.tables import ensure_table, insert_select, overwrite_merge_schema, overwrite_table, query_temp_view
 from tierline.streaming.sinks import read_appended, stream_append_path
 from tierline.streaming.triggers import run_with_trigger
@@ -111,3 +112,37 @@ def test_command_line_runner_writes_the_result(spark, tmp_path):
     assert main(["reports.report_kpis_query", data_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == 1
     assert main(["only-two", "args"]) == 2
+
+
+def test_a_table_is_never_missing_while_its_columns_change(spark):
+    lake = new_lakehouse(spark, "tables")
+    overwrite_table(spark.range(3), lake, "t")
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(tuple(lake.table("t").columns))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for n in range(8):
+            overwrite_table(spark.range(3).withColumnRenamed("id", f"c{n}"), lake, "t")
+    finally:
+        done.set()
+        reader.join()
+    assert len(seen) > 8 and set(seen) <= {("id",), *((f"c{n}",) for n in range(8))}
+    assert lake.table("t").columns == ["c7"] and reader.is_alive() is False
+
+
+def test_named_files_appear_whole_and_replace_older_ones(spark, tmp_path):
+    rows = lambda text: spark.createDataFrame([("d/a.csv", text, 1), ("d/a.csv", "last", 2), ("e/é b.csv", None, 1)], "file string, line string, n int")
+    for text in ("first", "other"):
+        written = write_named_text_files(rows(text), str(tmp_path), "file", "line", ["n"], header="h")
+        assert {tuple(r) for r in written.collect()} == {("d/a.csv", 2), ("e/é b.csv", 0)}
+        assert (tmp_path / "d/a.csv").read_text() == f"h\n{text}\nlast\n" and (tmp_path / "e/é b.csv").read_text() == "h\n"
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["d", "e"]
+    storage = Storage(spark, str(tmp_path))
+    with storage.hidden_folder(str(tmp_path)) as hidden:
+        storage.write_text(f"{hidden}/half.csv", "half a li")
+        assert spark.read.option("recursiveFileLookup", True).text(str(tmp_path)).count() == 4

@@ -23,7 +23,7 @@ from tierline.plans.orders import (
     export_sharded_csv,
     shard_export_rows,
 )
-from tierline.sources.storage import make_folder
+from tierline.sources.storage import Storage
 from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table
 from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, header_names, micro_batch_audit
 from tierline.streaming.triggers import AVAILABLE_NOW
@@ -68,8 +68,10 @@ def order_file_ingest(
 
 def run_order_file_ingest(ingest: CsvFileIngest, lake: Lakehouse, trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Run the ingestion, register the bronze table over its folder and return the ingested rows."""
+    known = lake.exists(BRONZE_ORDERS) and ingest.has_run
     ingest.run(trigger)
-    register_external_table(lake, BRONZE_ORDERS, ingest.bronze_path, partitioned=True)
+    # The first run of an ingestion looks for partitions that an interrupted one may have left unregistered.
+    register_external_table(lake, BRONZE_ORDERS, ingest.bronze_path, ingest.bronze_schema(), BATCH_COLUMN, ingest.batches_written if known else None)
     return ingest.read_bronze().drop(BATCH_COLUMN)
 
 
@@ -106,7 +108,7 @@ def order_scenario_ingestion_job(spark: SparkSession, data_dir: str, seed: int =
     details = read_input(spark, data_dir, "order_details").select(*ORDER_COLUMNS)
     lake = new_lakehouse(spark, "orders")
     ingest = order_file_ingest(spark, landing, lake, f"{run}/state", max_files_per_trigger=DEFAULT_PER_BATCH)
-    make_folder(spark, landing)
+    Storage(spark, landing).make_folder(landing)
     export_sharded_csv(stored(shard_export_rows(details), "shards"), landing)
     run_order_file_ingest(ingest, lake)
     for rows, offset, code in [(RELOAD_ROWS, RELOAD_OFFSET, None), (SCHEMA_CHANGE_ROWS, SCHEMA_CHANGE_OFFSET, SCHEMA_CHANGE_CODE)]:

@@ -23,7 +23,7 @@ from tierline.operators.windows import assign_shards
 from tierline.plans.common import new_run_dir, read_input, stored
 from tierline.plans.menu import latest_updates
 from tierline.sources.files import csv_scan_inferred, write_named_text_files
-from tierline.sources.storage import names_in
+from tierline.sources.storage import Storage
 from tierline.sources.topics import publish_events
 
 ORDER_COLUMNS = ["order_details_id", "order_id", "item_id"]
@@ -231,7 +231,7 @@ def append_numbered_batch(batch: DataFrame, root: str, file_stem: str) -> DataFr
     names are listed, on the driver. Returns the written rows with their folder.
     """
     spark = batch.sparkSession
-    folders = [(f"{name}/",) for name, is_folder in names_in(spark, root) if is_folder]
+    folders = [(f"{name}/",) for name in Storage(spark, root).folder_names(root)]
     existing = spark.createDataFrame(folders, "file_path string")
     numbered = stored(batch.withColumn("batch_folder", batch_label(next_batch_number(existing))), "batch")
     write_scenario_batch(numbered, root, file_stem)

@@ -38,6 +38,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         # one machine: list files in the driver instead of launching a listing job
         # (a stream's micro-batch names each of its files)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+        # local disks need no checksum file beside every file
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

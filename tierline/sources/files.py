@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tierline.functions.inference import all_misfits, inferred_type
 from tierline.session import stored
 from tierline.sources.csv_records import csv_records, has_quoted_line_breaks
-from tierline.sources.storage import HiddenFolder, names_in, put_in_place
+from tierline.sources.storage import Storage
 
 # A null marker that never occurs in text. Spark's CSV reader then reads an
 # unquoted empty field as NULL and a quoted empty field ("") as an empty string.
@@ -143,10 +143,15 @@ def write_named_text_files(
         "number", F.col("header").alias("value"), F.lit(0).alias("_part"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in body.schema.fields[3:]]
     )
     lines = heads.union(body).repartition("number").sortWithinPartitions("number", "_part", *[f"_order{i}" for i in range(len(order))])
-    with HiddenFolder(spark, root) as hidden:
+    storage = Storage(spark, root)
+    with storage.hidden_folder(root) as hidden:
         lines.select("number", "value").write.partitionBy("number").text(hidden)
+        written = {path.rsplit("/", 2)[1]: path for path in storage.matching(f"{hidden}/number=*/part-*")}
+        folders = set()
         for row in files.select("file", "number", "modified_ms").toLocalIterator():
-            folder = f"{hidden}/number={row['number']}"
-            (written,) = [name for name, _ in names_in(spark, folder) if name.startswith("part-")]
-            put_in_place(spark, f"{folder}/{written}", f"{root}/{row['file']}", row["modified_ms"])
+            target = f"{root}/{row['file']}"
+            if (folder := target.rsplit("/", 1)[0]) not in folders:
+                storage.make_folder(folder)
+                folders.add(folder)
+            storage.put_in_place(written[f"number={row['number']}"], target, row["modified_ms"])
     return files.select("file", "lines")

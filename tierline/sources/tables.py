@@ -1,16 +1,18 @@
 """Catalog tables over Parquet folders.
 
 A ``Lakehouse`` names one catalog database and the storage folder under which
-its tables live. Every write of a whole table goes to a new version folder
-and the table is then pointed at it. That makes an overwrite safe even when
-the new rows are computed from the table itself (Spark refuses to overwrite a
-path it is reading), and a failed write never leaves a half-written table.
-Old version folders are left in place for the owner to expire.
+its tables live. Every write of a whole table goes to a new version folder, and
+the table is a view of its last version. Replacing the view is one step, also when
+the columns change: readers find the table before it or after it, and always find
+one. An overwrite is safe even when the new rows are computed from the table itself
+(Spark refuses to overwrite a path it is reading), and a failed write never leaves
+a half-written table. Old version folders are left in place for the owner to expire.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,25 +58,17 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _point_table(lake: Lakehouse, name: str, path: str, options: dict[str, str] | None = None) -> None:
-    """Point a table at ``path``; one that keeps its schema is moved in a single step and never missing."""
-    ensure_database(lake)
-    if options is None and lake.exists(name) and lake.table(name).schema == lake.spark.read.parquet(path).schema:
-        lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} SET LOCATION '{path}'")
-        lake.refresh(name)
-        return
-    lake.spark.sql(f"DROP TABLE IF EXISTS {lake.qualified(name)}")
-    opts = ""
-    if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    lake.spark.sql(f"CREATE TABLE {lake.qualified(name)} USING parquet{opts} LOCATION '{path}'")
+def _show_version(lake: Lakehouse, name: str, path: str) -> None:
+    """Let a table show the version stored at ``path``."""
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} TBLPROPERTIES ('location' = '{path}') AS SELECT * FROM parquet.`{path}`")
 
 
 def overwrite_table(df: DataFrame, lake: Lakehouse, name: str) -> DataFrame:
     """Replace all rows (and the schema) of a table; reruns give the same table."""
     path = lake.new_version_dir(name)
     df.write.mode("errorifexists").parquet(path)
-    _point_table(lake, name, path)
+    ensure_database(lake)
+    _show_version(lake, name, path)
     return lake.table(name)
 
 
@@ -105,21 +99,34 @@ def ensure_table(lake: Lakehouse, name: str, schema: T.StructType | str) -> Data
 
 
 def insert_select(df: DataFrame, lake: Lakehouse, name: str) -> DataFrame:
-    """Append rows to a table, matching columns by name."""
-    target_cols = lake.table(name).columns
-    df.select(*[F.col(f"`{c}`") for c in target_cols]).write.mode("append").insertInto(lake.qualified(name))
+    """Append rows to the last version of a table, matching columns by name."""
+    columns = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in lake.table(name).schema.fields]
+    location = lake.spark.sql(f"SHOW TBLPROPERTIES {lake.qualified(name)} ('location')").first()["value"]
+    df.select(*columns).write.mode("append").parquet(location)
     return lake.table(name)
 
 
-def register_external_table(lake: Lakehouse, name: str, path: str, partitioned: bool = False) -> DataFrame:
-    """Expose existing Parquet files as a table, taking the schema from the files.
+def register_external_table(lake: Lakehouse, name: str, path: str, schema: T.StructType | str, partition: str, values: Iterable[int] | None = None) -> DataFrame:
+    """Expose the partitioned Parquet files under ``path`` as a table, and let it follow them as they grow.
 
-    The table is re-created on every call, so columns added to the files since
-    the last registration become visible; partitions are then recovered.
+    ``schema`` has all columns, the one that names the partitions included. A
+    table that exists is kept: columns that it lacks are added to it, and the
+    partitions ``values``, or without these all that are found under ``path``.
     """
-    _point_table(lake, name, path, {"mergeSchema": "true"})
-    if partitioned:
-        lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} RECOVER PARTITIONS")
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    ddl = lambda some: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in some)
+    ensure_database(lake)
+    table = lake.qualified(name)
+    if not lake.exists(name):
+        lake.spark.sql(f"CREATE TABLE {table} ({ddl(fields)}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'")
+    known = {c.lower() for c in lake.table(name).columns}
+    if new := [f for f in fields if f.name.lower() not in known]:
+        lake.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({ddl(new)})")
+    if values is None:
+        lake.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    elif added := " ".join(f"PARTITION (`{partition}` = {v})" for v in values):
+        lake.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    lake.refresh(name)
     return lake.table(name)
 
 

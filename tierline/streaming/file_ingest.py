@@ -94,6 +94,9 @@ class CsvFileIngest:
     max_files_per_trigger: int = 1000
     # A file this much older than the newest one seen is skipped by file streams.
     max_file_age: str = "3650d"
+    #: Whether ``run`` was called before, and the ids of the micro-batches that its last call wrote.
+    has_run: bool = field(default=False, init=False)
+    batches_written: list[int] = field(default_factory=list, init=False)
     _seen: dict[str, SeenColumn] | None = field(default=None, init=False, repr=False)
 
     # ------------------------------------------------------------ schema store
@@ -200,6 +203,7 @@ class CsvFileIngest:
         if inferred:
             out = out.observe(types, *[all_misfits(F.col(f"`{n}`")).alias(n) for n in inferred])
         write_batch_partition(out, self.bronze_path, batch_id, BATCH_COLUMN)
+        self.batches_written.append(batch_id)
         if inferred:
             observed = types.get
             here = here | {n.lower(): replace(here[n.lower()], misfits=merged(here[n.lower()].misfits, observed[n])) for n in inferred}
@@ -227,7 +231,7 @@ class CsvFileIngest:
         )
 
     def run(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-        self._seen = None
+        self._seen, self.has_run, self.batches_written = None, True, []
         writer = self.stream().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
         return run_with_trigger(writer, trigger)
 
