@@ -41,6 +41,9 @@ NOTICES = (
     Notice("all-rights-reserved", "all rights reserved", 1),
 )
 
+#: Another number names another version, so numbers take no edits.
+_NUMBER = regex.compile(rb"[0-9]+")
+
 _CODES = np.arange(256)
 _IN_WORD = ((_CODES >= 0x30) & (_CODES <= 0x39)) | ((_CODES >= 0x61) & (_CODES <= 0x7A)) | (_CODES >= 0x80)
 _LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES)
@@ -77,7 +80,8 @@ class NoticeFinder:
                 elif notice.errors and place > looked_to:
                     slack = notice.errors + 1
                     for m in pattern.finditer(text, max(0, a - slack), min(len(text), b + 2 * slack)):
-                        found.setdefault((m.start(), notice), (m.end(), sum(m.fuzzy_counts)))
+                        if _NUMBER.findall(m.group()) == _NUMBER.findall(words):
+                            found.setdefault((m.start(), notice), (m.end(), sum(m.fuzzy_counts)))
                     looked_to = place + notice.errors
         return sorted(((a, b, errors, notice) for (a, notice), (b, errors) in found.items()), key=lambda f: (f[0], f[1], f[3].label))
 
@@ -130,7 +134,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_words``; of the exact base notices their number ``n_base``, the smallest
     and largest word they start at (NULL without any) and ``base_labels``;
     ``labels`` of all finds, ``score`` (1 for an exact find, less with errors, 0
-    for none) and the finds as ``spans``. A NULL text has no words.
+    for none) and the finds as ``spans``. A NULL text has no words, and repeated
+    rows are scanned one by one.
     """
     return docs.select("doc_id", "text").mapInArrow(_scanned, _SCHEMA)
 

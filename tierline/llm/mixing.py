@@ -123,10 +123,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that repeat an id share its copies evenly, rounded up.
     """
-    share = F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies")
-    copies = Scratch(docs.sparkSession, "mixing").keep_small(mix.groupBy(F.col("doc_id").alias("_id")).agg(share).where("_copies > 0"))
-    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    share = F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("copies")
+    copies = Scratch(docs.sparkSession, "mixing").keep_small(mix.groupBy(F.col("doc_id").alias("of")).agg(share).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("document"))  # apart from the columns needed here, whatever they are called
+    repeated = rows.join(copies, F.col("document.doc_id").eqNullSafe(F.col("of")))
+    return repeated.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,12 +168,14 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     ``doc_id`` or have none also keeps a single row.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    rows = scratch.keep(docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id()))
-    groups = scratch.keep(near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", "own_id"), "doc_id"))
+    rows = scratch.keep(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("doc_id")))
+    own_ids = rows.select("doc_id", F.col("document.doc_id").alias("own_id"))
+    texts = rows.select("doc_id", F.col("document.text").alias("text"))
+    groups = scratch.keep(near_duplicates(texts).select("doc_id", "component_id").join(own_ids, "doc_id"))
     smallest = groups.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "doc_id")).alias("first"))
     marked = groups.join(smallest.select("first.doc_id", F.lit(True).alias("first")), "doc_id", "left")
     left = drop_near_duplicates(rows, marked.select("doc_id", F.col("first").isNotNull().alias("kept")))
-    return left.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(docs.columns)
+    return left.select("document.*")
 
 
 def _links_across(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:

@@ -175,8 +175,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     it (``other_id``, ``other_start``). Overlapping passages of a document are
     joined. Each document with such a passage has a row, the first one
     included. Rows without an id or text take no part, and rows that repeat an
-    id are one document, compared with others only.
+    id are one document, compared with others only. ``min_words`` must be even.
     """
+    if min_words % 2:
+        raise ValueError("min_words must be even: a passage is found by one half of its words")
     half = min_words // 2
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")

@@ -1,18 +1,21 @@
 """Secrets in texts: fixed patterns, and a character network for what they miss.
 
 The patterns find assigned passwords and tokens, access keys and long hex
-strings. Their finds are also the labels from which a small convolutional
-network learns what a secret looks like: it reads every long run of key
-characters with the text around it. In half of its examples the surroundings are
-blank, so it also knows secrets without a telling name before them. The
-threshold keeps a stated share of the known secrets.
+strings. Other secrets are random runs of key characters behind names that no list
+foresees. A small convolutional network tells them from words, dates and numbers: it
+reads every such run with the text around it. It learns from the patterns' finds
+and the other runs of the documents, and from secrets and ordinary runs generated
+in varied surroundings, so it also knows what the documents hold too few of. The
+threshold finds a stated share of the secrets that the network has not seen.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,12 +33,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run of hex digits counts from 32 on; shorter runs need not be looked at one by one.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "model")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Runs of 8 key characters or more with a digit among them, and any of 16 or more.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}|[A-Za-z0-9+/_=-]{16,})")
 
 _BEFORE, _INSIDE, _AFTER = 24, 48, 12
 _WINDOW = _BEFORE + _INSIDE + _AFTER
 _WIDTH, _FILTERS, _CHARACTERS = 5, 24, 8
 _BINS, _RANGE = 400, 20.0
+_ASCII = 128
+_OUTSIDE = np.r_[0:_BEFORE, _BEFORE + _INSIDE : _WINDOW]
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -52,7 +58,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, bool]]:
-    """Every run of 16 or more key characters, and whether it overlaps a known span."""
+    """Every run of key characters that could be a secret, and whether it overlaps a known span."""
     for m in CANDIDATE.finditer(text):
         yield m.start(), m.end(), any(a < m.end() and m.start() < b for a, _, b in known)
 
@@ -66,6 +72,49 @@ def windows(text: str, start: int, end: int) -> list[str]:
     return out
 
 
+#: What may stand before a secret that the patterns do not know.
+_NAMES = ("pwd: ", "pwd=", "passphrase: ", "key ", "auth ", "bearer ", "credentials: ", "login with ", "pin = ", "")
+_ALPHABETS = (string.ascii_lowercase + string.digits, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-", "0123456789abcdef")
+
+
+def made_up_examples(n: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """Windows around generated runs of key characters, and which are secrets: every other one.
+
+    Secrets are random characters. The others are what texts hold anyway: dates,
+    phone and other numbers, long words, and names with numbers, also in capitals.
+    """
+    r = random.Random(seed)
+    word = lambda: "".join(r.choice("bcdfghklmnprstvw") + r.choice("aeiou") + r.choice(["", "", "n", "r", "s"]) for _ in range(r.randint(1, 4)))
+    number = lambda digits: str(r.randrange(10 ** (digits - 1), 10**digits))
+    ordinary = (
+        lambda: f"{r.randint(1900, 2099)}-{r.randint(1, 12):02}-{r.randint(1, 28):02}",
+        lambda: f"+{r.randint(1, 99)}-{number(3)}-{number(r.randint(5, 7))}",
+        lambda: number(r.randint(8, 20)),
+        lambda: r.choice("-_/").join(word() for _ in range(r.randint(3, 6))),
+        lambda: word() + word() + r.choice(["", "-", "_"]) + number(r.randint(1, 5)),
+        lambda: f"{word()}/{word()}/{word()}{r.randint(1, 99)}",
+        lambda: "".join(word() for _ in range(5)),
+        lambda: word() + "".join(word().capitalize() for _ in range(r.randint(1, 3))) + number(r.randint(1, 3)),
+    )
+
+    def run(secret: bool) -> str:
+        while True:
+            made = "".join(r.choices(r.choice(_ALPHABETS), k=r.randint(8, 44))) if secret else r.choice(ordinary)()
+            if CANDIDATE.fullmatch(made):
+                return made
+
+    texts: list[str] = []
+    labels = np.arange(n) % 2 == 1
+    for secret in labels:
+        # Other runs may stand close by, of either kind.
+        before, after = (" ".join(run(r.random() < 0.5) if r.random() < 0.1 else word() for _ in range(r.randint(0, 6))) for _ in range(2))
+        before, found = f"{before} {r.choice(_NAMES) if r.random() < 0.5 else ''}".lstrip(), run(secret)
+        if r.random() < 0.2:
+            before, found, after = before.upper(), found if secret else found.upper(), after.upper()
+        texts += windows(f"{before}{found} {after}", len(before), len(before) + len(found))[:1]
+    return texts, labels
+
+
 @dataclass
 class SecretNetwork:
     """One convolution over embedded characters, the largest response of each filter, a logistic output."""
@@ -79,7 +128,7 @@ class SecretNetwork:
     @classmethod
     def untrained(cls, seed: int) -> SecretNetwork:
         r = np.random.default_rng(seed)
-        sizes = [((128, _CHARACTERS), 0.5), ((_WIDTH * _CHARACTERS, _FILTERS), 0.2), (_FILTERS, 0.0), (_FILTERS, 0.3), (1, 0.0)]
+        sizes = [((2 * _ASCII, _CHARACTERS), 0.5), ((_WIDTH * _CHARACTERS, _FILTERS), 0.2), (_FILTERS, 0.0), (_FILTERS, 0.3), (1, 0.0)]
         return cls(*(r.normal(0, scale, size).astype(np.float32) for size, scale in sizes))
 
     def _responses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +155,7 @@ class SecretNetwork:
             for some in np.array_split(r.permutation(len(codes)), -(-len(codes) // 32)):
                 c = codes[some]
                 blank = r.random(len(some)) < 0.5
-                c[np.ix_(blank, [*range(_BEFORE), *range(_BEFORE + _INSIDE, _WINDOW)])] = 32
+                c[np.ix_(blank, _OUTSIDE)] = _ASCII + 32
                 x, found = self._responses(c)
                 top = found.argmax(1)
                 pooled = np.take_along_axis(found, top[:, None], 1)[:, 0] + self.bias
@@ -124,29 +173,34 @@ class SecretNetwork:
 
 
 def _codes(texts: list[str]) -> np.ndarray:
-    """ASCII codes of windows of equal length; any other character is code 1."""
+    """Character codes of windows of equal length; any character beyond ASCII is code 1.
+
+    The surroundings have codes of their own, so that a secret beside a
+    candidate does not count as one within it.
+    """
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(texts), _WINDOW)
-    return np.where(points < 128, points, 1).astype(np.int64)
+    codes = np.where(points < _ASCII, points, 1).astype(np.int64)
+    codes[:, _OUTSIDE] += _ASCII
+    return codes
 
 
 @dataclass
 class SecretDetector:
-    """The patterns with, if it could be trained, a network and its threshold."""
+    """The patterns with a network and its threshold."""
 
-    network: SecretNetwork | None = None
-    threshold: float = 0.0
+    network: SecretNetwork
+    threshold: float
 
     def spans(self, texts: list[str | None]) -> list[list[Span]]:
         """All secrets of each text; the network adds runs that no pattern has found."""
         found, more, owners = [], [], []
         for i, text in enumerate(texts):
             found.append(pattern_spans(text or ""))
-            if self.network:
-                for start, end, known in candidates(text or "", found[i]):
-                    if not known:
-                        parts = windows(text, start, end)
-                        more += parts
-                        owners += [(i, start, end)] * len(parts)
+            for start, end, known in candidates(text or "", found[i]):
+                if not known:
+                    parts = windows(text, start, end)
+                    more += parts
+                    owners += [(i, start, end)] * len(parts)
         if more:
             hits = {o for o, x in zip(owners, self.network.logits(more)) if x >= self.threshold}
             for i, start, end in hits:
@@ -164,35 +218,42 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())], names=["window", "secret"])
 
 
+def _bin(logits: np.ndarray) -> np.ndarray:
+    return np.clip((logits / _RANGE + 1) * _BINS / 2, 0, _BINS - 1).astype(np.int32)
+
+
 def _bins(batches: Iterator[pa.RecordBatch], network: SecretNetwork) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = np.clip((network.logits(batch.column("window").to_pylist()) / _RANGE + 1) * _BINS / 2, 0, _BINS - 1)
-        yield pa.record_batch([batch.column("secret"), pa.array(at.astype(np.int32))], names=["secret", "bin"])
+        yield pa.record_batch([pa.array(_bin(network.logits(batch.column("window").to_pylist())))], names=["bin"])
 
 
-def train_detector(docs: DataFrame, max_examples: int = 4000, recall: float = 0.98, epochs: int = 12, seed: int = 1) -> SecretDetector:
-    """Learn from the patterns' finds in ``docs``.
+def train_detector(docs: DataFrame, max_examples: int = 4000, recall: float = 0.95, epochs: int = 12, seed: int = 1) -> SecretDetector:
+    """Learn what secrets look like from the patterns' finds in ``docs`` and from generated examples.
 
-    The network is fitted on at most ``max_examples`` different candidates, half
-    of them secrets if there are enough, chosen by a hash. Its threshold comes
-    from all candidates: of those that find ``recall`` of the known secrets it
-    is the one with the fewest other finds. With fewer than 20 examples of
-    either kind there is no network, and only the patterns are used.
+    The network is fitted on ``max_examples`` generated examples and at most as
+    many different runs of the documents, half of them known secrets if there are
+    enough, chosen by a hash. A quarter of the runs never take part in that. Of the
+    thresholds that find ``recall`` of the known secrets among these, and of newly
+    generated ones, the highest is taken, which finds the least besides. This is so
+    for tables of any size, empty ones included. Other columns are not looked at,
+    repeated rows count once, and a NULL text is an empty one.
     """
     scratch = Scratch(docs.sparkSession, "secrets")
-    found = scratch.keep(docs.select("text").mapInArrow(_examples, "window string, secret boolean").distinct())
     order = F.xxhash64("window")
-    sample = [found.where(F.col("secret") == k).orderBy(order, "window").limit(max_examples // 2).collect() for k in (False, True)]
-    if min(map(len, sample)) < 20:
-        return SecretDetector()
+    found = docs.select("text").mapInArrow(_examples, "window string, secret boolean").groupBy("window").agg(F.max("secret").alias("secret"))
+    found = scratch.keep(found.withColumn("unseen", F.pmod(order, F.lit(4)) == 0))
+    texts, labels = made_up_examples(max_examples, seed)
+    for secret in (False, True):
+        rows = found.where((F.col("secret") == secret) & ~F.col("unseen")).orderBy(order, "window").limit(max_examples // 2).collect()
+        texts, labels = texts + [r["window"] for r in rows], np.r_[labels, [secret] * len(rows)]
     network = SecretNetwork.untrained(seed)
-    rows = sample[0] + sample[1]
-    network.train([r.window for r in rows], np.array([r.secret for r in rows], np.float32), epochs, seed)
-    table = np.zeros((2, _BINS))
-    for r in found.mapInArrow(functools.partial(_bins, network=network), "secret boolean, bin int").groupBy("secret", "bin").count().collect():
-        table[int(r.secret), r.bin] = r["count"]
-    reached = table[1][::-1].cumsum()[::-1] >= recall * table[1].sum()
-    highest = int(np.flatnonzero(reached).max())
+    network.train(texts, labels.astype(np.float32), epochs, seed)
+
+    new, secret = made_up_examples(max_examples, seed + 1)
+    counts = [np.bincount(_bin(network.logits(new))[secret], minlength=_BINS), np.zeros(_BINS, np.int64)]
+    for r in found.where("unseen AND secret").mapInArrow(functools.partial(_bins, network=network), "bin int").groupBy("bin").count().collect():
+        counts[1][r["bin"]] = r["count"]
+    highest = min(int(np.flatnonzero(c[::-1].cumsum()[::-1] >= recall * c.sum()).max()) for c in counts)
     return SecretDetector(network, (highest / _BINS * 2 - 1) * _RANGE)
 
 
@@ -218,7 +279,7 @@ def find_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
     Returns ``doc_id``, the number of finds of each pattern (``n_assign``,
     ``n_access``, ``n_hex``), a SHA-256 of their list (``base_sha256``) and
     ``spans``: all finds as kind:start:end in code points, in order. A NULL text
-    is empty and has no finds.
+    is empty and has no finds. Repeated rows are searched one by one.
     """
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     return docs.select("doc_id", "text").mapInArrow(functools.partial(_found, detector=detector), schema)

@@ -56,14 +56,17 @@ class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each text ended by ``end_id``.
 
     ``spaces_matter`` tells whether a space belongs to the word after it, as in
-    byte-level vocabularies, or is dropped. Strings of special tokens in a text
-    are ordinary text.
+    byte-level vocabularies, or is dropped. The string of a special token in a
+    text becomes that token, as the library has it; with ``special_as_text`` it is
+    text like any other.
     """
 
-    def __init__(self, definition: str, end_id: int, spaces_matter: bool):
+    def __init__(self, definition: str, end_id: int, spaces_matter: bool, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)), re.IGNORECASE) if added and not special_as_text else None
         self._end = end_id.to_bytes(4, "little")
         self._split = _with_spaces if spaces_matter else _without_spaces
         self._known = _KnownParts(self._tokenizer, {})
@@ -71,8 +74,12 @@ class Encoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         if len(self._known) > KEPT_PARTS:
             self._known = _KnownParts(self._tokenizer, dict(self._known))
-        ids_of = self._known.__getitem__
-        return [b"".join(map(ids_of, self._split(t or ""))) + self._end for t in texts]
+        return [self._ids(t or "") + self._end for t in texts]
+
+    def _ids(self, text: str) -> bytes:
+        if self._special and self._special.search(text):  # these are told apart before any other split
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self._known.__getitem__, self._split(text)))
 
 
 def _without_spaces(text: str) -> list[str]:
