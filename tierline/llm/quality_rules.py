@@ -1,8 +1,9 @@
 """Quality rules in a short-circuit cascade, in DataFrame functions only.
 
-The cost of a rule and the share of documents it rejects are measured on a
-sample. Rules then run in the order of rejections per cost, and a document that
-one of them rejects is not looked at by the rest.
+Some rules compare counts that are there for every document; others search its
+text. The cost of each rule and the share of documents it rejects are measured on a
+sample. Rules then run in the order of rejections per cost, and a document that one
+of them rejects is not searched by the rest.
 """
 
 from __future__ import annotations
@@ -61,10 +62,11 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
+    """Per document: its text, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
+        text.alias("text"),
         F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, _SPACE, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -81,12 +83,11 @@ class Rule:
     rejects: Column
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """Sort rules by rejections per second, measured on ``sample_rows`` documents chosen by a hash of their id.
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Sort rules by rejections per second on ``sample``.
 
     The order changes how long the cascade takes, never what it keeps.
     """
-    sample = Scratch(docs.sparkSession, "quality-rules").keep(docs.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
     value = {}
     for rule in rules:
         share = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("int")).alias("share"))
@@ -110,7 +111,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-#: Besides the base rules: symbols instead of prose, mostly repeated lines, words of implausible length.
+def _lines(pattern: str = "") -> Column:
+    """Lines of the text with a word in them that start with ``pattern``."""
+    return F.regexp_count("text", F.lit(rf"(?m)^{pattern}[^\n]*?[^\x20\x09-\x0D][^\n]*"))
+
+
+#: Rules on the counts. Besides the base ones: symbols instead of prose, mostly repeated lines, words of implausible length.
 COUNT_RULES = {
     "too short": lambda: F.col("n_words") < 50,
     "repeats itself": lambda: 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
@@ -119,16 +125,26 @@ COUNT_RULES = {
     "word length": lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
 }
 
+#: Rules that search the text: a fifth of the words without any letter, over 90% of the lines list items, over 30% of
+#: the lines cut off with dots.
+TEXT_RULES = {
+    "no letters": lambda: 100 * F.regexp_count("text", F.lit(r"\p{L}[^\x20\x09-\x0D]*")) < 80 * F.col("n_words"),
+    "only a list": lambda: 100 * _lines(r"[ \t]*[-*\u2022][ \t]") > 90 * _lines(),
+    "cut off": lambda: 100 * F.regexp_count("text", F.lit(r"(?m)([.]{3}|\u2026)[ \t\r]*$")) > 30 * _lines(),
+}
+
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """The counts of every document with ``base_failed`` and ``kept``, the verdict of the cascade.
 
-    Needs ``doc_id`` and ``text``. A NULL text has no words and fails.
+    Needs ``doc_id`` and ``text``; other columns are left out. A NULL text has no
+    words and fails. Repeated rows are judged one by one. The order of the rules
+    comes from ``sample_rows`` documents, chosen by a hash of their id.
     """
-    scratch = Scratch(docs.sparkSession, "quality-rules")
-    counts = scratch.keep(text_counts(docs))
-    rules = order_rules(counts, [Rule(name, rejects()) for name, rejects in COUNT_RULES.items()])
-    return counts.withColumn("base_failed", base_failed()).withColumn("kept", passes(rules))
+    counts = text_counts(docs)
+    sample = Scratch(docs.sparkSession, "quality-rules").keep(text_counts(docs.orderBy(F.xxhash64("doc_id")).limit(sample_rows)))
+    rules = order_rules(sample, [Rule(name, rejects()) for name, rejects in (COUNT_RULES | TEXT_RULES).items()])
+    return counts.withColumn("base_failed", base_failed()).withColumn("kept", passes(rules)).drop("text")
 
 
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
