@@ -142,7 +142,9 @@ def judge(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     comes from ``sample_rows`` documents, chosen by a hash of their id.
     """
     counts = text_counts(docs)
-    sample = Scratch(docs.sparkSession, "quality-rules").keep(text_counts(docs.orderBy(F.xxhash64("doc_id")).limit(sample_rows)))
+    scratch = Scratch(docs.sparkSession, "quality-rules")
+    chosen = scratch.keep_small(docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows).distinct())  # no texts go to one task
+    sample = scratch.keep(text_counts(docs.join(chosen, "doc_id", "left_semi")))
     rules = order_rules(sample, [Rule(name, rejects()) for name, rejects in (COUNT_RULES | TEXT_RULES).items()])
     return counts.withColumn("base_failed", base_failed()).withColumn("kept", passes(rules)).drop("text")
 
