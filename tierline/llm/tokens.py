@@ -65,8 +65,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
-        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, added)), re.IGNORECASE) if added and not special_as_text else None
+        self._special = [] if special_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._end = end_id.to_bytes(4, "little")
         self._split = _with_spaces if spaces_matter else _without_spaces
         self._known = _KnownParts(self._tokenizer, {})
@@ -77,7 +76,7 @@ class Encoder:
         return [self._ids(t or "") + self._end for t in texts]
 
     def _ids(self, text: str) -> bytes:
-        if self._special and self._special.search(text):  # these are told apart before any other split
+        if any(token in text for token in self._special):  # these are told apart before any other split
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self._known.__getitem__, self._split(text)))
 
