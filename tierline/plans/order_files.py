@@ -23,12 +23,15 @@ from tierline.plans.orders import (
     export_sharded_csv,
     shard_export_rows,
 )
+from tierline.sources.compaction import TARGET_BYTES
 from tierline.sources.storage import Storage
-from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table
+from tierline.sources.tables import Lakehouse, overwrite_table, register_external_table, show_query
 from tierline.streaming.file_ingest import BATCH_COLUMN, CsvFileIngest, header_names, micro_batch_audit
 from tierline.streaming.triggers import AVAILABLE_NOW
 
 BRONZE_ORDERS = "bronze_orders"
+# All bronze files, those that a compaction has replaced included.
+BRONZE_ORDER_FILES = "bronze_orders_files"
 ORDER_SCHEMA = "brz_orders_schema"
 SILVER_ORDERS = "slv_orders"
 QUARANTINED_ORDERS = "slv_orders_quarantine"
@@ -66,15 +69,33 @@ def order_file_ingest(
     )
 
 
+def _show_bronze(ingest: CsvFileIngest, lake: Lakehouse, partitions: list[int] | None) -> None:
+    """Let the bronze table show the ingestion's rows; ``partitions`` are new ones, or None to look for them."""
+    register_external_table(lake, BRONZE_ORDER_FILES, ingest.bronze_path, ingest.bronze_schema(), BATCH_COLUMN, partitions)
+    columns = ", ".join(ingest.bronze_columns())
+    show_query(lake, BRONZE_ORDERS, f"SELECT {columns} FROM {lake.qualified(BRONZE_ORDER_FILES)} WHERE {ingest.folder.live()}")
+
+
 def run_order_file_ingest(ingest: CsvFileIngest, lake: Lakehouse, trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Run the ingestion, register the bronze table over its folder and return the ingested rows."""
     known = lake.exists(BRONZE_ORDERS) and ingest.has_run
     ingest.run(trigger)
     # The first run of an ingestion looks for partitions that an interrupted one may have left unregistered.
-    register_external_table(lake, BRONZE_ORDERS, ingest.bronze_path, ingest.bronze_schema(), BATCH_COLUMN, ingest.batches_written if known else None)
+    _show_bronze(ingest, lake, ingest.batches_written if known else None)
     return ingest.read_bronze().drop(BATCH_COLUMN)
 
 
+def compact_order_files(ingest: CsvFileIngest, lake: Lakehouse, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small bronze files and return the bronze rows, each with the ``data_file`` that now holds it.
+
+    Rows, lineage and ingestion times stay as they are, and so does the
+    ingestion's checkpoint: the next run goes on where the last one ended.
+    """
+    if merged := ingest.compact(target_bytes):
+        _show_bronze(ingest, lake, merged)
+    return with_order_columns(ingest.read_bronze("data_file").drop(BATCH_COLUMN))
+
+
 def order_batch_ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged order details as sharded CSV batches, let them land, stream them into bronze.
 

@@ -130,6 +130,12 @@ def register_external_table(lake: Lakehouse, name: str, path: str, schema: T.Str
     return lake.table(name)
 
 
+def show_query(lake: Lakehouse, name: str, sql: str) -> DataFrame:
+    """Let a table show what ``sql`` finds, in one step for its readers."""
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} AS {sql}")
+    return lake.table(name)
+
+
 def query_temp_view(df: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
     """Make a frame queryable from SQL under ``view`` and run ``sql`` with bound parameters."""
     df.createOrReplaceTempView(view)

@@ -25,7 +25,7 @@ batch job (``foreachBatch``):
    many micro-batches they arrive.
 5. The rows overwrite the partition ``_ingest_batch=<batch id>`` of the bronze
    folder, so a micro-batch replayed after a failure replaces its own output
-   instead of adding to it.
+   instead of adding to it. ``compact`` merges the small files of many batches.
 
 Every micro-batch also writes one audit record (files, start and end time)
 as a small file named by its batch id, so a replay replaces it.
@@ -44,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tierline.functions.inference import all_misfits, canonical_order, inferred_type, merged
+from tierline.sources.compaction import MERGED_BATCH, TARGET_BYTES, BatchFolder
 from tierline.sources.storage import write_small_file
 from tierline.streaming.sinks import BATCH_COLUMN, write_batch_partition
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
@@ -140,11 +141,16 @@ class CsvFileIngest:
         return [(c.name, c.data_type) for c in self._in_order()]
 
     def bronze_schema(self) -> str:
-        """DDL of the bronze files: the columns as stored, rescued data and lineage, then the batch partition column."""
+        """DDL of the bronze files: the columns as stored, rescued data and lineage, then the batch columns."""
         ddl = ", ".join(f"`{c.name}` {c.declared or 'string'}" for c in self._in_order())
-        extra = f"{RESCUED} string, _ingest_timestamp timestamp, _source_file string, _source_path string, {BATCH_COLUMN} long"
+        extra = f"{RESCUED} string, _ingest_timestamp timestamp, _source_file string, _source_path string, {MERGED_BATCH} long, {BATCH_COLUMN} long"
         return f"{ddl}, {extra}" if ddl else extra
 
+    def bronze_columns(self) -> list[str]:
+        """SQL expressions that turn rows of the bronze files into bronze rows, with the types that fit every value so far."""
+        typed = [f"`{c.name}`" if c.declared else f"CAST(`{c.name}` AS {c.data_type}) AS `{c.name}`" for c in self._in_order()]
+        return [*typed, RESCUED, *LINEAGE, f"coalesce({MERGED_BATCH}, {BATCH_COLUMN}) AS {BATCH_COLUMN}"]
+
     # ------------------------------------------------------------ micro-batch
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -235,13 +241,31 @@ class CsvFileIngest:
         writer = self.stream().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
         return run_with_trigger(writer, trigger)
 
-    def read_bronze(self) -> DataFrame:
-        """All ingested rows with the types that fit every value so far; older files read missing columns as NULL."""
+    @property
+    def folder(self) -> BatchFolder:
+        return BatchFolder(self.spark, self.bronze_path, BATCH_COLUMN)
+
+    def _stored_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.bronze_schema()).parquet(self.bronze_path)
+
+    def read_bronze(self, data_file: str | None = None) -> DataFrame:
+        """All ingested rows with the types that fit every value so far; older files read missing columns as NULL.
+
+        ``data_file`` names a further column for the bronze file that holds the row.
+        """
+        live = self.folder.live()  # before the files are listed, so that none of those it names is missing
+        extra = [f"_metadata.file_name AS `{data_file}`"] if data_file else []
         try:
-            rows = self.spark.read.schema(self.bronze_schema()).parquet(self.bronze_path)
+            return self._stored_rows().where(live).selectExpr(*self.bronze_columns(), *extra)
         except AnalysisException:
-            rows = self.spark.createDataFrame([], self.bronze_schema())
-        return rows.withColumns({c.name: F.col(f"`{c.name}`").cast(c.data_type) for c in self._in_order() if not c.declared})
+            rows = self.spark.createDataFrame([], self.bronze_schema()).selectExpr(*self.bronze_columns())
+            return rows.withColumn(data_file, F.lit(None).cast("string")) if data_file else rows
+
+    def compact(self, target_bytes: int = TARGET_BYTES) -> list[int]:
+        """Merge small bronze files of finished micro-batches; returns the partitions written, none if there is nothing to merge."""
+        self._seen = None
+        finished = self.read_audit().select("batch_id")
+        return self.folder.compact(self._stored_rows(), target_bytes, finished) if finished.head(1) else []
 
     def read_audit(self) -> DataFrame:
         """One row per micro-batch; a replayed batch has overwritten its own record."""

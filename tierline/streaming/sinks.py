@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierline.sources.compaction import MERGED_BATCH, TARGET_BYTES, BatchFolder
 from tierline.streaming.triggers import AVAILABLE_NOW, run_with_trigger
 
 BATCH_COLUMN = "_ingest_batch"
@@ -35,6 +36,18 @@ def stream_append_path(rows: DataFrame, path: str, checkpoint: str, trigger: str
     return run_with_trigger(writer, trigger)
 
 
+def _appended_rows(spark, path: str) -> DataFrame:
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return rows if MERGED_BATCH in rows.columns else rows.withColumn(MERGED_BATCH, F.lit(None).cast("long"))
+
+
 def read_appended(spark, path: str) -> DataFrame:
     """Everything appended under ``path``, with the columns of all batches merged."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    live = BatchFolder(spark, path, BATCH_COLUMN).live()
+    rows = _appended_rows(spark, path).where(live)
+    return rows.withColumn(BATCH_COLUMN, F.coalesce(MERGED_BATCH, BATCH_COLUMN)).drop(MERGED_BATCH)
+
+
+def compact_appended(spark, path: str, target_bytes: int = TARGET_BYTES) -> list[int]:
+    """Merge the small files appended under ``path``; returns the partitions written."""
+    return BatchFolder(spark, path, BATCH_COLUMN).compact(_appended_rows(spark, path), target_bytes)
