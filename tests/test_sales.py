@@ -18,7 +18,12 @@ from tierline.plans import events, population, sales
         (sales.order_revenue_job, sales.ORDER_REVENUE_SQL),
         (sales.menu_price_change_effect, sales.MENU_PRICE_CHANGE_EFFECT_SQL),
         (sales.menu_items_ordered_together, sales.MENU_ITEMS_ORDERED_TOGETHER_SQL),
+        (sales.sales_dashboard_job, sales.SALES_DASHBOARD_SQL),
+        (sales.menu_price_index, sales.MENU_PRICE_INDEX_SQL),
+        (events.order_events_silver_job, events.ORDER_EVENTS_SILVER_SQL),
+        (events.order_event_price_audit, events.ORDER_EVENT_PRICE_AUDIT_SQL),
         (events.order_sales_hourly_stream, events.ORDER_SALES_HOURLY_SQL),
+        (population.population_rank_history, population.POPULATION_RANK_HISTORY_SQL),
         (population.population_code_mismatches, population.POPULATION_CODE_MISMATCHES_SQL),
     ],
 )
@@ -52,3 +57,20 @@ def test_near_codes_differ_in_case_or_outer_white_space(spark):
     countries = spark.createDataFrame([("abc ", None, None, None, []), ("XYZ", None, None, None, []), ("QQQ", None, None, None, [])], population.COUNTRY_SCHEMA)
     got = {(r.code, r.side, r.near_code) for r in population.code_mismatches(full, countries).collect()}
     assert got == {("ABC", "population", "abc "), ("abc ", "country", "ABC"), ("xyz\t", "population", "XYZ"), ("XYZ", "country", "xyz\t")}
+
+
+def test_a_dashboard_without_lines_keeps_the_headline_row(spark):
+    lines = spark.createDataFrame([], "order_id long, item_id long, ordered_at timestamp, price double")
+    categories = spark.createDataFrame([(1, "Soups")], "menu_item_id long, category string")
+    assert [tuple(r) for r in sales.sales_dashboard(lines, categories).collect()] == [("kpis", "All", 1, None, 0, 0, None)]
+
+
+def test_the_index_moves_with_compared_items_only(spark):
+    """Item 1 rises by half; item 2 is first listed later; item 3 is never ordered; item 4 has no usable price."""
+    days = [datetime(2026, 1, d) for d in (1, 8, 15)]
+    snapshots = spark.createDataFrame([(d,) for d in days], "snapshot_at timestamp")
+    versions = [(1, 2.0, days[0], days[1]), (1, 3.0, days[1], None), (2, 50.0, days[1], None), (3, 1.0, days[0], days[2]), (3, 9.0, days[2], None), (4, float("nan"), days[0], None)]
+    history = spark.createDataFrame([(i, "x", *v) for i, *v in versions], "menu_item_id long, item_name string, price double, valid_from timestamp, valid_to timestamp")
+    lines = spark.createDataFrame([(1,), (1,), (2,), (4,)], "item_id long")
+    got = [(r.item_count, r.change, r.price_index) for r in sales.price_index(snapshots, history, lines).orderBy("snapshot_at").collect()]
+    assert got == [(0, 1.0, 100.0), (1, 1.5, 150.0), (2, 1.0, 150.0)]

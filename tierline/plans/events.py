@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.functions import decode_payload, event_instant, parse_json_fields
 from tierline.plans.common import new_lakehouse, new_run_dir, read_input
-from tierline.plans.menu import latest_updates
+from tierline.plans.menu import MENU_HISTORY_REPLAY_SQL, history, latest_updates, with_menu_version
 from tierline.plans.orders import DEFAULT_SEND_TIME, TOPIC_ENRICHED, TOPIC_KEYED, enriched_events, keyed_events
+from tierline.sources.tables import Lakehouse, overwrite_table
 from tierline.sources.topics import publish_events, topic_stream_scan
 from tierline.streaming.topic_ingest import ENRICHED_EVENT_SCHEMA, RAW_TABLE, TYPED_TABLE, ingest_topic_raw, ingest_topic_typed, stream_append_table
 from tierline.streaming.triggers import AVAILABLE_NOW
@@ -19,6 +21,8 @@ from tierline.streaming.triggers import AVAILABLE_NOW
 RECORDED_FEED = "order_events"
 
 SALES_TABLE = "slv_event_sales"
+SILVER_EVENTS = "slv_order_events"
+QUARANTINED_EVENTS = "slv_order_events_quarantine"
 
 
 def recorded_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -102,6 +106,60 @@ def order_sales_hourly_stream(spark: SparkSession, data_dir: str, topic: str = T
     return hourly_sales(lake.table(SALES_TABLE))
 
 
+def conform_order_events(raw: DataFrame, menu_history: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Store raw event records as distinct silver events with their menu name and price, and the unreadable ones apart.
+
+    A record is unreadable without an order id, an item id or a readable event
+    time; it goes unchanged to the quarantine table. Each silver event counts its
+    deliveries. Both tables are replaced, so a rerun leaves them the same.
+    """
+    schema = T.StructType([*ENRICHED_EVENT_SCHEMA.fields, T.StructField("discount_code", T.StringType())])
+    parsed = raw.withColumn("_event", parse_json_fields("raw_json", schema)).withColumn("_at", event_instant("_event.event_timestamp"))
+    readable = F.col("_event.order_id").isNotNull() & F.col("_event.item_id").isNotNull() & F.col("_at").isNotNull()
+    overwrite_table(parsed.filter(~readable).select(*raw.columns), lake, QUARANTINED_EVENTS)
+    key = ["order_id", "item_id", "event_at", "discount_code"]
+    events = parsed.filter(readable).select("_event.order_id", "_event.item_id", F.col("_at").alias("event_at"), "_event.discount_code")
+    distinct = events.groupBy(*key).agg(F.count(F.lit(1)).alias("deliveries"))
+    return overwrite_table(with_menu_version(distinct, menu_history, "event_at").select(*key, "item_name", "price", "deliveries"), lake, SILVER_EVENTS)
+
+
+def order_events_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream keyed order events into raw bronze, then conform the stored payloads into silver."""
+    lake = new_lakehouse(spark, "events")
+    ingest_topic_raw(recorded_topic(spark, data_dir, TOPIC_KEYED), lake, f"{new_run_dir(spark, 'silver-events')}/checkpoint")
+    return conform_order_events(lake.table(RAW_TABLE), history(read_input(spark, data_dir, "menu_snapshots")), lake)
+
+
+def price_audit(records: DataFrame, menu_history: DataFrame) -> DataFrame:
+    """Per item: events sold above and below the menu price valid at their time, and by how much in all.
+
+    A re-delivered event counts once. Events without a finite price on both
+    sides are counted as unchecked.
+    """
+    event = parse_json_fields(decode_payload("value"), ENRICHED_EVENT_SCHEMA)
+    once = records.select("key", "value").distinct().select(event.alias("e"))
+    events = once.select("e.item_id", F.col("e.price").alias("paid"), event_instant("e.event_timestamp").alias("event_at"))
+    events = with_menu_version(events.filter(F.col("item_id").isNotNull() & F.col("event_at").isNotNull()), menu_history, "event_at")
+    finite = lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False))
+    checked = finite("paid") & finite("price")
+    more = F.when(checked, F.col("paid") - F.col("price"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return events.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(~checked).alias("unchecked_count"),
+        F.count_if(more > 0).alias("over_count"),
+        F.count_if(more < 0).alias("under_count"),
+        total(F.when(more > 0, more)).alias("overcharged"),
+        total(F.when(more < 0, -more)).alias("undercharged"),
+    )
+
+
+def order_event_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched order events of the recorded feed checked against the menu history."""
+    records = read_input(spark, data_dir, RECORDED_FEED).filter(F.col("topic") == TOPIC_ENRICHED)
+    return price_audit(records, history(read_input(spark, data_dir, "menu_snapshots")))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, used by tests
 # Ingestion time is the wall-clock micro-batch time, so it is left out of the comparison.
 
@@ -203,3 +261,26 @@ FROM e WHERE item_id IS NOT NULL
   AND regexp_full_match(event_timestamp, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d([.]\\d+)?(Z|[+-]\\d\\d(:?\\d\\d)?)')
 GROUP BY ALL
 """
+
+_EVENT_TIME_FORM = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+
+ORDER_EVENTS_SILVER_SQL = f"""
+WITH e AS ({ORDER_EVENTS_TYPED_INGEST_SQL.replace("orders-enriched", "orders-keyed").replace("AS event_timestamp", "AS event_timestamp, CASE WHEN json_type(j, '$.discount_code') = 'VARCHAR' THEN j->>'discount_code' END AS discount_code")}),
+g AS (SELECT order_id, item_id, CAST(event_timestamp AS TIMESTAMPTZ) AS event_at, discount_code, count(*) AS deliveries
+      FROM e WHERE order_id IS NOT NULL AND item_id IS NOT NULL AND regexp_full_match(event_timestamp, '{_EVENT_TIME_FORM}') GROUP BY ALL)
+SELECT g.*, h.item_name, h.price FROM g LEFT JOIN ({MENU_HISTORY_REPLAY_SQL}) h
+  ON h.menu_item_id = g.item_id AND h.valid_from <= event_at AND (h.valid_to IS NULL OR event_at < h.valid_to)
+"""
+
+ORDER_EVENT_PRICE_AUDIT_SQL = f"""
+WITH once AS (SELECT DISTINCT key, value FROM order_events WHERE topic = 'orders-enriched'),
+e AS ({ORDER_EVENTS_TYPED_INGEST_SQL.replace("FROM order_events WHERE topic = 'orders-enriched'", "FROM once")}),
+t AS (SELECT item_id, price AS paid, CAST(event_timestamp AS TIMESTAMPTZ) AS event_at
+      FROM e WHERE item_id IS NOT NULL AND regexp_full_match(event_timestamp, '{_EVENT_TIME_FORM}')),
+d AS (SELECT t.item_id, CASE WHEN isfinite(paid) AND isfinite(h.price) THEN paid - h.price END AS more
+      FROM t LEFT JOIN ({MENU_HISTORY_REPLAY_SQL}) h ON h.menu_item_id = t.item_id AND h.valid_from <= event_at AND (h.valid_to IS NULL OR event_at < h.valid_to))
+SELECT item_id, count(*) AS event_count, count_if(more IS NULL) AS unchecked_count,
+       count(*) FILTER (more > 0) AS over_count, count(*) FILTER (more < 0) AS under_count,
+       coalesce(sum(more) FILTER (more > 0), 0) AS overcharged, coalesce(sum(-more) FILTER (more < 0), 0) AS undercharged
+FROM d GROUP BY item_id
+"""

@@ -8,13 +8,14 @@ current version's name (type 1), nothing is ever deleted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.history import classify_changes, next_versions, replay_history
-from tierline.operators.joins import anti_join_current
+from tierline.operators.joins import anti_join_current, broadcast_if_small
 from tierline.operators.relational import stamp_ingestion
 from tierline.operators.windows import latest_per_key
 from tierline.plans.common import new_lakehouse, read_input
@@ -52,10 +53,10 @@ def bronze_snapshot(spark: SparkSession, path: str, lake: Lakehouse, at: datetim
     return overwrite_merge_schema(rows, lake, table)
 
 
-def latest_updates(snapshots: DataFrame) -> DataFrame:
+def latest_updates(snapshots: DataFrame, columns: Sequence[str] = (OVERWRITTEN, TRACKED)) -> DataFrame:
     """Newest listed row per menu item across all snapshots: the change set of a refresh."""
-    needed = snapshots.select(KEY, SNAPSHOT_TIME, *TIE_BREAK, OVERWRITTEN, TRACKED)
-    return latest_per_key(needed, [KEY], [SNAPSHOT_TIME, *TIE_BREAK]).select(KEY, OVERWRITTEN, TRACKED)
+    needed = snapshots.select(KEY, SNAPSHOT_TIME, *TIE_BREAK, *columns)
+    return latest_per_key(needed, [KEY], [SNAPSHOT_TIME, *TIE_BREAK]).select(KEY, *columns)
 
 
 def snapshot_rows(snapshots: DataFrame, at: Column) -> DataFrame:
@@ -100,6 +101,18 @@ def refresh_from_bronze(lake: Lakehouse, bronze: str = BRONZE_MENU, table: str =
     return refresh_history(lake, updates, rows.agg(F.max("_ingestion_timestamp")).scalar(), table)
 
 
+def with_menu_version(rows: DataFrame, menu_history: DataFrame, at: str) -> DataFrame:
+    """Left-join the menu version of each row's ``item_id`` that was valid at its time ``at``.
+
+    Adds ``item_name``, ``price`` and ``valid_from``, NULL when no version fits.
+    Versions of an item do not overlap, so a row meets at most one. The menu
+    history is broadcast when its measured size allows.
+    """
+    versions, _ = broadcast_if_small(menu_history.select(KEY, OVERWRITTEN, TRACKED, "valid_from", "valid_to"))
+    valid = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    return rows.join(versions, (F.col("item_id") == F.col(KEY)) & valid, "left").drop(KEY, "valid_to")
+
+
 def change_classification(snapshots: DataFrame) -> DataFrame:
     """Each key of the last snapshot or of the current history, classified against the other."""
     last_at = last_snapshot_time(snapshots)

@@ -9,14 +9,14 @@ further join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions import first_element_field, simple_lower, trim_strings
 from tierline.operators.aggregates import group_totals, row_counts
 from tierline.operators.joins import attach_group_totals, enrich_left
-from tierline.operators.ordering import asc, desc, top_k
+from tierline.operators.ordering import asc, desc, top_k, with_positions
 from tierline.operators.relational import drop_null_keys, rename_columns
 from tierline.plans.common import new_lakehouse, read_input, stored
 from tierline.sources.files import csv_scan_declared, json_records_scan
@@ -247,6 +247,32 @@ def population_by_year(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rank_history(bronze: DataFrame) -> DataFrame:
+    """World rank of each territory in each census year, and the places gained since the census before.
+
+    A territory is a distinct code; equal populations share a rank. Ranks come from
+    positions in one distributed sort, so no year is ranked in a single task.
+    """
+    years = sorted(CENSUS_YEARS)
+    named = drop_null_keys(trim_strings(bronze.select("CCA3", "Country_Territory", *[f"Population_{y}" for y in years])), ["CCA3", "Country_Territory"])
+    territories = named.groupBy(F.col("CCA3").alias("cca3")).agg(
+        F.max("Country_Territory").alias("country"), *[F.max(f"Population_{y}").cast("bigint").alias(str(y)) for y in years]
+    )
+    censuses = F.explode(F.array(*[F.struct(F.lit(y).alias("year"), F.lit(n).alias("census"), F.col(str(y)).alias("population")) for n, y in enumerate(years)]))
+    counted = territories.select("cca3", "country", censuses.alias("c")).select("cca3", "country", "c.*").filter(F.col("population").isNotNull())
+    placed = with_positions(counted, [F.asc("census"), F.desc("population")])
+    first = placed.groupBy("census", "population").agg(F.min("position").alias("first"))
+    starts = placed.groupBy("census").agg(F.min("position").alias("start"))  # one row per census
+    ranked = placed.join(first, ["census", "population"]).join(F.broadcast(starts), "census").withColumn("world_rank", F.col("first") - F.col("start") + 1)
+    by_census = Window.partitionBy("cca3").orderBy("census")
+    before = F.when(F.lag("census").over(by_census) == F.col("census") - 1, F.lag("world_rank").over(by_census))
+    return ranked.select("cca3", "year", "country", "population", "world_rank", (before - F.col("world_rank")).alias("places_gained"))
+
+
+def population_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_history(population_bronze_from_rows(read_input(spark, data_dir, "population_rows")))
+
+
 def population_history_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population per continent for every census year of the landed rows."""
     return population_by_year(population_bronze_from_rows(read_input(spark, data_dir, "population_rows")))
@@ -401,3 +427,16 @@ SELECT code, side, row_count,
        (SELECT min(o.code) FROM c o WHERE o.side <> c.side AND lower(trim(o.code, ' \t')) = lower(trim(c.code, ' \t'))) AS near_code
 FROM c WHERE NOT EXISTS (SELECT 1 FROM c o WHERE o.side <> c.side AND o.code = c.code)
 """
+
+POPULATION_RANK_HISTORY_SQL = """
+WITH p AS (
+  UNPIVOT (SELECT trim(cca3, ' ') AS cca3, max(trim(country_territory, ' ')) AS country, max(population_1970) AS "1970", max(population_1980) AS "1980",
+                  max(population_1990) AS "1990", max(population_2000) AS "2000", max(population_2010) AS "2010", max(population_2015) AS "2015",
+                  max(population_2020) AS "2020", max(population_2022) AS "2022"
+           FROM population_rows WHERE cca3 IS NOT NULL AND country_territory IS NOT NULL GROUP BY trim(cca3, ' '))
+  ON "1970", "1980", "1990", "2000", "2010", "2015", "2020", "2022" INTO NAME year VALUE population),
+r AS (SELECT cca3, CAST(year AS INT) AS year, country, population, rank() OVER (PARTITION BY year ORDER BY population DESC) AS world_rank,
+             list_position(['1970', '1980', '1990', '2000', '2010', '2015', '2020', '2022'], year) AS census FROM p)
+SELECT r.cca3, r.year, r.country, r.population, r.world_rank, b.world_rank - r.world_rank AS places_gained
+FROM r LEFT JOIN r b ON b.cca3 = r.cca3 AND b.census = r.census - 1
+"""
