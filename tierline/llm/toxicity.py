@@ -10,6 +10,7 @@ threshold for the language that the text's function words point to.
 from __future__ import annotations
 
 import functools
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -200,6 +201,17 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.binary())], names=["doc_id", "toxic", "words"])
 
 
+def _fitted(batches: Iterator[pa.RecordBatch], words: list[np.ndarray], toxic: np.ndarray, fold: np.ndarray, epochs: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """For each number a classifier that has not seen the examples of that fold; none if it would see one label only."""
+    for batch in batches:
+        for k in batch.column(0).to_pylist():
+            use = np.flatnonzero(fold != k)
+            if 0 < toxic[use].sum() < len(use):
+                model = TextClassifier.untrained(seed)
+                model.train([words[i] for i in use], toxic[use], epochs, seed)
+                yield pa.record_batch([pa.array([k]), pa.array([pickle.dumps(model)], pa.binary())], names=["fold", "model"])
+
+
 def _labelled_logits(batches: Iterator[pa.RecordBatch], model: TextClassifier) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         texts = _text_rows(batch)
@@ -273,19 +285,15 @@ def train_detector(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
     words = [np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for r in examples]
     toxic, fold = np.array([r.toxic for r in examples], np.float32), np.array([r.fold for r in examples])
 
-    def fitted(use: np.ndarray) -> TextClassifier | None:
-        if not 0 < toxic[use].sum() < len(use):
-            return None
-        model = TextClassifier.untrained(seed)
-        model.train([words[i] for i in use], toxic[use], epochs, seed)
-        return model
-
-    model, counts = fitted(np.arange(len(examples))), []
-    for k in range(folds if model else 0):
-        if without := fitted(np.flatnonzero(fold != k)):
-            unseen = texts.join(known.where(F.col("fold") == k), "doc_id").select("toxic", "text")
-            logits = unseen.mapInArrow(functools.partial(_labelled_logits, model=without), "toxic int, language int, bin int")
-            counts += logits.groupBy("toxic", "language", "bin").count().collect()
+    # One task for each classifier: the last learns from all examples, the others from all but a fold.
+    fit = functools.partial(_fitted, words=words, toxic=toxic, fold=fold, epochs=epochs, seed=seed)
+    runs = docs.sparkSession.range(0, folds + 1, 1, folds + 1)
+    models = {r.fold: pickle.loads(r.model) for r in runs.mapInArrow(fit, "fold long, model binary").collect()}
+    model, counts = models.pop(folds, None), []
+    for k, without in sorted(models.items()) if model else ():
+        unseen = texts.join(known.where(F.col("fold") == k), "doc_id").select("toxic", "text")
+        logits = unseen.mapInArrow(functools.partial(_labelled_logits, model=without), "toxic int, language int, bin int")
+        counts += logits.groupBy("toxic", "language", "bin").count().collect()
     return ToxicityDetector(model, best_thresholds(counts, len(FUNCTION_WORDS) + 1) if counts else np.zeros(len(FUNCTION_WORDS) + 1))
 
 
