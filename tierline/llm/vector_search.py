@@ -119,8 +119,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = S
     n, n_queries = usable.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // block_queries))
     spread = F.xxhash64("vec_id")
-    shard = F.pmod(spread, F.lit(shards))
-    block = F.pmod(spread, F.lit(blocks))
+    # The same type as in the sequences below: cogroup does not cast its keys, and equal numbers of two types go to different tasks.
+    shard = F.pmod(spread, F.lit(shards)).cast("int")
+    block = F.pmod(spread, F.lit(blocks)).cast("int")
     corpus = usable.select("size", "vec_id", "vector", shard.alias("shard"))
     queries = usable.where("is_query").select("size", "vec_id", "vector", block.alias("block")).distinct()
 
