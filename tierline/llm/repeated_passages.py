@@ -78,8 +78,14 @@ def _side_words(suffixes: pa.Table | pa.RecordBatch, half: int) -> list[np.ndarr
     return [np.frombuffer(b"".join(suffixes.column(c).to_pylist()), ">u4").reshape(-1, half) for c in ("right", "left")]
 
 
-def _compared(suffixes: pa.Table, half: int, along: int) -> pa.Table:
-    """Compare each suffix with the nearest one of another document before and after it.
+def _run_starts(suffixes: pa.Table) -> np.ndarray:
+    """Where the suffixes of another key or document begin."""
+    key, doc = (suffixes.column(c).to_numpy() for c in ("key", "doc_id"))
+    return np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])])
+
+
+def _compared(suffixes: pa.Table, half: int, along: int, first: int, last: int) -> pa.Table:
+    """Compare each suffix from ``first`` to before ``last`` with the nearest one of another document before and after it.
 
     ``along`` is the side by which they are sorted: 0 right, 1 left. Besides the
     matches, the result has a row for each suffix that may have more: ``reach``
@@ -91,13 +97,13 @@ def _compared(suffixes: pa.Table, half: int, along: int) -> pa.Table:
     position, n = suffixes.column("position").to_numpy(), len(suffixes)
     sides = _side_words(suffixes, half)
     room = [np.count_nonzero(words, axis=1) for words in sides]
-    starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+    starts, own = _run_starts(suffixes), np.arange(first, last)
     run = np.searchsorted(starts, np.arange(n), "right")
     before, after = starts[run - 1] - 1, np.r_[starts, n][run]
     found, reach, beside = [], np.full(n, -1), np.full(n, -1)
     for other in (before, after):
         inside = (other >= 0) & (other < n)
-        i = np.flatnonzero(inside)
+        i = own[inside[own]]
         i = i[key[i] == key[other[i]]]
         j, shared = other[i], []
         for words in sides:
@@ -111,18 +117,37 @@ def _compared(suffixes: pa.Table, half: int, along: int) -> pa.Table:
         i, j, right, left = i[long], j[long], shared[0][long], shared[1][long]
         found.append((doc[i], position[i] - left, position[i] + half + right, doc[j], position[j] - left))
     matches = pa.table([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*found), _COLUMNS)], names=_COLUMNS.names[:5])
-    more = np.flatnonzero((reach + room[1 - along] >= half) & (beside < room[1 - along]))
+    more = own[((reach + room[1 - along] >= half) & (beside < room[1 - along]))[own]]
     undecided = [pa.array(c[more], _COLUMNS.field(name).type) for name, c in (("doc_id", doc), ("key", key), ("position", position), ("reach", reach), ("beside", beside))]
     return pa.concat_tables([matches, pa.table(undecided, names=["doc_id", *_COLUMNS.names[5:]])], promote_options="default")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], half: int, along: int) -> Iterator[pa.RecordBatch]:
-    suffixes = pa.Table.from_batches([b for b in batches if b.num_rows] or [], schema=_SORTED)
-    if len(suffixes):
-        yield from _compared(suffixes, half, along).combine_chunks().to_batches()
+    """Compare sorted suffixes as they come in.
+
+    Only the last run, the suffixes of one key and document, waits for the row
+    after it, together with the row before it. So memory does not grow with the partition.
+    """
+    waiting: list[pa.RecordBatch] = []
+    first = 0  # 1 when the row before the waiting run is kept too
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        before = [waiting[-1].slice(waiting[-1].num_rows - 1)] if waiting else []
+        waiting.append(batch)
+        if before and len(_run_starts(pa.Table.from_batches([*before, batch]))) == 1:
+            continue  # the waiting run goes on
+        suffixes = pa.Table.from_batches(waiting)
+        last = int(_run_starts(suffixes)[-1])
+        if last > first:
+            yield from _compared(suffixes.slice(0, last + 1), half, along, first, last).combine_chunks().to_batches()
+            first = 1
+        waiting = suffixes.slice(max(last - 1, 0)).combine_chunks().to_batches()
+    if waiting:
+        suffixes = pa.Table.from_batches(waiting)
+        yield from _compared(suffixes, half, along, first, len(suffixes)).combine_chunks().to_batches()
 
 
-_SORTED = pa.schema([("key", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("doc_id", pa.int64()), ("position", pa.int32())])
 _COLUMNS = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_id", pa.int64()), ("other_start", pa.int32())]
     + [("key", pa.int64()), ("position", pa.int32()), ("reach", pa.int32()), ("beside", pa.int32())]
