@@ -1,5 +1,6 @@
 """Priced order lines, revenue, price changes, baskets, hourly sales and code mismatches."""
 
+import functools
 from datetime import datetime
 
 import pytest
@@ -74,3 +75,12 @@ def test_the_index_moves_with_compared_items_only(spark):
     lines = spark.createDataFrame([(1,), (1,), (2,), (4,)], "item_id long")
     got = [(r.item_count, r.change, r.price_index) for r in sales.price_index(snapshots, history, lines).orderBy("snapshot_at").collect()]
     assert got == [(0, 1.0, 100.0), (1, 1.5, 150.0), (2, 1.0, 150.0)]
+
+
+def test_more_order_lines_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sales, "spread_by_key", functools.partial(sales.spread_by_key, rows_per_task=50))
+    times = spark.createDataFrame([(i, datetime(2026, 1, 1)) for i in range(100)], "order_id long, ordered_at timestamp")
+    for rows in (200, 600):
+        details = spark.createDataFrame([(i, i % 100, i % 7) for i in range(rows)], "order_details_id long, order_id long, item_id long")
+        lines = sales.timed_lines(details, times)
+        assert lines.count() == rows and lines.rdd.getNumPartitions() == rows // 50

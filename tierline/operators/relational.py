@@ -110,3 +110,12 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def spread_by_key(df: DataFrame, key: str, rows: int, rows_per_task: int = 200_000) -> DataFrame:
+    """``df`` dealt by ``key`` over as many tasks as ``rows`` need, so that larger tables make more tasks and not larger ones.
+
+    Groupings that include the key, and joins on it with a frame spread for the
+    same number of rows, then need no other shuffle.
+    """
+    return df.repartition(max(1, -(-rows // rows_per_task)), key)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierline.functions import utc_wall_time
 from tierline.operators.joins import broadcast_if_small, lookup_enrich
 from tierline.operators.ordering import top_k_per_group
+from tierline.operators.relational import spread_by_key
 from tierline.plans.common import new_lakehouse, read_input, stored
 from tierline.plans.menu import MENU_HISTORY_REPLAY_SQL, SILVER_MENU, history, latest_updates, with_menu_version
 from tierline.plans.orders import ORDER_COLUMNS
@@ -26,8 +27,10 @@ DAY_MICROS = 86_400_000_000
 
 def timed_lines(order_details: DataFrame, order_times: DataFrame) -> DataFrame:
     """Distinct order lines that name an item, with the earliest known time of their order."""
-    lines = order_details.select(*ORDER_COLUMNS).filter(F.col("item_id").isNotNull()).distinct()
-    times = order_times.filter(F.col("ordered_at").isNotNull()).groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))
+    rows = order_details.count()
+    lines = spread_by_key(order_details.select(*ORDER_COLUMNS).filter(F.col("item_id").isNotNull()), "order_id", rows).distinct()
+    times = spread_by_key(order_times.select("order_id", "ordered_at").filter(F.col("ordered_at").isNotNull()), "order_id", rows)
+    times = times.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"))
     return lines.join(times, "order_id", "left").select(*ORDER_COLUMNS, "ordered_at")
 
 
@@ -37,13 +40,17 @@ def lines_at_order_price(lines: DataFrame, menu_history: DataFrame) -> DataFrame
 
 
 def revenue_by_day(priced_lines: DataFrame) -> DataFrame:
-    """Lines, orders, unpriced lines and revenue per UTC day and item; lines without a time form a NULL day."""
+    """Lines, orders, unpriced lines and revenue per UTC day and item; lines without a time form a NULL day.
+
+    Lines are first summed up by order, so that orders are counted and not told apart again.
+    """
     day = F.to_date(utc_wall_time("ordered_at")).alias("order_day")
-    return priced_lines.groupBy(day, "item_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
-        F.sum("price").alias("revenue"),
+    lines = spread_by_key(priced_lines.select("order_id", "item_id", day, "price"), "order_id", priced_lines.count())
+    per_order = lines.groupBy("order_id", "order_day", "item_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(F.col("price").isNull()).alias("unpriced_lines"), F.sum("price").alias("revenue")
+    )
+    return per_order.groupBy("order_day", "item_id").agg(
+        F.sum("line_count").alias("line_count"), F.count("order_id").alias("order_count"), *[F.sum(c).alias(c) for c in ("unpriced_lines", "revenue")]
     )
 
 
@@ -112,6 +119,7 @@ def sales_dashboard(priced_lines: DataFrame, categories: DataFrame, top: int = 1
     not told apart again. Without any line, the headline figures of all lines remain.
     """
     lines = lookup_enrich(priced_lines.select("order_id", "item_id", "ordered_at", "price"), categories, "item_id", "menu_item_id", ["category"])
+    lines = spread_by_key(lines, "order_id", priced_lines.count())
     # A category may itself be named like the filter that keeps every line.
     filters = F.explode(F.array_compact(F.array_distinct(F.array(F.lit(ALL_CATEGORIES), "category")))).alias("category_filter")
     sums = [F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue")]
