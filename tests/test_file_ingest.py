@@ -5,6 +5,7 @@ import os
 import pytest
 from tierline.streaming import file_ingest
 from tierline.streaming.file_ingest import CsvFileIngest
+from tierline.streaming.sinks import write_batch_partition
 
 
 def _ingest(spark, root):
@@ -78,3 +79,36 @@ def test_order_and_batch_size_do_not_matter(spark, tmp_path):
     ((schema, rows),) = results
     assert schema.startswith("struct<id:bigint,a:double,b:string,c:bigint,d:string,") and len(rows) == 5
     assert "b='2026-01-02T10:00:00Z'" in rows[1] and "d=' 7'" in rows[4]
+
+
+def test_micro_batches_share_compiled_code(spark, tmp_path, monkeypatch):
+    """What a micro-batch costs besides its rows must not include compiling the same query again."""
+    (tmp_path / "in").mkdir()
+    for n in range(5):
+        (tmp_path / "in" / f"{n}.csv").write_text(f"id,note\n{n},x\n")
+    compiled = []
+
+    def write(*args):
+        write_batch_partition(*args)
+        compiled.append(spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME().getCount())
+
+    monkeypatch.setattr(file_ingest, "write_batch_partition", write)
+    ingest = _ingest(spark, tmp_path)
+    ingest.schema_hints = {"id": "bigint", "note": "string"}
+    ingest.max_files_per_trigger = 1
+    ingest.run()
+    assert len(compiled) == 5 and compiled[2] == compiled[4]
+    started = {r.batch_id: r.started_at for r in ingest.read_audit().collect()}
+    rows = ingest.read_bronze().collect()
+    assert sorted(r.id for r in rows) == [0, 1, 2, 3, 4] and all(r._ingest_timestamp == started[r._ingest_batch] for r in rows)
+
+
+def test_unusual_column_names_and_several_rescued_values(spark, tmp_path):
+    """Made-up names with quotes and a backslash; of a name that a header has twice, the first column counts."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("it's,ID,a\\b,id,_Source_Path\nq,x1,7,5,p\n,2,8,,\n")
+    ingest = _ingest(spark, tmp_path)
+    ingest.schema_hints = {"id": "bigint", "a\\b": "int", "it's": "double"}
+    ingest.run()
+    rows = {(r["id"], r["a\\b"], r["it's"], r["_rescued_data"]) for r in ingest.read_bronze().collect()}
+    assert rows == {(None, 7, None, '{"id":"x1","it\'s":"q","_Source_Path":"p"}'), (2, 8, None, None)}

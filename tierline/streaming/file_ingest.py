@@ -64,6 +64,18 @@ def header_names(header: Column) -> Column:
     return F.transform(F.split(text, ","), lambda x: F.regexp_replace(F.trim(x), '^"(.*)"$', "$1"))
 
 
+def _small_frame(spark: SparkSession, schema: dict[str, str], rows: list[tuple]) -> DataFrame:
+    """Rows known to the driver as a frame with the given column types; unlike ``createDataFrame`` it starts no Python workers."""
+    named = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
+    row_type = ", ".join(f"{name}: {data_type}" for name, data_type in schema.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(named), f"array<struct<{row_type}>>")))
+
+
+def _places(names: list[str], wanted: list[str]) -> list[int | None]:
+    """Where each wanted name first stands among ``names``; None if it does not."""
+    return [names.index(n) if n in names else None for n in wanted]
+
+
 @dataclass(frozen=True)
 class SeenColumn:
     """A column of the landed files: its declared type, or what its values so far tell about its type."""
@@ -170,41 +182,41 @@ class CsvFileIngest:
         files = len(heads)
         headers = sorted({tuple(h["_names"]) for h in heads})
         width = 1 + max(len(h) for h in headers)  # one more, to notice fields beyond the header
-        wide = ", ".join(f"_f{i} string" for i in range(width))
-        head_rows = self.spark.createDataFrame(heads, "_source_path string, _header_seq long, _names array<string>")
-        data = lines.join(F.broadcast(head_rows), "_source_path")
-        data = data.filter(F.col("_seq") != F.col("_header_seq"))
-        # parse each line once, then lay the fields out as an array
-        data = data.withColumn("_parsed", F.from_csv(F.col("line"), wide, {"mode": "PERMISSIVE", "escape": '"'}))
-        data = data.withColumn("_fields", F.array(*[F.col(f"_parsed._f{i}") for i in range(width)])).drop("_parsed")
-
-        def raw(name: str) -> Column:
-            names = F.transform(F.col("_names"), F.lower)
-            pos = F.array_position(names, F.lower(F.lit(name))).cast("int")
-            return F.nullif(F.get(F.col("_fields"), pos - 1), F.lit(""))
-
         reserved = {n.lower() for n in (RESCUED, *LINEAGE, BATCH_COLUMN)}
         hints = {n.lower(): (n, t) for n, t in self.schema_hints.items()}
         named = {n for header in headers for n in header if n and n.lower() not in reserved}
         here = self._with(SeenColumn(*hints.get(n.lower(), (n, None))) for n in sorted(named))
-
-        declared = [(c.name, c.declared) for c in here.values() if c.declared]
-        inferred = [c.name for c in here.values() if not c.declared]
-        typed = [raw(n).try_cast(t).alias(n) for n, t in declared] + [raw(n).alias(n) for n in inferred]
-        failed = [F.struct(F.lit(n).alias("k"), F.when(raw(n).isNotNull() & raw(n).try_cast(t).isNull(), raw(n)).alias("v")) for n, t in declared]
+        columns = list(here.values())
+        inferred = [c.name for c in columns if not c.declared]
         clashing = sorted({n for header in headers for n in header if n.lower() in reserved})
-        failed += [F.struct(F.lit(n).alias("k"), raw(n).alias("v")) for n in clashing]
-        beyond = F.exists(F.slice("_fields", F.size("_names") + 1, F.lit(width)), lambda x: x.isNotNull() & (x != ""))
-        failed.append(F.struct(F.lit(WHOLE_LINE).alias("k"), F.when(beyond, F.col("line")).alias("v")))
-        entries = F.filter(F.array(*failed), lambda e: e["v"].isNotNull())
-        rescued = F.when(F.size(entries) > 0, F.to_json(F.map_from_entries(entries)))
-        out = data.select(
-            *typed,
-            rescued.alias(RESCUED),
-            F.current_timestamp().alias("_ingest_timestamp"),
-            "_source_file",
-            "_source_path",
+
+        # What differs between micro-batches or files comes as rows, not as part of the
+        # query, so that Spark compiles the query once for all micro-batches.
+        wanted = [n.lower() for n in [*(c.name for c in columns), *clashing]]
+        places = {header: _places([n.lower() for n in header], wanted) for header in headers}
+        head_type = {"_source_path": "string", "_header_seq": "bigint", "_named": "int", "_places": "array<int>", "_ingest_timestamp": "timestamp"}
+        rows = [(h["_source_path"], h["_header_seq"], len(h["_names"]), places[tuple(h["_names"])], started.isoformat()) for h in heads]
+        head_rows = _small_frame(self.spark, head_type, rows)
+        data = lines.join(F.broadcast(head_rows), "_source_path").where("_seq <> _header_seq")
+        # parse each line once, then lay the fields out as an array
+        fields = [f"_f{i}" for i in range(width)]
+        data = data.selectExpr(
+            "*",
+            f"""from_csv(line, '{" string, ".join(fields)} string', map('mode', 'PERMISSIVE', 'escape', '"')) AS _parsed""",
+            f"array({', '.join(f'_parsed.{f}' for f in fields)}) AS _fields",
+            *[f"nullif(get(_fields, _places[{i}]), '') AS _v{i}" for i in range(len(wanted))],
         )
+
+        rescue = [(c.name, f"CASE WHEN try_cast(_v{i} AS {c.declared}) IS NULL THEN _v{i} END") for i, c in enumerate(columns) if c.declared]
+        rescue += [(n, f"_v{i}") for i, n in enumerate(clashing, len(columns))]
+        rescue.append((WHOLE_LINE, f"CASE WHEN exists(slice(_fields, _named + 1, {width}), x -> x <> '') THEN line END"))
+        data = data.withColumns({"_keys": F.array(*[F.lit(k) for k, _ in rescue]), "_rescue": F.expr(f"array({', '.join(v for _, v in rescue)})")})
+        rescued = "to_json(map_from_arrays(filter(_keys, (k, i) -> _rescue[i] IS NOT NULL), array_compact(_rescue)))"
+        out = data.selectExpr(
+            *[f"try_cast(_v{i} AS {c.declared or 'string'})" for i, c in enumerate(columns)],
+            f"CASE WHEN exists(_rescue, v -> v IS NOT NULL) THEN {rescued} END",
+            *LINEAGE,
+        ).toDF(*[c.name for c in columns], RESCUED, *LINEAGE)
         types = Observation()
         if inferred:
             out = out.observe(types, *[all_misfits(F.col(f"`{n}`")).alias(n) for n in inferred])

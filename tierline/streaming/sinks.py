@@ -19,8 +19,9 @@ BATCH_COLUMN = "_ingest_batch"
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = BATCH_COLUMN) -> None:
     """Write ``df`` as the partition ``column=batch_id`` of ``path``, replacing any earlier attempt."""
+    # Spark puts numbers into the code it compiles, but not text: as text, all batches share that code.
     (
-        df.withColumn(column, F.lit(batch_id).cast("long"))
+        df.withColumn(column, F.lit(str(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
