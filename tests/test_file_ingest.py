@@ -103,6 +103,22 @@ def test_micro_batches_share_compiled_code(spark, tmp_path, monkeypatch):
     assert sorted(r.id for r in rows) == [0, 1, 2, 3, 4] and all(r._ingest_timestamp == started[r._ingest_batch] for r in rows)
 
 
+def test_files_are_listed_by_one_task_per_core(spark, tmp_path, monkeypatch):
+    """The micro-batches run with that setting, and the session has its own value again afterwards."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("id\n1\n")
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(key)
+
+    def write(df, *args):
+        seen.append(df.sparkSession.conf.get(key))
+        write_batch_partition(df, *args)
+
+    monkeypatch.setattr(file_ingest, "write_batch_partition", write)
+    _ingest(spark, tmp_path).run()
+    assert seen == [str(spark.sparkContext.defaultParallelism)] and spark.conf.get(key) == before != seen[0]
+
+
 def test_unusual_column_names_and_several_rescued_values(spark, tmp_path):
     """Made-up names with quotes and a backslash; of a name that a header has twice, the first column counts."""
     (tmp_path / "in").mkdir()

@@ -44,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tierline.functions.inference import all_misfits, canonical_order, inferred_type, merged
+from tierline.session import setting
 from tierline.sources.compaction import MERGED_BATCH, TARGET_BYTES, BatchFolder
 from tierline.sources.storage import write_small_file
 from tierline.streaming.sinks import BATCH_COLUMN, write_batch_partition
@@ -251,7 +252,9 @@ class CsvFileIngest:
     def run(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         self._seen, self.has_run, self.batches_written = None, True, []
         writer = self.stream().writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
-        return run_with_trigger(writer, trigger)
+        # A micro-batch names each of its files, and Spark would look each one up in a task of its own.
+        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", self.spark.sparkContext.defaultParallelism):
+            return run_with_trigger(writer, trigger)
 
     @property
     def folder(self) -> BatchFolder:
