@@ -10,10 +10,11 @@ Only the last sequence can have padding, and no ids are shuffled.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +27,14 @@ SEQUENCE_TOKENS = 2048
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, spaces_matter: bool) -> Iterator[pa.RecordBatch]:
-    encode, start, shard = encoder(definition, end_id, spaces_matter).encode, 0, TaskContext.get().partitionId()
+    encode, start, shard = encoder(definition, end_id, spaces_matter).encode_column, 0, TaskContext.get().partitionId()
     for batch in in_slices(batches, "text"):
-        ids = encode(batch.column("text").to_pylist())
-        sizes = [len(x) // 4 for x in ids]
-        starts = list(itertools.accumulate(sizes, initial=start))
-        start = starts.pop()
+        ids = encode(batch.column("text"))
+        sizes = pc.binary_length(ids).to_numpy() // 4
+        starts = start + np.cumsum(sizes) - sizes
+        start += int(sizes.sum())
         columns = [batch.column("doc_id"), pa.array([shard] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
-        yield pa.record_batch([*columns, pa.array(ids, pa.binary())], names=["doc_id", "shard", "shard_start", "n_tokens", "ids"])
+        yield pa.record_batch([*columns, ids.cast(pa.binary())], names=["doc_id", "shard", "shard_start", "n_tokens", "ids"])
 
 
 def shard_offsets(encoded: DataFrame) -> DataFrame:

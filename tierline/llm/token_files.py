@@ -8,7 +8,6 @@ that cannot hold a document it looks for.
 from __future__ import annotations
 
 import functools
-import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -35,14 +34,14 @@ SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, spaces_matter: bool) -> Iterator[pa.RecordBatch]:
-    encode, start, shard = encoder(definition, end_id, spaces_matter).encode, 0, TaskContext.get().partitionId()
+    encode, start, shard = encoder(definition, end_id, spaces_matter).encode_column, 0, TaskContext.get().partitionId()
     for batch in in_slices(batches, "text"):
-        ids = encode(batch.column("text").to_pylist())
-        sizes = [len(x) // 4 for x in ids]
-        bounds = np.cumsum([0, *sizes])
-        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        starts = list(itertools.accumulate(sizes, initial=start))
-        start = starts.pop()
+        ids = encode(batch.column("text"))
+        _, offsets, data = ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64) // 4
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(data, np.int32, bounds[-1])))
+        starts, sizes = start + bounds[:-1], np.diff(bounds)
+        start += int(bounds[-1])
         columns = [batch.column("doc_id"), pa.array([shard] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
         yield pa.record_batch([*columns, lists], names=["doc_id", "shard", "shard_start", "n_tokens", "ids"])
 
