@@ -10,6 +10,7 @@ whole columns.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterable
@@ -41,6 +42,7 @@ def _kind(byte: int) -> int:
 
 
 _KINDS = bytes(map(_kind, range(256)))
+_PLAIN_WORD = re.compile(" ?[0-9A-Za-z]+")
 #: White space outside ASCII, which is neither visible nor a place to cut.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
 
@@ -78,15 +80,29 @@ class _KnownParts(dict[str, bytes]):
 
     def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes]):
         self._tokenizer, self._older = tokenizer, older
+        self._stop = self._encode(".")
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, part: str) -> bytes:
         ids = self._older.get(part)
         if ids is None:
-            ids = np.array(self._tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids, "<u4").tobytes()
+            ids = self._encode(part).tobytes()
         if len(part) <= KEPT_LENGTH:
             self[part] = ids
         return ids
 
+    def learn(self, parts: list[str]) -> None:
+        """Encode the new words among ``parts`` many at a time, which takes less time, with full stops between them."""
+        new = (p for p in parts if p not in self and p not in self._older and len(p) <= KEPT_LENGTH and _PLAIN_WORD.fullmatch(p))
+        for words in itertools.batched(new if len(self._stop) == 1 else (), 1000):
+            ids = self._encode(".".join(words) + ".")
+            stops = np.flatnonzero(ids == self._stop)
+            if len(stops) == len(words):  # else a word has that id too, and they are encoded one by one
+                data, ends = ids.tobytes(), (4 * stops).tolist()
+                self.update((w, data[i:j]) for w, i, j in zip(words, [0, *(e + 4 for e in ends)], ends))
+
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each text ended by ``end_id``.
@@ -119,6 +135,7 @@ class Encoder:
         words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if not self._spaces_matter:
             words = [w.lstrip(" ") for w in words]
+        self._known.learn(words)
         ids = pa.array([*map(self._known.__getitem__, words), self._end], pa.large_binary())
         in_order = ids.take(pa.array(np.insert(distinct.indices.to_numpy(), ends, len(words))))
         _, offsets, data = in_order.buffers()
